@@ -21,6 +21,11 @@ def moment_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def moment_from_micros(micros: Column) -> Column:
+    """The zone-less timestamp that lies ``micros`` microseconds after the start of 1970."""
+    return moment_literal(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def is_before(moment: str, cutoff: datetime) -> Column:
     """Whether the timestamp column precedes ``cutoff``; false, never null, for undated rows."""
     return F.col(moment).isNotNull() & (F.col(moment) < moment_literal(cutoff))
@@ -42,7 +47,7 @@ def clock_attributes(micros: Column) -> dict[str, Column]:
 
     ``time`` reads ``HH:mm:ss``, followed by any fraction without trailing zeros.
     """
-    moment = moment_literal(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+    moment = moment_from_micros(micros)
     return {
         "time": F.substr(moment.cast("string"), F.lit(len(_EPOCH_DAY) + 1)),
         "hour": F.hour(moment).cast("long"),

@@ -64,5 +64,5 @@ def adjusted_means(ratings: DataFrame) -> DataFrame:
 
 
 def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct movie means for harsh or generous raters, and user means for the movies they chose."""
+    """Correct movie means for harsh or generous raters, and user means for the movies chosen."""
     return adjusted_means(read_table(spark, data_dir, "ratings"))

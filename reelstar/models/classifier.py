@@ -12,7 +12,7 @@ from reelstar.functions.measures import MAX_STARS, MIN_STARS, is_recommended, re
 from reelstar.operators.frames import where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.plans.fact import SUBJECTS
-from reelstar.sources.scratch import materialize_all
+from reelstar.sources.scratch import materialize, materialize_all
 from reelstar.sources.tables import read_tables
 
 TRAINING_CUTOFF = datetime(2024, 1, 1)
@@ -71,13 +71,14 @@ def classify_later_ratings(
         .agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("rating"))
         .select("user_id", "movie_id", recommends_flag().alias("user_recommends"))
     )
-    training = complete.where(is_early).distinct()
+    training = materialize(complete.where(is_early).distinct().drop("id", "rated_at"))
     return recommendation_chances(training, verdicts, users, genres_movies)
 
 
 def recommend_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict recommendations from demographics, genres and earlier ratings."""
-    return classify_later_ratings(*read_tables(spark, data_dir, "ratings", "users", "genres_movies"))
+    inputs = read_tables(spark, data_dir, "ratings", "users", "genres_movies")
+    return classify_later_ratings(*inputs)
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -86,8 +87,8 @@ def _fit(examples: DataFrame) -> Column:
     slots = [str(slot) for slot in range(_TRAIT_SLOTS)]
     encoder = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="flags")
     flagged = encoder.transform(examples.withColumn("slots", F.col("traits").cast("array<string>")))
-    vectors = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features").transform(flagged)
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(vectors)
+    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(assembler.transform(flagged))
 
     weights = model.coefficients.toArray().tolist()
     slot_weights = F.lit(weights[len(numbers) :])
@@ -102,7 +103,7 @@ def _traits(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def _profiles(examples: DataFrame, traits: DataFrame, key: str) -> DataFrame:
-    """Per user or movie: its traits, and the count and summed excess of its ratings in each fold."""
+    """Per user or movie: its traits, and the count and summed excess of its ratings per fold."""
 
     def per_fold(value: Column) -> Column:
         in_fold = [F.when(F.col("fold") == fold, value).otherwise(0) for fold in range(_FOLDS)]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,20 @@ from reelstar.sources.tables import read_table
 _TRAINING_YEARS = 3
 _MIN_EXAMPLES = 50
 
+# The correction counts half for a movie with this many ratings last year.
+_HALF_TRUST_RATINGS = 20
+
 _FEATURES = ["ratings_last_quarter", "ratings_last_year", "ratings_year_before", "yearly_mean"]
 
 
 def forecast_demand(ratings: DataFrame, start: date | None = None) -> DataFrame:
     """For each movie rated before the month of ``start``, its ratings in the 12 months from then.
 
-    One regression, shared by all movies, learns how the last quarter, the last two years and the
-    lifetime mean foretold each of the previous years. Counts scatter in proportion to their size,
-    so examples are weighted by its inverse and a blockbuster cannot decide the fit. With too little
-    history, last year is carried forward. ``start`` defaults to the month after the data ends,
-    disregarding a last thousandth of stray timestamps.
+    The forecast is last year's count plus a correction. One regression for all movies learns
+    the correction from how the last quarter, the last two years and the lifetime mean foretold
+    each of the previous years. It fades for much rated movies, whose own last year says enough,
+    and is left out when there is too little history. ``start`` defaults to the month after the
+    data ends, disregarding a last thousandth of stray timestamps.
     """
     month = F.year("rated_at") * 12 + F.month("rated_at") - 1
     dated = where_present(ratings, "movie_id", "rated_at")
@@ -37,8 +40,7 @@ def forecast_demand(ratings: DataFrame, start: date | None = None) -> DataFrame:
         origin = start.year * 12 + start.month - 1
 
     earlier_origins = [origin - 12 * years for years in range(1, _TRAINING_YEARS + 1)]
-    weights = _fit(_histories(monthly, earlier_origins))
-    estimate = sum(F.col(feature) * weight for feature, weight in weights.items())
+    estimate = F.col("ratings_last_year") + _fit_correction(_histories(monthly, earlier_origins))
     return _histories(monthly, [origin]).select(
         "movie_id",
         F.make_date(F.lit(origin // 12), F.lit(origin % 12 + 1), F.lit(1)).alias("forecast_from"),
@@ -54,7 +56,7 @@ def movie_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _histories(monthly: DataFrame, origins: list[int]) -> DataFrame:
-    """What was known about each movie at each origin month, and the ``outcome`` of the next year."""
+    """What was known about each movie at each origin month, and the next year's ``outcome``."""
     age = F.col("origin") - F.col("month")
 
     def ratings_when(condition: Column) -> Column:
@@ -74,13 +76,18 @@ def _histories(monthly: DataFrame, origins: list[int]) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame) -> dict[str, float]:
-    size = 1 + F.col("ratings_last_year") + F.col("yearly_mean")
-    examples = materialize(examples.withColumn("weight", 1 / size))
+def _fit_correction(examples: DataFrame) -> Column:
+    """Counts scatter in proportion to their size, so each example is weighted by the inverse."""
+    examples = materialize(examples)
     if examples.count() < _MIN_EXAMPLES:
-        return {"ratings_last_year": 1.0}
-    regression = LinearRegression(
-        labelCol="outcome", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
+        return F.lit(0.0)
+    last_year = F.col("ratings_last_year")
+    doubt = _HALF_TRUST_RATINGS / (last_year + _HALF_TRUST_RATINGS)
+    terms = [doubt, *[doubt * F.col(feature) for feature in _FEATURES]]
+    examples = examples.select(
+        array_to_vector(F.array(*terms)).alias("features"),
+        (F.col("outcome") - last_year).alias("label"),
+        (1 / (1 + last_year + F.col("yearly_mean"))).alias("weight"),
     )
-    model = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples))
-    return dict(zip(_FEATURES, model.coefficients.toArray().tolist()))
+    model = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples)
+    return sum(term * float(weight) for term, weight in zip(terms, model.coefficients))

@@ -31,7 +31,8 @@ def suggest_genres(
     examples = uses.where("is_training").withColumn("genre_name", F.explode("genre_names"))
     genres = materialize(
         examples.groupBy("genre_name").agg(
-            F.count_distinct("movie_id").alias("genre_movies"), F.sum("weight").alias("genre_weight")
+            F.count_distinct("movie_id").alias("genre_movies"),
+            F.sum("weight").alias("genre_weight"),
         )
     )
     known = sorted(collect_code_list(genres), key=lambda row: (-row.genre_movies, row.genre_name))
@@ -64,7 +65,9 @@ def genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_genres(*read_tables(spark, data_dir, "tags", "movies"), links)
 
 
-def _labelled_uses(tags: DataFrame, movies: DataFrame, links: DataFrame, new_from: int) -> DataFrame:
+def _labelled_uses(
+    tags: DataFrame, movies: DataFrame, links: DataFrame, new_from: int
+) -> DataFrame:
     """Each catalogue movie's tags, weighted by the logarithm of their uses, with its genres."""
     newest = F.max(usable_year("release_year"))
     has_genre = F.col("genre_names").isNotNull()

@@ -1,4 +1,4 @@
-"""Predicting the stars a user will give a movie: mean, movie and user offsets, and taste factors."""
+"""Predicting the stars a user will give a movie from offsets and, if wanted, taste factors."""
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from reelstar.operators.frames import where_present
 from reelstar.operators.hot_keys import HOT_KEY_ROWS
 from reelstar.operators.joins import lookup_join
 from reelstar.operators.keys import dense_keys
-from reelstar.sources.scratch import materialize, materialize_all
+from reelstar.sources.scratch import materialize_all
 from reelstar.sources.tables import read_table
 
 _OFFSET_ITERATIONS = 2
@@ -56,8 +56,8 @@ def predict_latest_ratings(ratings: DataFrame, rank: int = 0) -> DataFrame:
     """
     latest = F.max(F.struct("rated_at", "rating")).alias("latest")
     dated = where_present(star_ratings(ratings), "rated_at")
-    kept = dated.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "latest.*")
-    marked = mark_latest(kept, "rated_at").drop("rated_at")
+    kept = dated.groupBy("user_id", "movie_id").agg(latest)
+    marked = mark_latest(kept.select("user_id", "movie_id", "latest.*"), "rated_at")
     held_out = marked.where("held_out").drop("held_out")
     return predict_ratings(marked.where(~F.col("held_out")), held_out, rank)
 

@@ -1,30 +1,31 @@
 """Themes in users' tags, by latent Dirichlet allocation with movies as the documents."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import normal_form
 from reelstar.operators.frames import where_present
-from reelstar.operators.joins import lookup_join
-from reelstar.operators.ranking import top_per_group
 from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_table
 
-# Tags are hashed into this many terms. No tag is left out, and neither the model nor a movie's
-# document can outgrow the number.
-_TERMS = 1 << 14
+# The most widespread tags are terms of their own. The ever-growing rest is hashed into shared
+# terms, so no tag is left out and yet neither the model nor a document can outgrow their sum.
+_OWN_TERMS = 1_500
+_SHARED_TERMS = 500
+_MIN_MOVIES_PER_OWN_TERM = 3
 
 # Online LDA learns from a fresh random batch of about this many movies at each step.
-_MOVIES_PER_STEP = 2_000
-_STEPS = 30
+_MOVIES_PER_STEP = 3_000
+_STEPS = 25
 
 _TOPIC_SCHEMA = "movie_id bigint, topic bigint, weight double, topic_tags string"
 
 
-def movie_topics(tags: DataFrame, topics: int = 12, label_tags: int = 5) -> DataFrame:
+def movie_topics(tags: DataFrame, topics: int = 16, label_tags: int = 5) -> DataFrame:
     """Each tagged movie's ``weight`` in each ``topic``, adding up to 1, with the topic's top tags.
 
     Spellings of a tag are merged, and repeated uses on a movie count by their logarithm.
@@ -34,20 +35,36 @@ def movie_topics(tags: DataFrame, topics: int = 12, label_tags: int = 5) -> Data
         .groupBy("movie_id", normal_form("tags").alias("tag"))
         .agg(F.floor(F.log2(F.count("*")) + 1).cast("int").alias("strength"))
     ).where(F.col("tag") != "")
-    documents = materialize(_documents(uses))
+    spread = uses.groupBy("tag").count().where(F.col("count") >= _MIN_MOVIES_PER_OWN_TERM)
+    vocabulary = [row.tag for row in spread.orderBy(F.desc("count"), "tag").take(_OWN_TERMS)]
+    documents = materialize(_documents(uses, vocabulary))
     movies = documents.count()
     if not movies:
         return tags.sparkSession.createDataFrame([], _TOPIC_SCHEMA)
 
-    batch_share = min(1.0, _MOVIES_PER_STEP / movies)
-    lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    mixed = lda.fit(documents).transform(documents)
-    mixes = materialize(mixed.select("movie_id", vector_to_array("topicDistribution").alias("mix")))
-    weights = mixes.select("movie_id", F.posexplode("mix").alias("topic", "weight"))
-    # There is one label per topic.
-    labelled = weights.join(F.broadcast(_labels(uses, mixes, label_tags)), "topic")
-    number = F.col("topic").cast("long") + 1
-    return labelled.select("movie_id", number.alias("topic"), "weight", "topic_tags")
+    # Most movies have only a few tags. A learned prior would pour them all into one topic.
+    model = LDA(
+        k=topics,
+        docConcentration=[0.2],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        maxIter=_STEPS,
+        subsamplingRate=min(1.0, _MOVIES_PER_STEP / movies),
+        learningOffset=1.0,
+        seed=0,
+    ).fit(documents)
+    labels = _labels(model.topicsMatrix().toArray(), vocabulary, label_tags)
+    mix = F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight")
+    return (
+        model.transform(documents)
+        .select("movie_id", mix)
+        .select(
+            "movie_id",
+            (F.col("index").cast("long") + 1).alias("topic"),
+            "weight",
+            F.lit(labels)[F.col("index")].alias("topic_tags"),
+        )
+    )
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,23 +72,23 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_topics(read_table(spark, data_dir, "tags"))
 
 
-def _documents(uses: DataFrame) -> DataFrame:
-    terms = uses.groupBy("movie_id", F.pmod(F.xxhash64("tag"), 4 * _TERMS).alias("term"))
-    repeated = terms.agg(F.array_repeat("term", F.max("strength")).alias("terms"))
-    words = repeated.groupBy("movie_id").agg(F.flatten(F.collect_list("terms")).alias("words"))
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_TERMS)
+def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
+    # A normalised tag never starts with a space, so the shared terms cannot clash with one.
+    shared = F.format_string(" %d", F.pmod(F.xxhash64("tag"), _SHARED_TERMS))
+    terms = [*vocabulary, *[f" {number}" for number in range(_SHARED_TERMS)]]
+    term = F.when(F.col("tag").isin(vocabulary), F.col("tag")).otherwise(shared)
+    words = (
+        uses.groupBy("movie_id", term.alias("term"))
+        .agg(F.array_repeat("term", F.max("strength")).alias("repeats"))
+        .groupBy("movie_id")
+        .agg(F.flatten(F.collect_list("repeats")).alias("words"))
+    )
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
     return counter.transform(words).drop("words")
 
 
-def _labels(uses: DataFrame, mixes: DataFrame, count: int) -> DataFrame:
-    """The tags that are both frequent in each topic and particular to it."""
-    in_topic = (
-        lookup_join(uses, mixes, "movie_id")
-        .select("tag", "strength", F.posexplode("mix").alias("topic", "weight"))
-        .groupBy("topic", "tag")
-        .agg(F.sum(F.col("strength") * F.col("weight")).alias("mass"), F.sum("strength").alias("all"))
-    )
-    relevance = F.log1p("mass") * F.col("mass") / (F.col("all") + 1)
-    best = top_per_group(in_topic, "topic", [relevance.desc(), "tag"], count)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "tag")))
-    return best.groupBy("topic").agg(F.array_join(in_order["tag"], ", ").alias("topic_tags"))
+def _labels(term_weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
+    """For each topic, the tags that are both frequent in it and particular to it."""
+    own = term_weights[: len(vocabulary)]
+    relevance = np.log1p(own) * own / own.sum(axis=1, keepdims=True)
+    return [", ".join(vocabulary[at] for at in np.argsort(-topic)[:count]) for topic in relevance.T]

@@ -23,7 +23,8 @@ from reelstar.sources.scratch import materialize
 # The counting code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Just under the 32,768 bits of one Spark bitmap, so that a shard seldom needs a second.
+# One Spark bitmap, or page, holds 32,768 bits. Shards stay just under that and seldom need two.
+_PAGE_WORDS = 32_768 // 64
 BASKETS_PER_SHARD = 32_000
 
 _CANDIDATES_PER_TASK = 1_000_000
@@ -105,26 +106,30 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _count_in_shard(candidates: pa.Table, bitmaps: pa.Table) -> pa.Table:
-    if not len(bitmaps):
-        candidates = candidates.slice(0, 0)
-    sets, extensions = (candidates[name].combine_chunks() for name in ("items", "extensions"))
-    hits = []
-    if len(candidates):
-        known = pc.unique(bitmaps["item"])
-
-        def rows_of(items: pa.Array) -> np.ndarray:
-            """An item that no basket of the shard holds maps to a last row of zeros."""
-            return pc.index_in(items, known).fill_null(len(known)).to_numpy()
+class _ShardBitmaps:
+    """A shard's bitmaps as a matrix of words. A last row of zeros stands for absent items."""
 
+    def __init__(self, bitmaps: pa.Table):
+        self._items = pc.unique(bitmaps["item"])
         pages = bitmaps["page"].to_numpy()
-        words = np.frombuffer(b"".join(bitmaps["bits"].to_pylist()), np.uint64).reshape(len(pages), -1)
-        matrix = np.zeros((len(known) + 1, pages.max(), words.shape[1]), np.uint64)
-        matrix[rows_of(bitmaps["item"]), pages - 1] = words
-
-        ends = np.cumsum(extensions.value_lengths().to_numpy())
-        members = rows_of(sets.flatten()).reshape(len(sets), -1)
-        for own, added in zip(members, np.split(rows_of(extensions.flatten()), ends[:-1])):
-            holders = np.bitwise_and.reduce(matrix[own])
-            hits.append(np.bitwise_count(matrix[added] & holders).sum(axis=(1, 2), dtype=np.int64))
-    return pa.table({"items": sets, "added": extensions, "hits": pa.array(hits, pa.list_(pa.int64()))})
+        words = np.frombuffer(b"".join(bitmaps["bits"].to_pylist()), np.uint64)
+        self.matrix = np.zeros((len(self._items) + 1, pages.max(initial=0), _PAGE_WORDS), np.uint64)
+        self.matrix[self.rows_of(bitmaps["item"]), pages - 1] = words.reshape(-1, _PAGE_WORDS)
+
+    def rows_of(self, items: pa.Array) -> np.ndarray:
+        return pc.index_in(items, self._items).fill_null(len(self._items)).to_numpy()
+
+
+def _count_in_shard(candidates: pa.Table, bitmaps: pa.Table) -> pa.Table:
+    shard = _ShardBitmaps(bitmaps)
+
+    def rows_per_candidate(lists: pa.ChunkedArray) -> list[np.ndarray]:
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+        return np.split(shard.rows_of(pc.list_flatten(lists)), ends)[:-1]
+
+    sets, extensions, hits = candidates["items"], candidates["extensions"], []
+    for members, added in zip(rows_per_candidate(sets), rows_per_candidate(extensions)):
+        holders = np.bitwise_and.reduce(shard.matrix[members]) & shard.matrix[added]
+        hits.append(np.bitwise_count(holders).sum(axis=(1, 2), dtype=np.int64))
+    columns = [sets, extensions, pa.array(hits, pa.list_(pa.int64()))]
+    return pa.table(columns, names=["items", "added", "hits"])

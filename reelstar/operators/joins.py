@@ -5,10 +5,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelstar.functions.clock import time_slot
 from reelstar.operators.frames import as_list
 
+# Up to this many codes are looked up in an expression; a longer list is joined.
+MAX_INLINE_CODES = 200
+
 
 def lookup_join(
     rows: DataFrame,
@@ -46,6 +50,26 @@ def lookup_join(
     return joined.drop(*left, *right)
 
 
+def decode(rows: DataFrame, codes: DataFrame, on: str) -> DataFrame:
+    """Inner-join ``rows`` to a code list, such as the genres or the occupations.
+
+    A short list becomes a filter and an array lookup. Spark estimates a join at the product of its
+    sides' sizes, so joining even a tiny list would make the result look too large to broadcast.
+    """
+    listed = codes.limit(MAX_INLINE_CODES + 1).collect()
+    ids = [code[on] for code in listed]
+    if not 0 < len(ids) <= MAX_INLINE_CODES or len(set(ids)) < len(ids):
+        return lookup_join(rows, codes, on)
+
+    def constants(column: str) -> Column:
+        values = F.lit([code[column] for code in listed])
+        return values.cast(ArrayType(codes.schema[column].dataType))
+
+    index = F.array_position(constants(on), F.col(on)).cast("int") - 1
+    labels = {column: F.get(constants(column), index) for column in codes.columns if column != on}
+    return rows.where(F.col(on).isin(ids)).withColumns(labels)
+
+
 def interval_join(
     rows: DataFrame,
     intervals: DataFrame,

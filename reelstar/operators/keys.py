@@ -58,7 +58,8 @@ def key_new_members(
     bucket: Column | None = None,
 ) -> DataFrame:
     """The ``members`` that ``dimension`` lacks, under its next keys. Null counts as one member."""
-    unseen = lookup_join(members, dimension.select(natural_key), natural_key, "anti", null_safe=True)
+    known = dimension.select(natural_key)
+    unseen = lookup_join(members, known, natural_key, "anti", null_safe=True)
     return dense_keys(unseen, natural_key, key, bucket=bucket, after=last_key(dimension, key))
 
 

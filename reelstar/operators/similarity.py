@@ -13,6 +13,8 @@ from reelstar.sources.scratch import materialize
 # Members per band. They are different members, so one popular member cannot fill a bucket alone.
 _BAND_WIDTH = 4
 
+_MEMBERS_PER_PIECE = 10_000
+
 
 def similar_sets(
     memberships: DataFrame,
@@ -29,7 +31,10 @@ def similar_sets(
     ``miss_rate``, and the chance falls steeply above it.
     """
     large = memberships.groupBy(owner).count().where(F.col("count") >= min_size)
-    sets = materialize(lookup_join(memberships, large, owner, "semi"))
+    # Keeping each piece of a set together lets its minima be taken before anything is shuffled.
+    piece = F.pmod(F.xxhash64(member), F.ceil(F.col("count") / _MEMBERS_PER_PIECE))
+    pieces = lookup_join(memberships, large, owner).repartition(owner, piece)
+    sets = materialize(pieces.sortWithinPartitions(owner).select(owner, member))
 
     buckets = _buckets(sets, owner, member, bands_needed(min_similarity, min_size, miss_rate))
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
@@ -41,9 +46,8 @@ def similar_sets(
 
     sizes = ["count_a", "count_b"]
     candidates = candidates.where(reaches_threshold(F.least(*sizes), F.greatest(*sizes)))
-    members = sets.select(owner, member)
-    of_first = lookup_join(candidates, members.toDF("item_a", member), "item_a")
-    of_both = lookup_join(of_first, members.toDF("item_b", member), ["item_b", member], "semi")
+    of_first = lookup_join(candidates, sets.toDF("item_a", member), "item_a")
+    of_both = lookup_join(of_first, sets.toDF("item_b", member), ["item_b", member], "semi")
     either = F.col("count_a") + F.col("count_b") - F.col("common")
     return (
         of_both.groupBy("item_a", "item_b", *sizes)

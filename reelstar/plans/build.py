@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.concurrency import map_concurrently
@@ -12,10 +12,9 @@ from reelstar.operators.frames import union_all
 from reelstar.operators.joins import lookup_join
 from reelstar.plans import dimensions
 from reelstar.plans.fact import FACT_COLUMNS, build_fact, subject_totals
-from reelstar.schemas import RECORD_COLUMNS, SOURCE_TABLES, columns_of, schema_of, staging_name
-from reelstar.sources.csv_files import TEXT_TABLES, read_csv
+from reelstar.plans.staging import BUILD_STAGING, stage_csv
 from reelstar.sources.namespace import Namespace, Snapshot, Transaction
-from reelstar.sources.tables import Tables, conform, read_sources
+from reelstar.sources.tables import Tables, read_sources
 
 DIMENSIONS = ("dim_genres", "dim_movies", "dim_tags", "dim_users", "dim_dates", "dim_time")
 FACT = "fact_ratings"
@@ -58,51 +57,6 @@ def store_star(change: Transaction, sources: Tables) -> DataFrame:
     return change.replace(FACT, build_fact(sources["ratings"], store_lookups(change, sources)))
 
 
-def stage_csv(change: Transaction, source_dir: str) -> None:
-    """Load the eight CSV exports into staging tables. Any malformed record fails the load."""
-
-    def load(tables: tuple[str, ...]) -> None:
-        records = read_csv(change.spark, source_dir, tables)
-        if len(tables) == 1:
-            change.append(staging_name(tables[0]), records.select(columns_of(tables[0])))
-        else:
-            schemas = {staging_name(table): schema_of(table) for table in tables}
-            change.append_routed(records, staging_destination(), schemas)
-
-    drop_staging(change)
-    single_line = [(table,) for table in SOURCE_TABLES if table not in TEXT_TABLES]
-    map_concurrently(change.spark, load, [TEXT_TABLES, *single_line])
-
-
-def stage_frames(change: Transaction, sources: Tables) -> None:
-    """Copy typed sources into staging tables, so that a resumed build sees the same rows."""
-
-    def copy(table: str) -> None:
-        change.replace(staging_name(table), conform(sources[table], table))
-
-    map_concurrently(change.spark, copy, SOURCE_TABLES)
-
-
-def staging_destination() -> Column:
-    """The staging table of each row, from its ``table_name``."""
-    return F.concat("table_name", F.lit(staging_name("")))
-
-
-def drop_staging(change: Transaction) -> None:
-    """Drop whichever of the eight staging tables exist."""
-    for table in SOURCE_TABLES:
-        change.drop(staging_name(table))
-
-
-def staged_rows(stored: Snapshot, *leading: str) -> DataFrame:
-    """All eight staging tables side by side: ``leading`` columns, ``table_name``, the record."""
-    staged = union_all(
-        stored.table(staging_name(table)).withColumn("table_name", F.lit(table))
-        for table in SOURCE_TABLES
-    )
-    return staged.select(*leading, "table_name", *RECORD_COLUMNS)
-
-
 def rebuild(
     namespace: Namespace, stage: Stager, build_id: str | None = None, through: str = "fact"
 ) -> Snapshot:
@@ -137,6 +91,20 @@ def build_warehouse(
     return rebuild(Namespace(spark, target), partial(stage_csv, source_dir=source_dir), build_id)
 
 
+def describe_tables(stored: Snapshot, names: Iterable[str]) -> DataFrame:
+    """For each named table, its ``row_count`` and the largest value of its first column."""
+
+    def describe(name: str) -> DataFrame:
+        table = stored.table(name)
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.max(table.columns[0]).alias("max_key"),
+        )
+
+    return union_all(map(describe, names))
+
+
 def described_facts(star: Snapshot) -> DataFrame:
     """The stored facts with the date, time, genre and tag that their keys point to."""
     descriptions = {
@@ -164,17 +132,13 @@ def fact_ratings(spark: SparkSession, data_dir: str, target: str | None = None)
     return publish_star(spark, data_dir, target).table(FACT)
 
 
-def _staged_sources(stored: Snapshot) -> Tables:
-    return {table: stored.table(staging_name(table)) for table in SOURCE_TABLES}
-
-
 def _store_pending_lookups(change: Transaction) -> None:
-    store_lookups(change, _staged_sources(change), prefix=_PENDING)
+    store_lookups(change, BUILD_STAGING.tables(change), prefix=_PENDING)
 
 
 def _publish(change: Transaction) -> None:
     for name in LOOKUPS:
         change.rename(_PENDING + name, name)
     lookups = {name: change.table(name) for name in LOOKUPS}
-    change.replace(FACT, build_fact(change.table(staging_name("ratings")), lookups))
-    drop_staging(change)
+    change.replace(FACT, build_fact(change.table(BUILD_STAGING.name("ratings")), lookups))
+    BUILD_STAGING.drop(change)

@@ -16,7 +16,7 @@ from reelstar.functions.clock import (
 from reelstar.functions.dates import WeekStart, calendar_attributes, date_of
 from reelstar.functions.text import sorted_list
 from reelstar.operators.frames import collect_code_list, union_all, where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import decode, lookup_join
 from reelstar.operators.keys import dense_keys, key_new_members
 from reelstar.sources.namespace import Namespace
 from reelstar.sources.tables import read_table, read_tables
@@ -28,7 +28,7 @@ def genre_links(genres_movies: DataFrame, genres: DataFrame) -> DataFrame:
         F.col("id").alias("genre_id"), F.col("name").alias("genre_name")
     )
     links = where_present(genres_movies, "movie_id")
-    return links.join(names, "genre_id").select("movie_id", "genre_name")
+    return decode(links, names, "genre_id").select("movie_id", "genre_name")
 
 
 def movie_genres(genres_movies: DataFrame, genres: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def with_code_names(accounts: DataFrame, age_group: DataFrame, occupations: Data
     trades = occupations.select(
         F.col("id").alias("occupation_id"), F.col("name").alias("occupation")
     )
-    return accounts.join(bands, "age").join(trades, "occupation_id")
+    return decode(decode(accounts, bands, "age"), trades, "occupation_id")
 
 
 def build_dim_users(users: DataFrame, age_group: DataFrame, occupations: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 Run them against an empty ``target`` before trusting a new file system with the warehouse.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -12,28 +11,15 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.clock import is_before
 from reelstar.operators.frames import union_all
-from reelstar.plans.build import STAR_TABLES, rebuild, stage_frames, store_star
+from reelstar.plans.build import STAR_TABLES, describe_tables, rebuild, store_star
 from reelstar.plans.dimensions import build_dim_dates
 from reelstar.plans.fact import subject_totals
 from reelstar.plans.history import FIRST_LOAD_CUTOFF
-from reelstar.sources.namespace import Namespace, Snapshot, TableExistsError, Transaction
+from reelstar.plans.staging import stage_frames
+from reelstar.sources.namespace import Namespace, TableExistsError, Transaction
 from reelstar.sources.tables import read_sources, read_table
 
 
-def describe_tables(stored: Snapshot, names: Iterable[str]) -> DataFrame:
-    """For each named table, its ``row_count`` and the largest value of its first column."""
-
-    def describe(name: str) -> DataFrame:
-        table = stored.table(name)
-        return table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(table.columns[0]).alias("max_key"),
-        )
-
-    return union_all(map(describe, names))
-
-
 def warehouse_rebuild_restart(
     spark: SparkSession,
     data_dir: str,

@@ -16,6 +16,7 @@ from reelstar.functions.measures import rating_totals, recommends_flag, rounded_
 from reelstar.operators.frames import where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.plans.dimensions import time_keys
+from reelstar.sources.scratch import materialize_all
 from reelstar.sources.tables import Tables
 
 Subject = Literal["movie", "user"]
@@ -78,7 +79,8 @@ def movie_keys(dim_movies: DataFrame, dim_genres: DataFrame, dim_tags: DataFrame
 
 def with_calendar_keys(ratings: DataFrame, dim_dates: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Add ``dim_timeID`` and ``dim_dateID`` to the ratings that have a ``rated_at``."""
-    timed = where_present(ratings, "rated_at").withColumn("micros", micros_of_day(F.col("rated_at")))
+    dated = where_present(ratings, "rated_at")
+    timed = dated.withColumn("micros", micros_of_day(F.col("rated_at")))
     times = time_keys(dim_time)
     whole = F.col("micros") % MICROS_PER_SECOND == 0
     # A day has 86,400 whole seconds, however far fractions make the dimension grow.
@@ -105,8 +107,10 @@ def build_fact(ratings: DataFrame, lookups: Tables) -> DataFrame:
 
     users = lookups["dim_users"].select("dim_userID")
     movies = movie_keys(lookups["dim_movies"], lookups["dim_genres"], lookups["dim_tags"])
+    users, movies = materialize_all(
+        [with_statistics(users, "user"), with_statistics(movies, "movie")]
+    )
     facts = with_calendar_keys(ratings, lookups["dim_dates"], lookups["dim_time"])
-    facts = facts.withColumnsRenamed(FACT_NAMES)
-    facts = lookup_join(facts, with_statistics(users, "user"), "dim_userID")
-    facts = lookup_join(facts, with_statistics(movies, "movie"), "dim_movieID")
+    facts = lookup_join(facts.withColumnsRenamed(FACT_NAMES), users, "dim_userID")
+    facts = lookup_join(facts, movies, "dim_movieID")
     return facts.withColumn("user_recommends", recommends_flag()).select(*FACT_COLUMNS)

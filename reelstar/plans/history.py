@@ -93,7 +93,9 @@ def apply_calendar_marks(namespace: Namespace, calendar_marks: DataFrame) -> Dat
         return change.replace("day_types", overwritten.unionByName(added))
 
 
-def user_states(user_snapshots: DataFrame, age_group: DataFrame, occupations: DataFrame) -> DataFrame:
+def user_states(
+    user_snapshots: DataFrame, age_group: DataFrame, occupations: DataFrame
+) -> DataFrame:
     """The extract rows that name a user and listed codes, with the codes as labels."""
     named = with_code_names(where_present(user_snapshots, "user_id"), age_group, occupations)
     return named.select(F.col("user_id").alias("dim_userID"), *USER_STATE, *_ARRIVAL)
@@ -143,7 +145,7 @@ def with_user_version(ratings: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def dim_movies_type0(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the catalogue, then add only the movies that later extracts bring for the first time."""
+    """Store the catalogue, then add only the movies that are new in later extracts."""
     movies, movie_snapshots = read_tables(spark, data_dir, "movies", "movie_snapshots")
     members = _catalogue(movies).withColumn("added_at", moment_literal(None))
     namespace = _with_first_load(spark, target, "movie_members", lambda: members)
@@ -192,7 +194,7 @@ def dim_dates_type1(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def dim_users_type0(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the users as registered, then add the accounts known only from extracts, as first seen."""
+    """Store the users as registered, then add accounts known only from extracts, as first seen."""
     registered = build_dim_users(*read_tables(spark, data_dir, "users", "age_group", "occupations"))
     namespace = _with_first_load(spark, target, "user_members", lambda: registered)
     first_seen = first_per_key(_read_user_states(spark, data_dir), "dim_userID", _ARRIVAL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import is_before
 from reelstar.functions.measures import TOTALS, summed
-from reelstar.operators.frames import where_present
+from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.plans.build import FACT, LOOKUPS, store_star
 from reelstar.plans.dimensions import build_dim_dates, build_dim_time
@@ -85,17 +85,17 @@ def release_parked(
 ) -> None:
     """Move parked ratings whose members the extracts bring to ``released_ratings``.
 
-    The others, new or parked before, stay in ``waiting_ratings``. Runs once per ``load_id``.
+    The others stay in ``waiting_ratings`` and are looked at again on every call, so pass all
+    extracts received so far. ``newly_parked`` joins them once per ``load_id``.
     """
     with namespace.transaction() as change:
-        if _claim_load(change, "parking_loads", load_id):
-            parked = newly_parked
-            if WAITING in change:
-                parked = parked.unionByName(change.table(WAITING).select(parked.columns))
-                change.drop(WAITING)
-            timed = with_release_times(parked, user_snapshots, movie_snapshots)
-            destination = F.when(F.col("released_at").isNull(), WAITING).otherwise(RELEASED)
-            change.append_routed(timed, destination, dict.fromkeys([RELEASED, WAITING], timed.schema))
+        parked = [newly_parked] if _claim_load(change, "parking_loads", load_id) else []
+        if WAITING in change:
+            parked.append(change.table(WAITING).drop("released_at"))
+            change.drop(WAITING)
+        timed = with_release_times(union_all(parked), user_snapshots, movie_snapshots)
+        destination = F.when(F.col("released_at").isNull(), WAITING).otherwise(RELEASED)
+        change.append_routed(timed, destination, dict.fromkeys([RELEASED, WAITING], timed.schema))
 
 
 def fact_incremental_load(
@@ -104,7 +104,7 @@ def fact_incremental_load(
     target: str | None = None,
     cutoff: datetime = FIRST_LOAD_CUTOFF,
 ) -> DataFrame:
-    """Build the star from the ratings before ``cutoff`` if the target has none, then add the rest."""
+    """Build the star from the ratings before ``cutoff`` unless it exists, then add the rest."""
     sources = read_sources(spark, data_dir)
     ratings, is_early = sources["ratings"], is_before("rated_at", cutoff)
     namespace = Namespace(spark, target)
@@ -150,13 +150,16 @@ def _extend_lookups(change: Transaction, ratings: DataFrame) -> None:
     map_concurrently(change.spark, extend, [*builders, *totals])
 
 
-def _restate(facts: DataFrame, ratings: DataFrame, totals: DataFrame, subject: Subject) -> DataFrame:
+def _restate(
+    facts: DataFrame, ratings: DataFrame, totals: DataFrame, subject: Subject
+) -> DataFrame:
     """Bring the count and mean up to date on the facts of the movies or users in ``ratings``."""
     key = FACT_NAMES[f"{subject}_id"]
     touched = ratings.select(F.col(f"{subject}_id").alias(key)).distinct()
     statistics = subject_statistics(lookup_join(totals, touched, key, "semi"), subject)
     restated = [column for column in statistics.columns if column != key]
-    facts = lookup_join(facts, statistics.select(key, F.struct(restated).alias("_new")), key, "left")
+    statistics = statistics.select(key, F.struct(restated).alias("_new"))
+    facts = lookup_join(facts, statistics, key, "left")
     new = F.col("_new")
     latest = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in restated}
     return facts.withColumns(latest).drop("_new")

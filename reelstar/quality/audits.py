@@ -52,7 +52,7 @@ def foreign_key_violations(sources: Tables) -> DataFrame:
 
 
 def reconcile_ratings(sources: Tables) -> DataFrame:
-    """Per year, how many ratings miss the fact for each reason, and how many facts the rest give."""
+    """Per year, the ratings that miss the fact for each reason, and the facts the rest give."""
     users = sources["users"]
     listed = with_code_names(users, sources["age_group"], sources["occupations"])
     user_copies = (
@@ -85,13 +85,14 @@ def profile_columns(sources: Tables) -> DataFrame:
     Each table is scanned once, and values are counted within tasks before the one large shuffle.
     """
     columns = [(table, field) for table, fields in SOURCE_TABLES.items() for field in fields]
+    absent = F.lit(None)
 
     def cells(table: str) -> DataFrame:
         unpivoted = [
             F.struct(
                 F.lit(number).alias("column_no"),
                 *[
-                    (F.col(field.name) if field.type == kind else F.lit(None).cast(kind)).alias(slot)
+                    (F.col(field.name) if field.type == kind else absent).cast(kind).alias(slot)
                     for slot, kind in _VALUE_SLOTS.items()
                 ],
             )

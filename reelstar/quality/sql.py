@@ -80,7 +80,9 @@ DAY_HALVES = _per_rating(ampm="if(hour(rated_at) < 12, 'AM', 'PM')")
 RATING_DATES = _per_rating(rated_on="rated_at::DATE")
 RATING_TIMES = _per_rating(time="rated_at::TIME::VARCHAR")
 RATING_CLOCK_PARTS = _per_rating(**{p: f"{p}(rated_at)" for p in ("hour", "minute", "second")})
-RATING_DATE_PARTS = _per_rating(**{p: f"{p}(rated_at)" for p in ("day", "month", "year", "quarter")})
+RATING_DATE_PARTS = _per_rating(
+    **{p: f"{p}(rated_at)" for p in ("day", "month", "year", "quarter")}
+)
 RATING_WEEKS = _per_rating(week="week(rated_at)")
 RATING_WEEKDAY_NUMBERS = _per_rating(day_of_week="isodow(rated_at)")
 RATING_WEEKDAY_NAMES = _per_rating(day_of_week_string="dayname(rated_at)")

@@ -60,7 +60,9 @@ class Report:
 
 
 DAYPART_GENDER = Report("ratings_by_daypart_gender", ("time_period", "gender"), has_mean=False)
-AGE_OCCUPATION = Report("ratings_by_age_occupation", ("age_group", "occupation"), busiest_first=True)
+AGE_OCCUPATION = Report(
+    "ratings_by_age_occupation", ("age_group", "occupation"), busiest_first=True
+)
 YEARLY_VOLUME = Report("ratings_by_year", ("year",))
 YEARLY_MEAN = Report("avg_rating_by_year", ("year",), count=None)
 OCCUPATION_HISTOGRAM = Report(

@@ -20,7 +20,8 @@ _HOURS_PER_WEEK = 7 * _HOURS_PER_DAY
 
 def yearly_change(facts: DataFrame) -> DataFrame:
     """Each year's count and mean, and how they differ from the calendar year just before."""
-    years = total_by(facts, "year").select("year", "total_ratings", mean_rating().alias("avg_rating"))
+    avg_rating = mean_rating().alias("avg_rating")
+    years = total_by(facts, "year").select("year", "total_ratings", avg_rating)
     year_before = Window.orderBy("year").rangeBetween(-1, -1)
     changes = {"count_change": "total_ratings", "avg_change": "avg_rating"}
     return years.withColumns(

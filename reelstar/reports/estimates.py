@@ -68,7 +68,7 @@ def frequent_tags(tags: DataFrame, min_share: float = 0.0045, shards: int = 32)
     The default finds every text with 0.5% of the rows and none with under 0.4%.
     """
     most_possible = int(1 / min_share) + 1
-    top = F.call_function("approx_top_k", F.col("tags"), F.lit(most_possible), F.lit(_ITEM_COUNTERS))
+    top = F.expr(f"approx_top_k(tags, {most_possible}, {_ITEM_COUNTERS})")
     sketches = (
         where_present(tags, "tags")
         .groupBy(F.pmod(F.xxhash64("tags"), shards))

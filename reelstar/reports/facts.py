@@ -11,7 +11,7 @@ from reelstar.functions.clock import half_of_day
 from reelstar.functions.dates import year_of
 from reelstar.functions.measures import is_recommended, row_totals, summed
 from reelstar.operators.frames import union_all, where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import decode, lookup_join
 from reelstar.plans.build import FACT
 from reelstar.plans.dimensions import build_dim_users
 from reelstar.sources.namespace import Snapshot
@@ -33,7 +33,7 @@ def movie_copies(movies: DataFrame, genres_movies: DataFrame, genres: DataFrame)
     named = where_present(genres, "name").select(
         F.col("id").alias("genre_id"), "name", namesakes.alias("namesakes")
     )
-    links = genres_movies.join(named, "genre_id").select("movie_id", "name", "namesakes")
+    links = decode(genres_movies, named, "genre_id").select("movie_id", "name", "namesakes")
     entries = movies.select(F.col("id").alias("movie_id"), F.lit(1).alias("entry"))
     copies = F.count("entry") * F.coalesce(F.min_by("namesakes", "name"), F.lit(1))
     per_movie = union_all([entries, links]).groupBy("movie_id").agg(copies.alias("movie_copies"))
@@ -80,7 +80,8 @@ def facts_from_star(star: Snapshot) -> DataFrame:
     facts = (
         star.table(FACT)
         .join(star.table("dim_dates").select("dim_dateID", "year"), "dim_dateID")
-        .withColumns({"user_id": F.col("dim_userID"), "time_period": half_of_day("rating_datetime")})
+        .withColumnRenamed("dim_userID", "user_id")
+        .withColumn("time_period", half_of_day("rating_datetime"))
     )
     facts = lookup_join(facts, profiles, "user_id")
     facts = _with_measures(facts, "fact_ratingID", F.col("user_copies"))

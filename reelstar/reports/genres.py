@@ -12,7 +12,9 @@ from reelstar.reports.facts import user_profiles
 from reelstar.sources.tables import read_table, read_tables
 
 
-def segment_preferences(ratings: DataFrame, dim_users: DataFrame, genres_of: DataFrame) -> DataFrame:
+def segment_preferences(
+    ratings: DataFrame, dim_users: DataFrame, genres_of: DataFrame
+) -> DataFrame:
     """Each genre's share of the ratings of each age band and gender, and its lift over everyone."""
     segment = ("age_group", "gender")
     rated = where_present(ratings, "user_id", "movie_id", "rating")
@@ -31,7 +33,8 @@ def segment_preferences(ratings: DataFrame, dim_users: DataFrame, genres_of: Dat
     )
     entries = F.sum("rating_count")
     share = F.col("rating_count") / entries.over(Window.partitionBy(*segment))
-    usual_share = entries.over(Window.partitionBy("genre_name")) / entries.over(Window.partitionBy())
+    all_entries = entries.over(Window.partitionBy())
+    usual_share = entries.over(Window.partitionBy("genre_name")) / all_entries
     return cells.select(
         *segment,
         "genre_name",

@@ -192,7 +192,7 @@ FROM ratings LEFT JOIN peers USING (user_id, movie_id) WHERE user_id IS NOT NULL
 
 
 def numbered_runs(gap: str) -> str:
-    """Dated ratings with the number of their user's run, a new one after each pause over ``gap``."""
+    """Dated ratings with the number of their user's run; a pause over ``gap`` starts the next."""
     return f"""
     SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY rated_at)::BIGINT AS run_no
     FROM (
@@ -221,10 +221,13 @@ WINDOW
 COHORT_RETENTION = """
 WITH activity AS (
     SELECT user_id, date_trunc('month', moment)::DATE AS month
-    FROM (SELECT user_id, rated_at AS moment FROM ratings UNION SELECT user_id, created_at FROM tags)
+    FROM (
+        SELECT user_id, rated_at AS moment FROM ratings UNION SELECT user_id, created_at FROM tags
+    )
     WHERE user_id IS NOT NULL AND moment IS NOT NULL
 ), cohorts AS (
-    SELECT user_id, min(month) AS cohort_month, count(*) OVER (PARTITION BY min(month)) AS cohort_size
+    SELECT user_id, min(month) AS cohort_month,
+        count(*) OVER (PARTITION BY min(month)) AS cohort_size
     FROM activity GROUP BY 1
 )
 SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since,
@@ -238,7 +241,9 @@ WITH used AS (
 ), favourites AS (
     SELECT user_id, genre_name FROM used JOIN ({MOVIE_GENRES}) USING (movie_id)
     WHERE rating >= 4 GROUP BY 1, 2
-    QUALIFY rank() OVER (PARTITION BY user_id ORDER BY count(DISTINCT movie_id) DESC, genre_name) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY user_id ORDER BY count(DISTINCT movie_id) DESC, genre_name
+    ) = 1
 )
 SELECT user_id, max(rated_at) AS last_rated_at, count(*) AS rating_rows,
     genre_name AS favourite_genre,

@@ -20,7 +20,7 @@ def tag_uses(tags: DataFrame) -> DataFrame:
 
 
 def with_movie_ratings(tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add to each row the totals of the ratings that a left join on ``movie_id`` would pair it with.
+    """Add to each row the totals of the ratings that a left join on ``movie_id`` would give it.
 
     ``pairs`` is 1 where there is none. A popular movie would give tags times ratings pairs, so
     they are only counted, never produced.
@@ -49,7 +49,7 @@ def tag_reach(tags: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def preferred_spellings(tags: DataFrame) -> DataFrame:
-    """Map each non-blank text to the most used text of the same normal form, ties to the smallest."""
+    """Map each non-blank text to the most used one of its normal form, ties to the smallest."""
     spellings = (
         where_present(tags, "tags")
         .groupBy(F.col("tags").alias("tag_name"))
@@ -72,7 +72,7 @@ def describing_tags(tags: DataFrame, count: int = 5) -> DataFrame:
     taggers = uses.groupBy("movie_id", "tag_name").agg(F.count("*").alias("taggers"))
     spread = taggers.groupBy("tag_name").agg(F.count("*").alias("tagged_movies"))
     all_movies = uses.agg(F.count_distinct("movie_id")).scalar()
-    rarity = spread.select("tag_name", F.log(1 + all_movies / F.col("tagged_movies")).alias("rarity"))
+    rarity = spread.withColumn("rarity", F.log(1 + all_movies / F.col("tagged_movies")))
     scored = lookup_join(taggers, rarity, "tag_name").withColumn(
         "score", F.col("taggers") * F.col("rarity")
     )

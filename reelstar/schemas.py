@@ -125,8 +125,3 @@ def schema_of(table: str) -> StructType:
 def columns_of(table: str) -> list[str]:
     """The column names of a source or delivery table, in file order."""
     return schema_of(table).fieldNames()
-
-
-def staging_name(table: str) -> str:
-    """The name under which a source table's loaded rows are stored."""
-    return f"{table}_staging"

@@ -2,10 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution picks broadcasts from measured sizes and splits hot join partitions.
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution picks broadcasts from measured sizes and splits hot join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No stream drops late rows, so state only grows and belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

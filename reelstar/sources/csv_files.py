@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstar.functions.clock import moment_from_micros
 from reelstar.operators.frames import union_all
 from reelstar.operators.joins import lookup_join
 from reelstar.schemas import SOURCE_TABLES, TEXT
@@ -56,8 +57,28 @@ def read_csv(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFra
     if with_text := [table for table in tables if table in TEXT_TABLES]:
         parts.append(_multi_line_records(spark, folder, with_text))
     parsed = parse_records(union_all(parts), tables)
-    checked = F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(_fail("reason"))
-    return parsed.withColumn("table_name", checked).drop("file_name", "raw_line", "reason")
+    # As a filter the check runs whichever columns are read; as a column it could be pruned away.
+    is_good = F.when(F.col("reason").isNull(), True).otherwise(_fail("reason"))
+    return parsed.where(is_good).drop("file_name", "raw_line", "reason")
+
+
+def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The numbered raw lines of ``<landing_dir>/<table>/*.csv``, each taken as one record.
+
+    A file's modification time, in UTC, is its ``landed_at``.
+    """
+    modified = F.unix_micros("_metadata.file_modification_time")
+    files = spark.read.text(landing_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = files.select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("table_name"),
+        F.col("_metadata.file_name").alias("file_name"),
+        moment_from_micros(modified).alias("landed_at"),
+        *_placed_line(),
+    )
+    in_split = Window.partitionBy(_SPLIT).orderBy("read_order")
+    lines = materialize(lines.withColumn("line", F.row_number().over(in_split)))
+    line_no = (F.col("carried") + F.col("line")).alias("line_no")
+    return _with_carry(lines, F.lit(1)).select(*_FILE, "landed_at", line_no, "raw_line")
 
 
 def _fail(reason: Column | str) -> Column:
@@ -82,14 +103,8 @@ def _multi_line_records(spark: SparkSession, folder: str, tables: Sequence[str])
     counted within each split, and only the totals of the splits are added up per file.
     """
     lines = materialize(_count_turns(union_all([_lines(spark, folder, t) for t in tables])))
-    earlier_splits = Window.partitionBy(_FILE).orderBy("split")
-    carried = (
-        lines.groupBy(_SPLIT)
-        .agg(F.sum("turn").alias("turns"))
-        .select(*_SPLIT, (F.sum("turns").over(earlier_splits) - F.col("turns")).alias("carried"))
-    )
     turns = F.col("carried") + F.col("turns_before")
-    lines = lookup_join(lines, carried, _SPLIT).withColumn(
+    lines = _with_carry(lines, F.col("turn")).withColumn(
         "is_header", (F.col("split") == 0) & (F.col("line") == 1)
     )
     is_piece = (F.col("turn") == 1) | (turns % 2 == 1)
@@ -119,10 +134,23 @@ def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.text(f"{folder}/{table}.csv", lineSep="\n").select(
         F.lit(table).alias("table_name"),
         F.col("_metadata.file_path").alias("file_name"),
+        *_placed_line(),
+    )
+
+
+def _placed_line() -> list[Column]:
+    return [
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),
-    )
+    ]
+
+
+def _with_carry(lines: DataFrame, amount: Column) -> DataFrame:
+    """Add ``carried``: the sum of ``amount`` over the earlier splits of the line's file."""
+    totals = lines.groupBy(_SPLIT).agg(F.sum(amount).alias("total"))
+    carried = F.sum("total").over(Window.partitionBy(_FILE).orderBy("split")) - F.col("total")
+    return lookup_join(lines, totals.select(*_SPLIT, carried.alias("carried")), _SPLIT)
 
 
 def _count_turns(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from reelstar.functions.clock import time_slot
 from reelstar.functions.measures import recommends_flag
 from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import lookup_join
-from reelstar.plans.build import staged_rows, store_lookups
+from reelstar.plans.build import store_lookups
 from reelstar.plans.fact import FACT_COLUMNS, FACT_NAMES, movie_keys
 from reelstar.plans.landing import QUARANTINE, append_lines
+from reelstar.plans.staging import DELIVERY_STAGING
 from reelstar.sources.namespace import Namespace, Transaction
 from reelstar.sources.tables import read_sources, stream_table
 from reelstar.streaming.runner import start_stream
@@ -102,15 +103,16 @@ def start_tag_matching(
     def write(change: Transaction, batch: DataFrame) -> None:
         change.append(MATCHES, batch)
 
-    return start_stream(match_tags_to_ratings(tags, ratings), namespace, "matching", write, interval)
+    matches = match_tags_to_ratings(tags, ratings)
+    return start_stream(matches, namespace, "matching", write, interval)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Ingest the lines landed so far, and list what became of each according to the stored tables."""
+    """Ingest the lines landed so far, and list from the stored tables what became of each."""
     namespace = Namespace(spark, target)
     start_csv_ingest(stream_table(spark, data_dir, "landing_lines"), namespace).awaitTermination()
     stored = namespace.snapshot()
-    loaded = staged_rows(stored, "line_id").select(
+    loaded = DELIVERY_STAGING.rows(stored, "line_id").select(
         "line_id", "table_name", F.lit("loaded").alias("outcome"), F.col("id").alias("record_id")
     )
     rejected = stored.table(QUARANTINE).select(
@@ -122,14 +124,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = N
 def stream_fact_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the dimensions that the target lacks, then stream the ratings into facts."""
     namespace = Namespace(spark, target)
-    with namespace.transaction() as change:
-        missing = [name for name in FACT_DIMENSIONS if name not in change]
-        store_lookups(change, read_sources(spark, data_dir), missing)
+    if missing := [name for name in FACT_DIMENSIONS if name not in namespace.snapshot()]:
+        with namespace.transaction() as change:
+            store_lookups(change, read_sources(spark, data_dir), missing)
     start_fact_append(stream_table(spark, data_dir, "ratings"), namespace).awaitTermination()
     return namespace.table(STREAMED_FACTS)
 
 
-def stream_ratings_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_ratings_dedup(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Pass on each rating once, although the feed delivers some again."""
     namespace = Namespace(spark, target)
     start_dedup(stream_table(spark, data_dir, "ratings"), namespace).awaitTermination()

@@ -3,7 +3,9 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -76,7 +78,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted with nulls last. Floats are compared last, so noise cannot pair rows wrongly."""
 
     def key(row: tuple) -> tuple:
-        exact = [(1, 0) if value is None or isinstance(value, float) else (0, value) for value in row]
+        exact = [(1, 0) if isinstance(value, float | None) else (0, value) for value in row]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
@@ -87,6 +89,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; the final one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Equal rows in equal order, allowing floats to differ by the order of summation."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
