@@ -22,6 +22,11 @@ def recommends_flag(rating: str = "rating") -> Column:
     return F.when(is_recommended(rating), "Yes").otherwise("No")
 
 
+def on_star_scale(value: str) -> Column:
+    """The value, moved to the nearer end of the star scale if it lies outside."""
+    return F.least(F.greatest(value, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+
+
 def row_totals(rating: str = "rating") -> dict[str, Column]:
     """What a single ratings row contributes to each of ``TOTALS``."""
     return {

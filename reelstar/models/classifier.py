@@ -1,27 +1,32 @@
-"""Predicting whether a user will recommend a movie, by logistic regression."""
+"""Predicting whether a user will recommend a movie, by logistic regression.
+
+The user and the movie each give three features. ``level`` is how far their ratings lie above the
+overall mean, ``volume`` is how many there are, and ``peer_level`` is the level of those who share
+their traits: age, gender and occupation for a user, genres for a movie. The last is all that is
+known about a newcomer.
+"""
 
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import is_before
-from reelstar.functions.measures import MAX_STARS, MIN_STARS, is_recommended, recommends_flag
+from reelstar.functions.measures import is_recommended, on_star_scale, recommends_flag
 from reelstar.operators.frames import where_present
 from reelstar.operators.joins import lookup_join
-from reelstar.plans.fact import SUBJECTS
-from reelstar.sources.scratch import materialize, materialize_all
+from reelstar.plans.fact import SUBJECTS, Subject
+from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_tables
 
 TRAINING_CUTOFF = datetime(2024, 1, 1)
 
 _FOLDS = 5
 _DAMPING = 5
-
-# Traits are hashed into this many indicators, which also bounds the traits of any one id.
-_TRAIT_SLOTS = 512
+_FEATURES = [f"{s}_{feature}" for s in SUBJECTS for feature in ("level", "volume", "peer_level")]
 
 
 def recommendation_chances(
@@ -29,25 +34,26 @@ def recommendation_chances(
 ) -> DataFrame:
     """Add to each of ``pairs`` the ``probability`` that its user recommends its movie.
 
-    Features are the user's age, gender and occupation, the movie's genres, and the level and
-    number of each one's ratings in ``training``. A training row sees those ratings without its own
-    fold, as it would otherwise find its label in its features.
+    ``training`` is a stored table of ratings. Each of its rows gets its level and volume from the
+    other folds only, as it would otherwise find its own label in them.
     """
-    stars = F.least(F.greatest("rating", F.lit(MIN_STARS)), F.lit(MAX_STARS))
-    label = is_recommended().cast("double")
+    stars, label = on_star_scale("rating"), is_recommended().cast("double")
     mean_stars, base_rate = training.agg(F.avg(stars), F.avg(label)).first()
     if base_rate in (None, 0.0, 1.0):
         return pairs.withColumn("probability", F.lit(0.5 if base_rate is None else base_rate))
 
     fold = F.pmod(F.xxhash64("user_id", "movie_id"), _FOLDS).cast("int")
     examples = training.withColumns({"fold": fold, "excess": stars - mean_stars, "label": label})
+    accounts = users.withColumnRenamed("id", "user_id")
     traits = {
         "movie": _traits(genres_movies, "movie_id", ["genre_id"]),
-        "user": _traits(
-            users.withColumnRenamed("id", "user_id"), "user_id", ["age", "gender", "occupation_id"]
-        ),
+        "user": _traits(accounts, "user_id", ["age", "gender", "occupation_id"]),
     }
-    profiles = materialize_all([_profiles(examples, traits[s], f"{s}_id") for s in SUBJECTS])
+
+    def profile(subject: Subject) -> DataFrame:
+        return _profiles(examples, traits[subject], f"{subject}_id")
+
+    profiles = map_concurrently(training.sparkSession, profile, SUBJECTS)
     probability = _fit(_with_features(examples, profiles))
     featured = _with_features(pairs.withColumn("fold", F.lit(-1)), profiles)
     return featured.select(*pairs.columns, probability.alias("probability"))
@@ -81,54 +87,57 @@ def recommend_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_later_ratings(*inputs)
 
 
-def _fit(examples: DataFrame) -> Column:
-    """Train the regression and return it as an expression, so that scoring builds no vectors."""
-    numbers = [f"{subject}_{feature}" for subject in SUBJECTS for feature in ("level", "volume")]
-    slots = [str(slot) for slot in range(_TRAIT_SLOTS)]
-    encoder = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="flags")
-    flagged = encoder.transform(examples.withColumn("slots", F.col("traits").cast("array<string>")))
-    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(assembler.transform(flagged))
-
-    weights = model.coefficients.toArray().tolist()
-    slot_weights = F.lit(weights[len(numbers) :])
-    margin = sum((F.col(name) * weight for name, weight in zip(numbers, weights)), model.intercept)
-    margin = F.aggregate("traits", margin, lambda total, slot: total + slot_weights[slot])
-    return 1 / (1 + F.exp(-margin))
-
-
 def _traits(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    slots = [F.pmod(F.xxhash64(F.lit(column), column), _TRAIT_SLOTS) for column in columns]
-    return rows.select(key, F.explode(F.array(*slots)).alias("trait"))
+    traits = F.array([F.xxhash64(F.lit(column), column) for column in columns])
+    return where_present(rows, key).select(key, F.explode(traits).alias("trait")).distinct()
 
 
 def _profiles(examples: DataFrame, traits: DataFrame, key: str) -> DataFrame:
-    """Per user or movie: its traits, and the count and summed excess of its ratings per fold."""
+    """Per user or movie: its ratings' count and summed excess per fold, and its peer level."""
 
     def per_fold(value: Column) -> Column:
         in_fold = [F.when(F.col("fold") == fold, value).otherwise(0) for fold in range(_FOLDS)]
         return F.array(*map(F.sum, in_fold))
 
-    rated = examples.groupBy(key).agg(
-        per_fold(F.lit(1)).alias("counts"), per_fold(F.col("excess")).alias("excesses")
+    totals = [per_fold(F.lit(1)).alias("counts"), per_fold(F.col("excess")).alias("excesses")]
+    rated = materialize(examples.groupBy(key).agg(*totals))
+    own_level = _all_folds("excesses") / (_all_folds("counts") + _DAMPING)
+    trait_levels = (
+        lookup_join(traits, rated, key)
+        .groupBy("trait")
+        .agg((F.sum(own_level) / (F.count("*") + _DAMPING)).alias("trait_level"))
+    )
+    peers = (
+        lookup_join(traits, trait_levels, "trait")
+        .groupBy(key)
+        .agg(F.avg("trait_level").alias("peer_level"))
     )
-    described = traits.groupBy(key).agg(F.collect_set("trait").alias("own_traits"))
-    return rated.join(described, key, "full")
+    return materialize(rated.join(peers, key, "full"))
 
 
-def _with_features(rows: DataFrame, profiles: list[DataFrame]) -> DataFrame:
-    def other_folds(values: str) -> Column:
-        total = sum(F.get(values, fold) for fold in range(_FOLDS))
-        return F.zeroifnull(total) - F.zeroifnull(F.get(values, "fold"))
+def _all_folds(values: str) -> Column:
+    return F.zeroifnull(sum(F.get(values, fold) for fold in range(_FOLDS)))
+
+
+def _other_folds(values: str) -> Column:
+    return _all_folds(values) - F.zeroifnull(F.get(values, "fold"))
 
-    no_traits = F.array().cast("array<bigint>")
-    rows = rows.withColumn("traits", no_traits)
+
+def _with_features(rows: DataFrame, profiles: list[DataFrame]) -> DataFrame:
     for subject, profile in zip(SUBJECTS, profiles):
         features = {
-            f"{subject}_level": other_folds("excesses") / (other_folds("counts") + _DAMPING),
-            f"{subject}_volume": F.log1p(other_folds("counts")),
-            "traits": F.concat("traits", F.coalesce("own_traits", no_traits)),
+            f"{subject}_level": _other_folds("excesses") / (_other_folds("counts") + _DAMPING),
+            f"{subject}_volume": F.log1p(_other_folds("counts")),
+            f"{subject}_peer_level": F.zeroifnull("peer_level"),
         }
         joined = lookup_join(rows, profile, f"{subject}_id", "left")
-        rows = joined.withColumns(features).drop("counts", "excesses", "own_traits")
+        rows = joined.withColumns(features).drop("counts", "excesses", "peer_level")
     return rows
+
+
+def _fit(examples: DataFrame) -> Column:
+    """Train the regression and return it as an expression, so that scoring builds no vectors."""
+    vectors = examples.select("label", array_to_vector(F.array(_FEATURES)).alias("features"))
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(vectors)
+    terms = [F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

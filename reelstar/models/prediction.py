@@ -4,13 +4,14 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.functions.measures import MAX_STARS, MIN_STARS
+from reelstar.functions.measures import on_star_scale
 from reelstar.models.bias import fit_offsets, star_ratings
 from reelstar.models.holdout import mark_latest
 from reelstar.operators.frames import where_present
 from reelstar.operators.hot_keys import HOT_KEY_ROWS
 from reelstar.operators.joins import lookup_join
 from reelstar.operators.keys import dense_keys
+from reelstar.session import shuffle_partitions
 from reelstar.sources.scratch import materialize_all
 from reelstar.sources.tables import read_table
 
@@ -45,8 +46,7 @@ def predict_ratings(
         residual = F.col("rating") - F.col("estimate")
         residuals = with_baseline(training).withColumn("residual", residual)
         estimated = _add_factors(residuals, estimated, offsets, rank, hot_key_rows)
-    on_scale = F.least(F.greatest("estimate", F.lit(MIN_STARS)), F.lit(MAX_STARS))
-    return estimated.select(*pairs.columns, on_scale.alias("predicted_rating"))
+    return estimated.select(*pairs.columns, on_star_scale("estimate").alias("predicted_rating"))
 
 
 def predict_latest_ratings(ratings: DataFrame, rank: int = 0) -> DataFrame:
@@ -92,7 +92,7 @@ def _add_factors(
             .drop("first_id", "shares")
             for rows in (residuals, estimated)
         )
-    blocks = int(residuals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shuffle_partitions(residuals.sparkSession)
     als = ALS(userCol="user_no", itemCol="movie_no", ratingCol="residual", seed=0)
     model = als.setRank(rank).setRegParam(_FACTOR_PENALTY).setNumBlocks(blocks).fit(residuals)
     taste = F.nanvl("prediction", F.lit(0.0))

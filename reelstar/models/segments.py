@@ -47,7 +47,7 @@ def taste_segments(
         return spark.createDataFrame([], _SEGMENT_SCHEMA)
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = KMeans(k=segments, seed=0, tol=1e-3).fit(points).transform(points)
+    assigned = KMeans(k=segments, maxIter=40, tol=1e-3, seed=0).fit(points).transform(points)
     means = [F.avg(F.col("profile")[at]) for at in range(len(names))]
     centres = assigned.groupBy("prediction").agg(F.array(*means).alias("centre"))
     squares = [F.pow(F.col("profile")[at] - F.col("centre")[at], 2) for at in range(len(names))]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.text import normal_form
 from reelstar.operators.frames import where_present
+from reelstar.session import shuffle_partitions
 from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_table
 
@@ -18,9 +19,11 @@ _OWN_TERMS = 1_500
 _SHARED_TERMS = 500
 _MIN_MOVIES_PER_OWN_TERM = 3
 
-# Online LDA learns from a fresh random batch of about this many movies at each step.
-_MOVIES_PER_STEP = 3_000
+# Online LDA learns from a fresh batch of movies at each step. The batches add up to at least two
+# passes over all movies, and to more where the catalogue is small.
 _STEPS = 25
+_MIN_PASSES = 2
+_MIN_MOVIES_PER_STEP = 3_000
 
 _TOPIC_SCHEMA = "movie_id bigint, topic bigint, weight double, topic_tags string"
 
@@ -37,7 +40,9 @@ def movie_topics(tags: DataFrame, topics: int = 16, label_tags: int = 5) -> Data
     ).where(F.col("tag") != "")
     spread = uses.groupBy("tag").count().where(F.col("count") >= _MIN_MOVIES_PER_OWN_TERM)
     vocabulary = [row.tag for row in spread.orderBy(F.desc("count"), "tag").take(_OWN_TERMS)]
-    documents = materialize(_documents(uses, vocabulary))
+    # Documents are small in bytes but heavy in work, so their partitions must not be coalesced.
+    tasks = shuffle_partitions(tags.sparkSession)
+    documents = materialize(_documents(uses, vocabulary).repartition(tasks, "movie_id"))
     movies = documents.count()
     if not movies:
         return tags.sparkSession.createDataFrame([], _TOPIC_SCHEMA)
@@ -49,7 +54,7 @@ def movie_topics(tags: DataFrame, topics: int = 16, label_tags: int = 5) -> Data
         optimizeDocConcentration=False,
         topicConcentration=0.5,
         maxIter=_STEPS,
-        subsamplingRate=min(1.0, _MOVIES_PER_STEP / movies),
+        subsamplingRate=min(1.0, max(_MIN_PASSES / _STEPS, _MIN_MOVIES_PER_STEP / movies)),
         learningOffset=1.0,
         seed=0,
     ).fit(documents)

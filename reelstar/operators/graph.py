@@ -27,8 +27,9 @@ _MAX_DOUBLINGS = 64
 class BipartiteGraph:
     """Edges between the two kinds of node named by ``ends``, stored as lists for both sides.
 
-    ``edges`` is read several times and may repeat. Messages can use each sender's ``degree`` and
-    its ``node_aggregates``, which are taken over its edges.
+    ``edges`` may repeat. It should be a stored table, since it is read several times and a retried
+    task must meet its rows in the same order. Messages can use each sender's ``degree`` and its
+    ``node_aggregates``, which are taken over its edges.
     """
 
     def __init__(

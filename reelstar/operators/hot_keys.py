@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import where_present
+from reelstar.session import shuffle_partitions
 
 # One task sorts this many rows in well under a second, so smaller keys are never worth splitting.
 HOT_KEY_ROWS = 100_000
@@ -15,6 +16,6 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> li
     There are at most as many as shuffle partitions. That bounds the list, and it means that a key
     left out holds no more rows than an average partition does.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sizes = where_present(rows, key).groupBy(key).count().where(F.col("count") > min_rows)
     return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(partitions).collect()]

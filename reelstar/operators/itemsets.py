@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.frames import union_all
 from reelstar.operators.joins import lookup_join
+from reelstar.session import shuffle_partitions
 from reelstar.sources.scratch import materialize
 
 # The counting code travels with its tasks, so executors do not need this package installed.
@@ -83,6 +84,9 @@ def _count_extensions(
     spark = level.sparkSession
     idle_cores = spark.sparkContext.defaultParallelism / shards
     blocks = math.ceil(max(candidate_count / _CANDIDATES_PER_TASK, idle_cores))
+    if shards > 1:
+        # The candidates are few, but copying them to every shard is too much for a few tasks.
+        level = level.repartition(min(shards, shuffle_partitions(spark)), "items")
     candidates = (
         level.where(F.size("extensions") > 0)
         .withColumn("block", F.pmod(F.xxhash64("items"), blocks).cast("int"))

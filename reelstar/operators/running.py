@@ -2,30 +2,44 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import time_slot
+from reelstar.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 from reelstar.operators.joins import lookup_join
 
 _SLICE = timedelta(hours=6)
 
 
 def with_prior_totals(
-    rows: DataFrame, key: str, time: str, measures: Mapping[str, Column], hot_keys: Sequence = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    measures: Mapping[str, Column],
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Add, for each measure, its sum over the key's rows with a strictly earlier ``time``.
+    """Add ``<key>_<measure>``: the measure's sum over the key's rows with an earlier ``time``.
 
-    Keys, times and measures must not be null. Ordinary keys cost one shuffle and one window.
-    ``hot_keys`` give the same result without ever meeting in one task: they are reduced to one
+    Keys, times and measures must not be null. Each of ``keys`` costs one shuffle and one window.
+    Its hot values give the same result without ever meeting in one task: they are reduced to one
     row per instant, summed within slices of a few hours, and offset by the earlier slices.
     """
-    if not hot_keys:
-        return _by_window(rows, key, time, measures)
-    is_hot = F.col(key).isin(*hot_keys)
-    ordinary = _by_window(rows.where(~is_hot), key, time, measures)
-    return ordinary.unionByName(_by_slices(rows.where(is_hot), key, time, measures))
+    find = partial(find_hot_keys, rows, min_rows=hot_key_rows)
+    result = rows
+    for key, hot_keys in zip(keys, map_concurrently(rows.sparkSession, find, keys)):
+        named = {f"{key}_{name}": value for name, value in measures.items()}
+        if hot_keys:
+            is_hot = F.col(key).isin(hot_keys)
+            instants = _by_slices(rows.where(is_hot), key, time, named)
+            hot = lookup_join(result.where(is_hot), instants, [key, time])
+            result = _by_window(result.where(~is_hot), key, time, named).unionByName(hot)
+        else:
+            result = _by_window(result, key, time, named)
+    return result
 
 
 def _by_window(rows: DataFrame, key: str, time: str, measures: Mapping[str, Column]) -> DataFrame:
@@ -53,8 +67,7 @@ def _by_slices(rows: DataFrame, key: str, time: str, measures: Mapping[str, Colu
     carried = sliced.groupBy(key, "_slice").agg(*sums).select(key, "_slice", *offsets)
 
     totals = [(F.col(name) + F.col(f"_offset_{name}")).alias(name) for name in measures]
-    instants = lookup_join(within, carried, [key, "_slice"]).select(key, time, *totals)
-    return lookup_join(rows, instants, [key, time])
+    return lookup_join(within, carried, [key, "_slice"]).select(key, time, *totals)
 
 
 def _sum_before(value: Column, through_row: WindowSpec) -> Column:

@@ -81,11 +81,12 @@ def with_calendar_keys(ratings: DataFrame, dim_dates: DataFrame, dim_time: DataF
     """Add ``dim_timeID`` and ``dim_dateID`` to the ratings that have a ``rated_at``."""
     dated = where_present(ratings, "rated_at")
     timed = dated.withColumn("micros", micros_of_day(F.col("rated_at")))
-    times = time_keys(dim_time)
+    has_fraction = F.col("time").contains(".")
+    seconds, fractions = (time_keys(dim_time.where(part)) for part in (~has_fraction, has_fraction))
     whole = F.col("micros") % MICROS_PER_SECOND == 0
     # A day has 86,400 whole seconds, however far fractions make the dimension grow.
-    on_the_second = timed.where(whole).join(F.broadcast(times.where(whole)), "micros")
-    fractional = lookup_join(timed.where(~whole), times.where(~whole), "micros")
+    on_the_second = timed.where(whole).join(F.broadcast(seconds), "micros")
+    fractional = lookup_join(timed.where(~whole), fractions, "micros")
     dates = dim_dates.select(F.col("rated_at").alias("rated_on"), "dim_dateID")
     return (
         on_the_second.unionByName(fractional)

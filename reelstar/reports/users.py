@@ -1,12 +1,10 @@
 """Reports on how people rate: opinions, sittings, retention and campaign audiences."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import half_of_day, is_before
 from reelstar.functions.dates import date_of
 from reelstar.functions.measures import (
@@ -18,7 +16,7 @@ from reelstar.functions.measures import (
     summed,
 )
 from reelstar.operators.frames import union_all, where_present
-from reelstar.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
+from reelstar.operators.hot_keys import HOT_KEY_ROWS
 from reelstar.operators.joins import lookup_join
 from reelstar.operators.ranking import top_per_group
 from reelstar.operators.running import with_prior_totals
@@ -110,23 +108,21 @@ def sittings(
         F.count_distinct("movie_id").alias("movie_count"),
         F.avg("rating").alias("avg_rating"),
     ]
-    hot_users = find_hot_keys(ratings, "user_id", hot_key_rows)
-    return summarise_sessions(dated, "user_id", "rated_at", gap, aggregates, hot_users)
+    return summarise_sessions(dated, "user_id", "rated_at", gap, aggregates, hot_key_rows)
 
 
 def with_prior_statistics(ratings: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add to each complete rating the count and mean of its movie's and user's earlier ratings."""
-    rows = where_present(ratings, "user_id", "movie_id", "rated_at")
-    keys = [f"{subject}_id" for subject in SUBJECTS]
-    find = partial(find_hot_keys, ratings, min_rows=hot_key_rows)
-    for subject, hot_keys in zip(SUBJECTS, map_concurrently(ratings.sparkSession, find, keys)):
-        rows = with_prior_totals(rows, f"{subject}_id", "rated_at", row_totals(), hot_keys)
-        statistics = {
-            f"prior_{subject}_ratings": F.col("rating_rows"),
-            f"prior_{subject}_avg": mean_rating(),
-        }
-        rows = rows.withColumns(statistics).drop(*TOTALS)
-    return rows
+    complete = where_present(ratings, "user_id", "movie_id", "rated_at")
+    totals = with_prior_totals(
+        complete, ["movie_id", "user_id"], "rated_at", row_totals(), hot_key_rows
+    )
+    statistics = []
+    for subject in SUBJECTS:
+        rows, count, total = (f"{subject}_id_{measure}" for measure in TOTALS)
+        statistics.append(F.col(rows).alias(f"prior_{subject}_ratings"))
+        statistics.append(mean_rating(total, count).alias(f"prior_{subject}_avg"))
+    return totals.select(*ratings.columns, *statistics)
 
 
 def cohort_retention(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -19,3 +19,8 @@ def get_session(app_name: str = "reelstar", settings: dict[str, str] | None = No
     """Start or join a session. Master, memory and shuffle width come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

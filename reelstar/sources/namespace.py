@@ -36,7 +36,8 @@ class ConcurrentWriteError(RuntimeError):
 class Namespace:
     """A folder of published tables, created if absent.
 
-    Without a ``root`` it is a new folder in the cluster's shared checkpoint folder.
+    Without a ``root`` it is a trial: a new folder in the cluster's shared checkpoint folder, which
+    lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -45,6 +46,8 @@ class Namespace:
         self._data = self.root / "data"
         self._manifests = self.root / "manifests"
         self._manifests.make_folder()
+        if not root:
+            self.root.remove_on_exit()
         self._own_folders: dict[str, OwnedLocation] = {}
 
     def snapshot(self) -> Snapshot:

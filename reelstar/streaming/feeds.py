@@ -16,6 +16,7 @@ from reelstar.plans.landing import QUARANTINE, append_lines
 from reelstar.plans.staging import DELIVERY_STAGING
 from reelstar.sources.namespace import Namespace, Transaction
 from reelstar.sources.tables import read_sources, stream_table
+from reelstar.streaming.arrivals import track_arrivals
 from reelstar.streaming.runner import start_stream
 
 STREAMED_FACTS = "streamed_facts"
@@ -48,17 +49,8 @@ def start_fact_append(
 def start_dedup(
     ratings: DataFrame, namespace: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct ratings row when it first arrives, however late its copies come.
-
-    An aggregation is used in place of ``dropDuplicates``, which in a stream would shuffle every
-    copy of a much repeated row to one task. ``current_timestamp`` is the time of the micro-batch,
-    so a row is new exactly when its first and last arrival are the same.
-    """
-    arrivals = (
-        ratings.withColumn("arrived_at", F.current_timestamp())
-        .groupBy(ratings.columns)
-        .agg((F.min("arrived_at") == F.max("arrived_at")).alias("is_new"))
-    )
+    """Append each distinct ratings row when it first arrives, however late its copies come."""
+    arrivals = track_arrivals(ratings, ratings.columns)
 
     def write(change: Transaction, batch: DataFrame) -> None:
         change.append(UNIQUE_RATINGS, batch.where("is_new").drop("is_new"))
