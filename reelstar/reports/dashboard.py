@@ -4,18 +4,20 @@ Counts cover the facts that have a rating id. Means cover every non-null rating
 """
 
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.measures import mean_rating
-from reelstar.operators.frames import union_all
 from reelstar.plans.build import publish_star
-from reelstar.reports.facts import facts_from_sources, facts_from_star, total_by
+from reelstar.reports.facts import FACT_MEASURES, facts_from_sources, facts_from_star, total_by
 from reelstar.sources.namespace import Snapshot
-from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_sources
 
+# These groups are shown as text on the dashboard, but sorted as numbers.
+_NUMERIC_GROUPS = ("year", "rating")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -32,31 +34,24 @@ class Report:
         measures = [F.col("total_ratings").alias(self.count)] if self.count else []
         if self.has_mean:
             measures.append(mean_rating().alias("avg_rating"))
-        return self._totals(facts).orderBy(self._order()).select(*self.groups, *measures)
-
-    def as_dashboard_rows(self, facts: DataFrame) -> DataFrame:
-        """The report's rows in the layout that all five share, numbered in display order."""
-        first, second = [*map(F.col, self.groups), F.lit(None)][:2]
-        position = F.row_number().over(Window.partitionBy("report").orderBy(self._order()))
-        return (
-            self._totals(facts)
-            .withColumn("report", F.lit(self.name))
-            .select(
-                "report",
-                position.cast("long").alias("position"),
-                first.cast("string").alias("label_1"),
-                second.cast("string").alias("label_2"),
-                F.when(F.lit(bool(self.count)), F.col("total_ratings")).alias("total_ratings"),
-                F.when(F.lit(self.has_mean), mean_rating()).alias("avg_rating"),
-            )
-        )
-
-    def _totals(self, facts: DataFrame) -> DataFrame:
-        return total_by(facts, *self.groups)
-
-    def _order(self) -> list[Column]:
-        by_label = [F.asc_nulls_last(group) for group in self.groups]
-        return [F.desc("total_ratings"), *by_label] if self.busiest_first else by_label
+        order = [F.desc("total_ratings")] if self.busiest_first else []
+        order += [F.asc_nulls_last(group) for group in self.groups]
+        return total_by(facts, *self.groups).orderBy(order).select(*self.groups, *measures)
+
+    def dashboard_cell(self) -> Column:
+        """The row of this report to which a fact belongs, in the layout that all five share."""
+        fields = [
+            F.lit(self.name).alias("report"),
+            F.lit(self.count is not None).alias("has_count"),
+            F.lit(self.has_mean).alias("has_mean"),
+            F.lit(self.busiest_first).alias("busiest_first"),
+        ]
+        for place, group in zip_longest((1, 2), self.groups):
+            label = F.col(group) if group else F.lit(None)
+            number = label if group in _NUMERIC_GROUPS else F.lit(None)
+            fields.append(label.cast("string").alias(f"label_{place}"))
+            fields.append(number.cast("long").alias(f"number_{place}"))
+        return F.struct(fields)
 
 
 DAYPART_GENDER = Report("ratings_by_daypart_gender", ("time_period", "gender"), has_mean=False)
@@ -73,8 +68,21 @@ REPORTS = (DAYPART_GENDER, AGE_OCCUPATION, YEARLY_VOLUME, YEARLY_MEAN, OCCUPATIO
 
 def dashboard(star: Snapshot) -> DataFrame:
     """All five reports from one published star and a single scan of its fact."""
-    facts = materialize(facts_from_star(star))
-    return union_all(report.as_dashboard_rows(facts) for report in REPORTS)
+    cells = F.inline(F.array([report.dashboard_cell() for report in REPORTS]))
+    spread = facts_from_star(star).select(cells, *FACT_MEASURES)
+    totals = total_by(spread, *spread.drop(*FACT_MEASURES).columns)
+    display_order = Window.partitionBy("report").orderBy(
+        F.when(F.col("busiest_first"), F.col("total_ratings")).desc(),
+        *map(F.asc_nulls_last, ["number_1", "label_1", "number_2", "label_2"]),
+    )
+    return totals.select(
+        "report",
+        F.row_number().over(display_order).cast("long").alias("position"),
+        "label_1",
+        "label_2",
+        F.when(F.col("has_count"), F.col("total_ratings")).alias("total_ratings"),
+        F.when(F.col("has_mean"), mean_rating()).alias("avg_rating"),
+    )
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

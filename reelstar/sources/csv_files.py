@@ -150,7 +150,8 @@ def _with_carry(lines: DataFrame, amount: Column) -> DataFrame:
     """Add ``carried``: the sum of ``amount`` over the earlier splits of the line's file."""
     totals = lines.groupBy(_SPLIT).agg(F.sum(amount).alias("total"))
     carried = F.sum("total").over(Window.partitionBy(_FILE).orderBy("split")) - F.col("total")
-    return lookup_join(lines, totals.select(*_SPLIT, carried.alias("carried")), _SPLIT)
+    # Stored, the one row per split shows the planner its true size, and the lines need not move.
+    return lookup_join(lines, materialize(totals.select(*_SPLIT, carried.alias("carried"))), _SPLIT)
 
 
 def _count_turns(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.plans import build
 from reelstar.plans.dimensions import assign_age_bands, build_dim_dates
+from reelstar.plans.incremental import fact_incremental_load
 from reelstar.plans.staging import stage_csv
+from reelstar.quality import integrity
 from reelstar.reports import dashboard
 from reelstar.reports.facts import facts_from_star
 from reelstar.sources.namespace import Namespace
@@ -128,6 +131,47 @@ def test_a_failed_rebuild_is_invisible_and_resumes_where_it_stopped(
     assert finished.names() == star.names()
 
 
+def test_the_audit_passes_a_sound_star_and_counts_each_kind_of_damage(spark, namespace, tmp_path):
+    def violations():
+        audit = integrity.audit_star(spark, "unused", namespace.root.uri)
+        return rows_of(audit.where("violations > 0"))
+
+    sound = build.build_warehouse(spark, write_exports(tmp_path / "exports"), namespace.root.uri)
+    assert violations() == []
+    dates, totals = sound.table("dim_dates"), sound.table("user_totals")
+    namespace.store("dim_tags", sound.table("dim_tags").where("dim_tagID > 1"))
+    namespace.store("dim_dates", dates.withColumn("rated_at", F.trunc("rated_at", "year")))
+    namespace.store("user_totals", totals.withColumn("rating_rows", F.lit(3)))
+    assert violations() == [
+        ("dim_dates", "facts_agree", 2),
+        ("dim_dates", "unique_members", 1),
+        ("dim_tags", "dense_keys", 1),
+        ("dim_tags", "facts_agree", 2),
+        ("user_totals", "facts_agree", 2),
+    ]
+
+
+@pytest.mark.parametrize("incrementally", [False, True])
+def test_stars_from_dirty_sources_pass_the_audit(spark, awkward, namespace, incrementally):
+    if incrementally:
+        fact_incremental_load(spark, awkward, namespace.root.uri)
+    audit = integrity.audit_star(spark, awkward, namespace.root.uri).collect()
+    assert [row.violations for row in audit] == [0] * 14
+
+
+def test_plain_sql_on_the_published_tables_agrees_with_the_reports(spark, star):
+    star.create_views()
+    everything = """
+    fact_ratings JOIN dim_users USING (dim_userID) JOIN dim_dates USING (dim_dateID)
+    JOIN (SELECT dim_timeID, ampm AS time_period FROM dim_time) USING (dim_timeID)
+    """
+    for report in dashboard.REPORTS:
+        measures = ["count(fact_ratingID)"] * bool(report.count) + ["avg(rating)"] * report.has_mean
+        columns = ", ".join([*report.groups, *measures])
+        by_hand = spark.sql(f"SELECT {columns} FROM {everything} GROUP BY ALL")
+        assert rows_of(by_hand) == rows_of(report.run(facts_from_star(star)))
+
+
 def test_sunday_first_numbering_shifts_the_names(spark):
     ratings = frame_of(spark, "ratings", [(1, 1, 1, 1, at("2000-12-31"))])
     (sunday,) = build_dim_dates(ratings, week_start="sunday").collect()
