@@ -10,8 +10,8 @@ from reelstar.sources.locations import Location
 
 Tables = Mapping[str, DataFrame]
 
-# A backlog is worked off in micro-batches of about this many bytes.
-BYTES_PER_BATCH = 8 << 30
+# By default a backlog is worked off in micro-batches of this many bytes per core of the cluster.
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,13 +30,15 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of its present and future files."""
     path = f"{data_dir}/{table}.parquet"
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the name of a file.
         path = f"{data_dir}/{{{table}.parquet}}"
+    if bytes_per_batch is None:
+        bytes_per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema_of(table))
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 

@@ -2,21 +2,24 @@
 
 import gzip
 import os
+from random import Random
 
 import pytest
 
+from reelstar.plans import sql
 from reelstar.plans.build import load_staging
-from reelstar.plans.landing import record_landed_files
+from reelstar.plans.landing import csv_load_skip_bad_rows, csv_quarantine, record_landed_files
 from reelstar.plans.staging import BUILD_STAGING
 from reelstar.schemas import SOURCE_TABLES, columns_of, schema_of
 from reelstar.sources.csv_files import read_csv, write_csv
 from reelstar.sources.csv_records import parse_records
 from reelstar.sources.tables import conform, read_table
-from tests.awkward import TEXTS, csv_record
+from tests.awkward import TEXTS, awkward_tables, csv_record
 from tests.exports import write_exports
-from tests.support import at, frame_of, in_order, rows_of
+from tests.support import assert_matches_sql, at, frame_of, in_order, rows_of, write_tables
 
 HARD_TEXTS = [*TEXTS, "\n", "\r", "a\r", '"', '""', '"\n"', ",", "#x", "\ufeffx", "a\x1fb", '\\"']
+DAMAGE = ["", '"', '""', ",", " ", "\t", "\n", "\r", "\\", "-", ".", ":", "0", "6", "9" * 19, "é"]
 
 
 def load(spark, folder, table):
@@ -53,6 +56,20 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
     assert parsed[2].title == 'a "b", c\\'
 
 
+def test_randomly_damaged_records_are_judged_as_sql_judges_them(spark, tmp_path):
+    random, tables, lines = Random(11), awkward_tables(), []
+    for line_id in range(5000):
+        table = random.choice(list(SOURCE_TABLES))
+        record = list(csv_record(random.choice(tables[table]), quote_all=random.random() < 0.5))
+        for _ in range(random.randrange(3)):
+            place = random.randrange(len(record) + 1)
+            record[place : place + random.randrange(2)] = random.choice(DAMAGE)
+        lines.append((line_id, table, "fuzz.csv", at("2025-01-01"), 2, "".join(record)))
+    data_dir = write_tables(tmp_path, landing_lines=lines)
+    assert_matches_sql(csv_load_skip_bad_rows(spark, data_dir), data_dir, sql.GOOD_LINES)
+    assert_matches_sql(csv_quarantine(spark, data_dir), data_dir, sql.BAD_LINES)
+
+
 def test_all_tables_survive_a_round_trip(spark, awkward, tmp_path):
     for table in SOURCE_TABLES:
         write_csv(read_table(spark, awkward, table).repartition(2), f"{tmp_path}/{table}.csv")
