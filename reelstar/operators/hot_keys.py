@@ -1,21 +1,51 @@
-"""Finding the keys that are too large for a window over the whole key."""
+"""Finding the keys that are too large for one task, and salting them for a join.
 
-from pyspark.sql import DataFrame
+At most as many keys count as hot as there are shuffle partitions. That bounds their number, and it
+means that a key left out holds no more rows than an average partition does.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import where_present
 from reelstar.session import shuffle_partitions
+from reelstar.sources.scratch import materialize
 
 # One task sorts this many rows in well under a second, so smaller keys are never worth splitting.
 HOT_KEY_ROWS = 100_000
 
+SALT = "_salt"
+
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The largest non-null keys with more than ``min_rows`` rows.
+    """The largest non-null keys with more than ``min_rows`` rows."""
+    return [row[key] for row in _largest(where_present(rows, key), key, min_rows).collect()]
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides, so that joining on it too spreads the hot keys of ``rows``.
 
-    There are at most as many as shuffle partitions. That bounds the list, and it means that a key
-    left out holds no more rows than an average partition does.
+    A hot key's rows are dealt out over several salts, and its lookup rows are copied to each. The
+    salt follows a row's partition, which spreads identical rows and is the same when a task is
+    retried.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = where_present(rows, key).groupBy(key).count().where(F.col("count") > min_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(partitions).collect()]
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    rows, lookup = rows.withColumn("_hash", key_hash), lookup.withColumn("_hash", key_hash)
+    hot = F.broadcast(materialize(_largest(rows, "_hash", HOT_KEY_ROWS)))
+    needed = F.ceil(F.coalesce("_rows", F.lit(1)) / HOT_KEY_ROWS)
+    salts = F.least(needed, F.lit(shuffle_partitions(rows.sparkSession)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, "_hash", "left").withColumn(SALT, salt).drop("_hash", "_rows")
+
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, F.spark_partition_id() % salts), salted(lookup, each_salt)
+
+
+def _largest(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_rows)
+    return sizes.orderBy(F.desc("_rows"), key).limit(shuffle_partitions(rows.sparkSession))

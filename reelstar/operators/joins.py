@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from reelstar.functions.clock import time_slot
 from reelstar.operators.frames import as_list
+from reelstar.operators.hot_keys import SALT, salt_hot_keys
+from reelstar.session import splits_skewed_joins
 
 # Up to this many codes are looked up in an expression; a longer list is joined.
 MAX_INLINE_CODES = 200
@@ -23,7 +25,7 @@ def lookup_join(
     null_safe: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Equi-join ``rows`` to ``lookup`` in a form whose hot keys Spark can split.
+    """Equi-join ``rows`` to ``lookup`` without sending all rows of a hot key to one task.
 
     Nothing is hinted. Spark broadcasts the lookup if its measured size is under the session's
     threshold; otherwise both sides are shuffled, and adaptive execution cuts every oversized
@@ -31,13 +33,17 @@ def lookup_join(
     and no later step relies on the join's partitioning, which rules out the most common case: an
     aggregate joined back to the rows it came from. Joining on a copy of the key that the planner
     cannot trace back, and dropping that copy afterwards, meets both conditions wherever the join
-    stands in a plan.
+    stands in a plan. In a session that cannot split hot keys at all, they are found in an extra
+    pass over ``rows`` and salted.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``null_safe``, null keys match each
     other. ``where`` is a further condition on the other columns of both sides. The columns of
     ``rows`` keep their order and are followed by those of ``lookup``.
     """
     keys = as_list(on)
+    if not splits_skewed_joins(rows.sparkSession):
+        rows, lookup = salt_hot_keys(rows, lookup, keys)
+        keys.append(SALT)
     left = {f"_row_key_{at}": F.greatest(key, key) for at, key in enumerate(keys)}
     right = {f"_lookup_key_{at}": F.greatest(key, key) for at, key in enumerate(keys)}
     conditions = [
@@ -47,7 +53,7 @@ def lookup_join(
     if where is not None:
         conditions.append(where)
     joined = rows.withColumns(left).join(lookup.withColumns(right).drop(*keys), conditions, how)
-    return joined.drop(*left, *right)
+    return joined.drop(*left, *right, SALT)
 
 
 def decode(rows: DataFrame, codes: DataFrame, on: str) -> DataFrame:

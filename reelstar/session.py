@@ -6,6 +6,9 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A very wide shuffle reports only its average block size, which hides hot keys, unless large
+    # blocks are exempted.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # No stream drops late rows, so state only grows and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,4 +28,15 @@ def get_session(app_name: str = "reelstar", settings: dict[str, str] | None = No
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, before any are coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution, as this session is set up, can see and split a hot join key."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return False
+    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    reports_large_blocks = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "0")) > 0
+    return reports_large_blocks or shuffle_partitions(spark) <= exact_up_to

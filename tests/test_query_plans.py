@@ -39,6 +39,29 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(skewed, how):
     assert not splits_the_hot_key(lambda rows, *arguments: rows.join(*arguments))
 
 
+def test_a_hot_key_is_still_seen_in_a_very_wide_shuffle(skewed, configure):
+    configure("spark.sql.shuffle.partitions", 2500)
+    joined = lookup_join(skewed, skewed.groupBy("key").count(), "key").agg(F.max("x"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_keys_are_salted_without_adaptive_execution(spark, configure, how):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 30)
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 5000 END")
+    rows = spark.range(2_400_000, numPartitions=8).select(key.alias("key"), "id")
+    lookup = spark.range(4001).select((F.col("id") % 4000).cast("int").alias("key"))
+
+    joined, checksums = lookup_join(rows, lookup, "key", how), [F.count("*"), F.sum("id")]
+    assert joined.columns == rows.columns
+    assert joined.agg(*checksums).first() == rows.join(lookup, "key", how).agg(*checksums).first()
+    per_task = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("id"))
+    assert max(count for _, count in per_task.collect()) < 400_000
+
+
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, "key", ["x"], 10))
     assert re.search(r"Exchange.*WindowGroupLimit [^\n]*Partial", plan, re.DOTALL)
