@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from reelstar.concurrency import map_concurrently
 from reelstar.sources.locations import Location, OwnedLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[OwnedLocation] | None] = ContextVar("scoped_folders", default=None)
 
@@ -41,14 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, fixes non-deterministic columns and gives the planner a true size. The
     table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    folder = new_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(folder.uri)
-    scope = _scoped_folders.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
+    return _store(frame, _scoped_folders.get())
 
 
 def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
@@ -57,13 +52,41 @@ def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that this thread makes inside the block, for endless jobs."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that this thread makes inside the block, when it ends.
+
+    The block is given a version of ``materialize`` for results that must outlast it.
+    """
+    keep = partial(_store, scope=_scoped_folders.get())
     folders: list[OwnedLocation] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits iterations that store every step, and so never read a shuffle twice.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(frame: DataFrame, scope: list[OwnedLocation] | None) -> DataFrame:
+    folder = new_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(folder.uri)
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
