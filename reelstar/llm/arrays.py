@@ -1,5 +1,7 @@
 """Grouping idioms for NumPy arrays, and their conversion to Arrow."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,12 +20,18 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``[start, start + size)``, one range after the other."""
     offsets = offsets_of(sizes)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut items into runs whose sizes add up to at most ``limit`` plus that of their last item."""
+    cuts = [*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)]
+    return [slice(*bounds) for bounds in pairwise(cuts)]
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of the values of each."""
     order = np.argsort(keys)

@@ -1,7 +1,6 @@
 """Handing texts to Python in blocks of bounded size, so memory does not follow the batch size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelstar.llm.arrays import binary_slices, offsets_of, run_starts
+from reelstar.llm.arrays import binary_slices, offsets_of, slices_of
 
 BLOCK_BYTES = 2 << 20
 
@@ -40,9 +39,7 @@ def decoded(texts: pa.BinaryArray) -> list[str]:
 
 def block_slices(texts: pa.BinaryArray, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut texts into runs of at most ``block_bytes`` plus one text. No text is ever divided."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
-    cuts = [*run_starts(starts // block_bytes).tolist(), len(texts)]
-    return [slice(*bounds) for bounds in pairwise(cuts)]
+    return slices_of(pc.binary_length(texts).to_numpy() + 1, block_bytes)
 
 
 def map_blocks(
