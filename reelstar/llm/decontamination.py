@@ -97,7 +97,7 @@ def remove_contaminated_spans(
 
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words and how many benchmark items are involved, and where."""
+    """Per document, how many of its words and how many benchmark items are involved."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     zero = F.lit(0).cast("long")
     hits = F.aggregate("spans", zero, lambda sum, span: sum + span["end_word"] - span["first_word"])
@@ -108,7 +108,6 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
-        "spans",
     )
 
 

@@ -17,6 +17,7 @@ import numpy as np
 EXACT_CUSTOMERS = 256
 
 _BISECTIONS = 50
+_POISSON_LIKE_CHANCE = 1e-3
 
 
 def draw_rates(
@@ -66,6 +67,6 @@ def _draw_for_crowds(
     gap = np.exp(log_gap)
     mean = -appeal * np.expm1(discount * log_gap) / discount
     mean_less_variance = others * gap / (1 - discount * (1 - gap))
-    chance = np.maximum(mean_less_variance / mean, mean / others)
-    trials = np.clip(np.ceil(mean / chance), 1, others).astype(np.int64)
-    return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+    chance = np.maximum(mean_less_variance / mean, _POISSON_LIKE_CHANCE)
+    trials = np.maximum(np.rint(mean / chance), np.ceil(mean)).astype(np.int64)
+    return 1 + np.minimum(random.binomial(trials, mean / trials), others)
