@@ -10,6 +10,8 @@ from reelstar.plans.fact import Subject
 from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_table
 
+MIN_ITERATIONS = 2
+
 
 def star_ratings(ratings: DataFrame) -> DataFrame:
     """The rows that name a user and a movie and give a rating on the star scale."""
@@ -18,14 +20,16 @@ def star_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def fit_offsets(
-    ratings: DataFrame, iterations: int = 10, damping: int = 5
+    ratings: DataFrame, iterations: int = 10, damping: int = 5, tolerance: float | None = None
 ) -> tuple[float, dict[Subject, DataFrame]]:
     """The overall mean, and the ``rating_count``, ``rating_sum`` and ``offset`` of each subject.
 
     Offsets start at zero. Each iteration sets the movies' and then the users' offsets to the sum
-    of what the mean and the other side leave unexplained, over the count plus ``damping``.
+    of what the mean and the other side leave unexplained, over the count plus ``damping``. With a
+    ``tolerance``, iterations go on until one moves the offset of the rated movie by no more than
+    that, as a root mean square over the ratings. Any damping above zero ensures that this happens.
     """
-    if iterations < 2:
+    if iterations < MIN_ITERATIONS:
         raise ValueError("fitting takes at least two iterations")
     overall = ratings.agg(F.avg("rating")).first()[0]
     overall = (MIN_STARS + MAX_STARS) / 2 if overall is None else overall
@@ -36,6 +40,13 @@ def fit_offsets(
     offset = (excess - F.col("received")) / (F.col("degree") + damping)
     users = graph.send("movie_id", excess / (F.col("degree") + damping))
     movies = materialize(graph.relay("user_id", offset, users, 2 * iterations - 3))
+    while tolerance is not None:
+        before = movies.select("node", F.col("received").alias("before"))
+        movies = materialize(graph.relay("movie_id", offset, movies, 2))
+        step = (F.col("received") - F.col("before")) / (F.col("degree") + damping)
+        moved = F.sqrt(F.sum(F.col("degree") * step * step) / F.sum("degree"))
+        if (movies.join(before, "node").agg(moved).first()[0] or 0) <= tolerance:
+            break
     inboxes = {"movie": movies, "user": graph.send("movie_id", offset, movies)}
 
     def with_offsets(subject: Subject) -> DataFrame:

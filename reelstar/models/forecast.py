@@ -2,9 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import where_present
@@ -12,8 +11,9 @@ from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_table
 
 # Older years say more about how the site grew than about how a movie's demand develops.
-_TRAINING_YEARS = 3
-_MIN_EXAMPLES = 50
+_WEIGHT_PER_YEAR_BACK = 0.5
+
+_RIDGE_PENALTY = 1.0
 
 # The correction counts half for a movie with this many ratings last year.
 _HALF_TRUST_RATINGS = 20
@@ -26,22 +26,22 @@ def forecast_demand(ratings: DataFrame, start: date | None = None) -> DataFrame:
 
     The forecast is last year's count plus a correction. One regression for all movies learns
     the correction from how the last quarter, the last two years and the lifetime mean foretold
-    each of the previous years. It fades for much rated movies, whose own last year says enough,
-    and is left out when there is too little history. ``start`` defaults to the month after the
-    data ends, disregarding a last thousandth of stray timestamps.
+    each earlier year, the recent ones weighing most. It fades for much rated movies, whose own
+    last year says enough, and shrinks to nothing where there is no history to learn from. ``start``
+    defaults to the month after the last rating.
     """
     month = F.year("rated_at") * 12 + F.month("rated_at") - 1
     dated = where_present(ratings, "movie_id", "rated_at")
     monthly = materialize(dated.groupBy("movie_id", month.alias("month")).count())
     if start is None:
-        last_month = monthly.agg(F.ceil(F.percentile("month", 0.999, F.col("count")))).first()[0]
+        last_month = monthly.agg(F.max("month")).first()[0]
         origin = (last_month or 0) + 1
     else:
         origin = start.year * 12 + start.month - 1
 
-    earlier_origins = [origin - 12 * years for years in range(1, _TRAINING_YEARS + 1)]
-    estimate = F.col("ratings_last_year") + _fit_correction(_histories(monthly, earlier_origins))
-    return _histories(monthly, [origin]).select(
+    histories = materialize(_histories(monthly.where(F.col("month") < origin), origin))
+    estimate = F.col("ratings_last_year") + _fit_correction(histories.where("years_back > 0"))
+    return histories.where("years_back = 0").select(
         "movie_id",
         F.make_date(F.lit(origin // 12), F.lit(origin % 12 + 1), F.lit(1)).alias("forecast_from"),
         "ratings_year_before",
@@ -55,39 +55,49 @@ def movie_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_demand(read_table(spark, data_dir, "ratings"))
 
 
-def _histories(monthly: DataFrame, origins: list[int]) -> DataFrame:
-    """What was known about each movie at each origin month, and the next year's ``outcome``."""
-    age = F.col("origin") - F.col("month")
-
-    def ratings_when(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        monthly.withColumn("origin", F.explode(F.lit(origins)))
-        .groupBy("movie_id", "origin")
-        .agg(
-            ratings_when(age.between(1, 3)).alias("ratings_last_quarter"),
-            ratings_when(age.between(1, 12)).alias("ratings_last_year"),
-            ratings_when(age.between(13, 24)).alias("ratings_year_before"),
-            (ratings_when(age >= 1) * 12 / F.greatest(F.max(age), F.lit(12))).alias("yearly_mean"),
-            ratings_when(age.between(-11, 0)).alias("outcome"),
-        )
-        .where(F.col("yearly_mean") > 0)
+def _histories(monthly: DataFrame, origin: int) -> DataFrame:
+    """What was known about a movie each whole year before ``origin``, and the next ``outcome``."""
+    age = origin - 1 - F.col("month")
+    yearly = monthly.groupBy("movie_id", F.floor(age / 12).alias("rated_back")).agg(
+        F.sum("count").alias("ratings"),
+        F.sum(F.when(age % 12 < 3, F.col("count")).otherwise(0)).alias("late_ratings"),
+        F.max(age + 1).alias("months"),
+    )
+    # A year with ratings also stands for the silent years that follow it.
+    in_time = Window.partitionBy("movie_id").orderBy(F.desc("rated_back"))
+    silent_until = F.lead("rated_back", default=-1).over(in_time) + 1
+    years = yearly.withColumns(
+        {
+            "so_far": F.sum("ratings").over(in_time),
+            "months": F.max("months").over(in_time),
+            "years": F.sequence("rated_back", silent_until),
+        }
+    ).withColumn("years_back", F.explode("years"))
+
+    def if_rated(column: str) -> Column:
+        return F.when(F.col("rated_back") == F.col("years_back"), F.col(column)).otherwise(0)
+
+    in_time = Window.partitionBy("movie_id").orderBy(F.desc("years_back"))
+    lifetime = F.greatest(F.col("months") - 12 * F.col("years_back"), F.lit(12))
+    return years.select(
+        "movie_id",
+        "years_back",
+        if_rated("late_ratings").alias("ratings_last_quarter"),
+        if_rated("ratings").alias("ratings_last_year"),
+        F.lag(if_rated("ratings"), default=0).over(in_time).alias("ratings_year_before"),
+        (F.col("so_far") * 12 / lifetime).alias("yearly_mean"),
+        F.lead(if_rated("ratings")).over(in_time).alias("outcome"),
     )
 
 
 def _fit_correction(examples: DataFrame) -> Column:
-    """Counts scatter in proportion to their size, so each example is weighted by the inverse."""
-    examples = materialize(examples)
-    if examples.count() < _MIN_EXAMPLES:
-        return F.lit(0.0)
+    """Ridge regression in one pass. Counts scatter with their size, so weights are its inverse."""
     last_year = F.col("ratings_last_year")
     doubt = _HALF_TRUST_RATINGS / (last_year + _HALF_TRUST_RATINGS)
     terms = [doubt, *[doubt * F.col(feature) for feature in _FEATURES]]
-    examples = examples.select(
-        array_to_vector(F.array(*terms)).alias("features"),
-        (F.col("outcome") - last_year).alias("label"),
-        (1 / (1 + last_year + F.col("yearly_mean"))).alias("weight"),
-    )
-    model = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples)
-    return sum(term * float(weight) for term, weight in zip(terms, model.coefficients))
+    weight = F.pow(_WEIGHT_PER_YEAR_BACK, "years_back") / (1 + last_year + F.col("yearly_mean"))
+    products = [weight * a * b for a in terms for b in [*terms, F.col("outcome") - last_year]]
+    sums = examples.agg(*[F.zeroifnull(F.sum(product)) for product in products]).first()
+    moments = np.reshape(sums, (len(terms), -1))
+    fitted = np.linalg.solve(moments[:, :-1] + _RIDGE_PENALTY * np.eye(len(terms)), moments[:, -1])
+    return sum(term * float(coefficient) for term, coefficient in zip(terms, fitted))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.measures import on_star_scale
-from reelstar.models.bias import fit_offsets, star_ratings
+from reelstar.models.bias import MIN_ITERATIONS, fit_offsets, star_ratings
 from reelstar.models.holdout import mark_latest
 from reelstar.operators.frames import where_present
 from reelstar.operators.hot_keys import HOT_KEY_ROWS
@@ -15,13 +15,19 @@ from reelstar.session import shuffle_partitions
 from reelstar.sources.scratch import materialize_all
 from reelstar.sources.tables import read_table
 
-_OFFSET_ITERATIONS = 2
+# Fitting ends when an iteration moves the offsets by less than this many stars.
+TOLERANCE = 0.005
+
 _OFFSET_DAMPING = 3
 _FACTOR_PENALTY = 0.2
 
 
 def predict_ratings(
-    training: DataFrame, pairs: DataFrame, rank: int = 0, hot_key_rows: int = HOT_KEY_ROWS
+    training: DataFrame,
+    pairs: DataFrame,
+    rank: int = 0,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add a ``predicted_rating`` on the star scale to each of ``pairs``, known or not.
 
@@ -29,7 +35,7 @@ def predict_ratings(
     ``rank``, that many latent factors also learn who prefers which kind of movie. They cost several
     times as much and pay off only where users disagree about movies in a consistent way.
     """
-    overall, offsets = fit_offsets(training, _OFFSET_ITERATIONS, _OFFSET_DAMPING)
+    overall, offsets = fit_offsets(training, MIN_ITERATIONS, _OFFSET_DAMPING, tolerance)
     offsets = dict(zip(offsets, materialize_all(list(offsets.values()))))
 
     def with_baseline(rows: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def taste_segments(
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     assigned = KMeans(k=segments, maxIter=40, tol=1e-3, seed=0).fit(points).transform(points)
+    assigned = _fill_empty_segments(materialize(assigned.drop("features")), segments)
     means = [F.avg(F.col("profile")[at]) for at in range(len(names))]
     centres = assigned.groupBy("prediction").agg(F.array(*means).alias("centre"))
     squares = [F.pow(F.col("profile")[at] - F.col("centre")[at], 2) for at in range(len(names))]
@@ -64,3 +65,15 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into eight marketing segments by the genres of the movies they like."""
     genres_of = movie_genres(*read_tables(spark, data_dir, "genres_movies", "genres"))
     return taste_segments(likes_of(read_table(spark, data_dir, "ratings")), genres_of)
+
+
+def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
+    """Give each segment that k-means left empty, as equal profiles cause, a user of the largest."""
+    sizes = dict(assigned.groupBy("prediction").count().collect())
+    largest = max(sorted(sizes), key=sizes.get)
+    empty = sorted(set(range(segments)) - sizes.keys())[: sizes[largest] - 1]
+    members = assigned.where(F.col("prediction") == largest).select("user_id").orderBy("user_id")
+    segment = F.col("prediction")
+    for number, (user_id,) in zip(empty, members.take(len(empty))):
+        segment = F.when(F.col("user_id") == user_id, number).otherwise(segment)
+    return assigned.withColumn("prediction", segment)

@@ -1,74 +1,64 @@
-"""Themes in users' tags, by latent Dirichlet allocation with movies as the documents."""
+"""Themes in users' tags, by latent Dirichlet allocation with movies as the documents.
+
+The model is a table with one row per tag, so the vocabulary has no limit, and every pass visits
+every movie. In a pass, each use of a tag fetches that tag's row, blocks of movies work out which
+topics their uses belong to, and the shares are added up by tag again.
+"""
+
+import math
+import sys
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import normal_form
 from reelstar.operators.frames import where_present
-from reelstar.session import shuffle_partitions
-from reelstar.sources.scratch import materialize
+from reelstar.operators.joins import lookup_join
+from reelstar.operators.ranking import top_per_group
+from reelstar.sources.scratch import materialize, scratch_scope
 from reelstar.sources.tables import read_table
 
-# The most widespread tags are terms of their own. The ever-growing rest is hashed into shared
-# terms, so no tag is left out and yet neither the model nor a document can outgrow their sum.
-_OWN_TERMS = 1_500
-_SHARED_TERMS = 500
-_MIN_MOVIES_PER_OWN_TERM = 3
+# The block code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PASSES = 12
 
-# Online LDA learns from a fresh batch of movies at each step. The batches add up to at least two
-# passes over all movies, and to more where the catalogue is small.
-_STEPS = 25
-_MIN_PASSES = 2
-_MIN_MOVIES_PER_STEP = 3_000
+_MOVIE_PRIOR = 0.2
+_TAG_PRIOR = 0.1
+_STEPS_PER_PASS = 20
+_USES_PER_BLOCK = 200_000
+_MIN_BLOCKS = 8
 
-_TOPIC_SCHEMA = "movie_id bigint, topic bigint, weight double, topic_tags string"
+# A movie with more tags than this is worked on in pieces, whose topics are added up.
+_TAGS_PER_PIECE = 20_000
 
 
-def movie_topics(tags: DataFrame, topics: int = 16, label_tags: int = 5) -> DataFrame:
+def movie_topics(
+    tags: DataFrame, topics: int = 16, label_tags: int = 5, passes: int = PASSES
+) -> DataFrame:
     """Each tagged movie's ``weight`` in each ``topic``, adding up to 1, with the topic's top tags.
 
     Spellings of a tag are merged, and repeated uses on a movie count by their logarithm.
     """
-    uses = materialize(
-        where_present(tags, "movie_id", "tags")
-        .groupBy("movie_id", normal_form("tags").alias("tag"))
-        .agg(F.floor(F.log2(F.count("*")) + 1).cast("int").alias("strength"))
-    ).where(F.col("tag") != "")
-    spread = uses.groupBy("tag").count().where(F.col("count") >= _MIN_MOVIES_PER_OWN_TERM)
-    vocabulary = [row.tag for row in spread.orderBy(F.desc("count"), "tag").take(_OWN_TERMS)]
-    # Documents are small in bytes but heavy in work, so their partitions must not be coalesced.
-    tasks = shuffle_partitions(tags.sparkSession)
-    documents = materialize(_documents(uses, vocabulary).repartition(tasks, "movie_id"))
-    movies = documents.count()
-    if not movies:
-        return tags.sparkSession.createDataFrame([], _TOPIC_SCHEMA)
-
-    # Most movies have only a few tags. A learned prior would pour them all into one topic.
-    model = LDA(
-        k=topics,
-        docConcentration=[0.2],
-        optimizeDocConcentration=False,
-        topicConcentration=0.5,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(_MIN_PASSES / _STEPS, _MIN_MOVIES_PER_STEP / movies)),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(documents)
-    labels = _labels(model.topicsMatrix().toArray(), vocabulary, label_tags)
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight")
-    return (
-        model.transform(documents)
-        .select("movie_id", mix)
-        .select(
-            "movie_id",
-            (F.col("index").cast("long") + 1).alias("topic"),
-            "weight",
-            F.lit(labels)[F.col("index")].alias("topic_tags"),
-        )
+    with scratch_scope() as keep:
+        uses = _blocked_uses(tags)
+        # At first each movie gives all its tags to one topic.
+        first = F.pmod(F.xxhash64("movie_id"), topics)
+        shares = [F.when(first == at, F.col("strength")).otherwise(0.0) for at in range(topics)]
+        assigned = uses.withColumn("shares", F.array(*shares))
+        for _ in range(passes):
+            model = materialize(assigned.groupBy("tag").agg(_added_shares(topics)))
+            assigned = _assign(uses, model, topics)
+        mixes = keep(assigned.groupBy("movie_id").agg(_added_shares(topics)))
+        labels = _labels(model, topics, label_tags)
+    return mixes.select("movie_id", _share_sum(), F.posexplode("shares")).select(
+        "movie_id",
+        (F.col("pos").cast("long") + 1).alias("topic"),
+        ((F.col("col") + _MOVIE_PRIOR) / (F.col("sum") + topics * _MOVIE_PRIOR)).alias("weight"),
+        F.lit(labels)[F.col("pos")].alias("topic_tags"),
     )
 
 
@@ -77,23 +67,62 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_topics(read_table(spark, data_dir, "tags"))
 
 
-def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    # A normalised tag never starts with a space, so the shared terms cannot clash with one.
-    shared = F.format_string(" %d", F.pmod(F.xxhash64("tag"), _SHARED_TERMS))
-    terms = [*vocabulary, *[f" {number}" for number in range(_SHARED_TERMS)]]
-    term = F.when(F.col("tag").isin(vocabulary), F.col("tag")).otherwise(shared)
-    words = (
-        uses.groupBy("movie_id", term.alias("term"))
-        .agg(F.array_repeat("term", F.max("strength")).alias("repeats"))
-        .groupBy("movie_id")
-        .agg(F.flatten(F.collect_list("repeats")).alias("words"))
-    )
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
-    return counter.transform(words).drop("words")
+def _blocked_uses(tags: DataFrame) -> DataFrame:
+    """The ``strength`` of each tag on each movie, and the ``block`` in which it is worked on."""
+    uses = materialize(
+        where_present(tags, "movie_id", "tags")
+        .groupBy("movie_id", normal_form("tags").alias("tag"))
+        .agg((F.log2(F.count("*")) + 1).alias("strength"))
+    ).where(F.col("tag") != "")
+    blocks = max(_MIN_BLOCKS, math.ceil(uses.count() / _USES_PER_BLOCK))
+    pieces = uses.groupBy("movie_id").agg(F.ceil(F.count("*") / _TAGS_PER_PIECE).alias("pieces"))
+    block = F.pmod(F.xxhash64(F.pmod(F.xxhash64("tag"), "pieces"), "movie_id"), blocks)
+    placed = lookup_join(uses, pieces, "movie_id")
+    return materialize(placed.select(*uses.columns, block.alias("block")))
+
+
+def _assign(uses: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Each use with the ``shares`` in which its strength is divided among the topics."""
+    vocabulary, totals = model.agg(F.count("*"), _added_shares(topics)).first()
+    sizes = np.array(totals, float) + _TAG_PRIOR * vocabulary
+    fetched = lookup_join(uses, model, "tag")
+    return fetched.groupBy("block").applyInArrow(lambda u: _assign_block(u, sizes), fetched.schema)
+
+
+def _assign_block(uses: pa.Table, topic_sizes: np.ndarray) -> pa.Table:
+    """Replace each use's ``shares``, which arrive as those of its tag, by its own."""
+    uses = uses.sort_by("movie_id")
+    ids = uses["movie_id"].to_numpy()
+    _, starts, movies = np.unique(ids, return_index=True, return_inverse=True)
+    strengths = uses["strength"].to_numpy()[:, None]
+    of_tags = uses["shares"].combine_chunks().flatten().to_numpy().reshape(len(uses), -1)
+    # A tag speaks for a movie only as far as other movies have it too.
+    elsewhere = 1 - strengths / of_tags.sum(axis=1, keepdims=True)
+    odds = likelihood = (of_tags * elsewhere + _TAG_PRIOR) / topic_sizes
+    for _ in range(_STEPS_PER_PASS):
+        shares = strengths * odds / odds.sum(axis=1, keepdims=True)
+        odds = likelihood * _exp_digamma(np.add.reduceat(shares, starts) + _MOVIE_PRIOR)[movies]
+    offsets = np.arange(len(uses) + 1, dtype=np.int32) * len(topic_sizes)
+    own = pa.ListArray.from_arrays(offsets, shares.ravel())
+    return uses.drop_columns("shares").append_column("shares", own)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """Within a thousandth: two steps of the recurrence, then the asymptotic series."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
+
+
+def _added_shares(topics: int) -> Column:
+    return F.array(*[F.sum(F.col("shares")[at]) for at in range(topics)]).alias("shares")
+
+
+def _share_sum() -> Column:
+    return F.aggregate("shares", F.lit(0.0), lambda total, share: total + share).alias("sum")
 
 
-def _labels(term_weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
+def _labels(model: DataFrame, topics: int, count: int) -> list[str]:
     """For each topic, the tags that are both frequent in it and particular to it."""
-    own = term_weights[: len(vocabulary)]
-    relevance = np.log1p(own) * own / own.sum(axis=1, keepdims=True)
-    return [", ".join(vocabulary[at] for at in np.argsort(-topic)[:count]) for topic in relevance.T]
+    shares = model.select("tag", _share_sum(), F.posexplode("shares"))
+    relevance = F.log1p("col") * F.col("col") / F.col("sum")
+    best = top_per_group(shares, "pos", [relevance.desc(), "tag"], count).sort("position").collect()
+    return [", ".join(row.tag for row in best if row.pos == topic) for topic in range(topics)]

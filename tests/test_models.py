@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.clock import is_before
 from reelstar.models import (
+    bias,
     classifier,
     forecast,
     genre_tagger,
@@ -160,6 +161,21 @@ def test_held_out_ratings_do_not_reach_the_predictions(spark, awkward):
     assert_same_rows(rows_of(again.drop("rating")), rows_of(original.drop("rating")))
 
 
+def test_offsets_are_fitted_until_they_settle(spark):
+    """Each user rates two neighbouring movies, so what they say spreads slowly along the chain."""
+    rows = [(user, user + step, 1 + 4 * (user < 3)) for user in range(6) for step in (0, 1)] * 6
+    ratings = materialize(spark.createDataFrame(rows, "user_id long, movie_id long, rating long"))
+    design = np.array([np.eye(13)[user] + np.eye(13)[6 + movie] for user, movie, _ in rows])
+    excess = [rating - 3 for *_, rating in rows]
+    exact = np.linalg.solve(design.T @ design + 3 * np.eye(13), design.T @ excess)
+
+    def error(tolerance):
+        fitted = bias.fit_offsets(ratings, 2, 3, tolerance)[1]["movie"].select("movie_id", "offset")
+        return root_mean_square([offset for _, offset in rows_of(fitted)] - exact[6:])
+
+    assert error(tolerance=0.02) < 0.05 < 0.2 < error(tolerance=None)
+
+
 def test_factors_learn_opposite_tastes_that_offsets_cannot(spark):
     rows = [(u, m, 5 if (u + m) % 2 else 1) for u in range(80) for m in range(30)]
     ratings = materialize(spark.createDataFrame(rows, "user_id long, movie_id long, rating long"))
@@ -199,6 +215,14 @@ def test_recommendations_are_whole_accurate_and_varied(spark, data_dir, sample):
         assert hits[0] >= 0.95 * hits[1] and variety[0] >= 2 * variety[1]
 
 
+def test_a_like_proposes_all_related_movies_however_many(spark):
+    circle = [(user, movie) for user in range(30) for movie in range(21)]
+    crowd = [(user, 100 + user % 5) for user in range(100, 400)]
+    liked = spark.createDataFrame([*circle, *crowd, (-1, 0)], "user_id long, movie_id long")
+    lists = recommendations.recommend(materialize(liked), count=20)
+    assert rows_of(lists.where("user_id = -1").select("movie_id")) == [(n,) for n in range(1, 21)]
+
+
 def test_recommendation_chances_rank_later_verdicts(spark, data_dir, sample):
     result = classifier.recommend_flag_classifier(spark, data_dir)
     assert_matches_sql(result.drop("probability"), data_dir, LATER_VERDICTS)
@@ -241,6 +265,13 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir, sample):
     assert (found.distance**2).sum() <= 0.72 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_segment_has_a_member_even_if_few_profiles_differ(spark):
+    liked = spark.range(600).selectExpr("id DIV 5 AS user_id", "id % 15 AS movie_id")
+    genres_of = spark.range(15).selectExpr("id AS movie_id", "string(id DIV 5) AS genre_name")
+    found = segments.taste_segments(liked, genres_of).toPandas()
+    assert (len(found), set(found.segment), found.distance.max()) == (120, set(range(1, 9)), 0)
+
+
 def test_suggested_genres_are_mostly_right(spark, data_dir, sample):
     result = genre_tagger.genre_from_tags(spark, data_dir)
     targets = f"SELECT movie_id, has_genre FROM ({TAGGED_MOVIES}) WHERE is_new OR NOT has_genre"
@@ -284,6 +315,24 @@ def test_every_rated_movie_gets_a_forecast(spark, awkward):
     assert_matches_sql(forecasts.select("movie_id"), awkward, rated)
 
 
+def test_a_movie_first_rated_in_the_last_month_gets_a_forecast(spark):
+    rows = [(n, n, n % 9, 3, at(f"2024-{n % 12 + 1:02}-05")) for n in range(5000)]
+    rows += [(None, 1, 99, 3, at("2025-01-09"))] * 4
+    forecasts = forecast.forecast_demand(frame_of(spark, "ratings", rows))
+    (newest,) = forecasts.where("movie_id = 99").collect()
+    assert (newest.forecast_from, newest.ratings_last_year) == (date(2025, 2, 1), 4)
+
+
+def test_a_theme_made_only_of_the_rarest_tags_is_found(spark):
+    random = Random(6)
+    common = [(m, f"common {(m * 50 + n) % 1600}") for m in range(64) for n in range(400)]
+    rare = [(m, f"rare {n}") for m in range(100, 400) for n in random.sample(range(900), 15)]
+    tags = frame_of(spark, "tags", [(None, None, *use, None) for use in common + rare])
+    mixes = topics.movie_topics(tags, topics=4, passes=8).where("movie_id >= 100").toPandas()
+    leading = mixes.loc[mixes.groupby("movie_id").weight.idxmax()]
+    assert leading.topic_tags.str.contains("rare").mean() > 0.9
+
+
 def test_topics_separate_planted_themes(spark):
     random, themes = Random(5), [["ship", "wave", "gull"], ["moon", "rocket", "orbit"]]
     rows = [
