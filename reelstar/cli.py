@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.plans.build import STAR_TABLES, build_warehouse, describe_tables, load_staging
-from reelstar.plans.landing import record_landed_files
-from reelstar.plans.refresh import refresh_warehouse
-from reelstar.plans.staging import BUILD_STAGING
+from reelstar.plans.build import (
+    STAR_TABLES,
+    build_warehouse,
+    describe_tables,
+    store_missing_sources,
+)
+from reelstar.plans.refresh import refresh_from_folder
+from reelstar.plans.staging import BUILD_STAGING, stage_csv
 from reelstar.reports.dashboard import dashboard
 from reelstar.schemas import SOURCE_TABLES
 from reelstar.session import get_session
@@ -28,21 +32,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load eight CSV exports and publish the star."""
-    star = build_warehouse(spark, args.source_dir, args.target, args.build_id)
+    star = build_warehouse(spark, args.source_dir, args.target, args.build_id, args.skip_bad_rows)
     return describe_tables(star, STAR_TABLES)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge landed CSV files into the stored sources and publish the star again."""
     namespace = Namespace(spark, args.target)
-    if "ratings" not in namespace.snapshot():
+    if not set(SOURCE_TABLES) <= set(namespace.snapshot().names()):
         if not args.exports:
             raise SystemExit("the first refresh needs --exports, as a build keeps no source tables")
-        load_staging(spark, args.exports, args.target)
         with namespace.transaction() as change:
-            for table in SOURCE_TABLES:
-                change.rename(BUILD_STAGING.name(table), table)
-    refresh_warehouse(namespace, record_landed_files(namespace, args.landing_dir))
+            stage_csv(change, args.exports, args.skip_bad_rows)
+            store_missing_sources(change, BUILD_STAGING.tables(change))
+            BUILD_STAGING.drop(change)
+    refresh_from_folder(namespace, args.landing_dir)
     return describe_tables(namespace.snapshot(), STAR_TABLES)
 
 
@@ -82,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--build-id", help="repeat the id of a stopped build to resume it")
     refresh = add("refresh", _refresh, landing_dir="folder with <table>/*.csv", target=target)
     refresh.add_argument("--exports", help="the CSV exports that the first refresh starts from")
+    for loader in (build, refresh):
+        loader.add_argument("--skip-bad-rows", action="store_true", help="set bad lines aside")
     add("dashboard", _dashboard, target=target)
     add("sql", _sql, target=target, statement="a query on the tables, by name")
     run = add("run", _run, job="such as reports.users.rating_sessions", data_dir="Parquet tables")

@@ -11,6 +11,8 @@ MAX_STARS = 5
 # All rows, rows that have a rating, and the sum of those ratings.
 TOTALS = ("rating_rows", "rating_count", "rating_sum")
 
+_EXACT = "decimal(38, 0)"
+
 
 def is_recommended(rating: str = "rating") -> Column:
     """Whether the rating is a recommendation; null for a null rating."""
@@ -41,6 +43,13 @@ def rating_totals(rating: str = "rating") -> list[Column]:
     return [F.sum(value).alias(name) for name, value in row_totals(rating).items()]
 
 
+def exact_totals(rating: str = "rating") -> list[Column]:
+    """``rating_totals`` with the sum as a decimal, which no 64-bit ratings can overflow."""
+    each = row_totals(rating)
+    each["rating_sum"] = each["rating_sum"].cast(_EXACT)
+    return [F.sum(value).alias(name) for name, value in each.items()]
+
+
 def summed(*columns: str) -> list[Column]:
     """Aggregates that add up the named columns and keep their names."""
     return [F.sum(column).alias(column) for column in columns]
@@ -56,6 +65,8 @@ def rounded_mean(total: str = "rating_sum", count: str = "rating_count") -> Colu
 
     The work is done in integers because a double can sit just below a half, as 41 / 40 does.
     """
-    divisor = F.nullif(F.col(count), F.lit(0))
-    hundredths = F.call_function("div", 200 * F.abs(total) + divisor, 2 * divisor)
-    return F.when(F.col(total) < 0, -hundredths).otherwise(hundredths) / 100.0
+    exact, divisor = F.col(total).cast(_EXACT), F.nullif(F.col(count), F.lit(0))
+    whole, rest = F.call_function("div", exact, divisor), F.abs(exact % divisor).cast("long")
+    hundredths = F.call_function("div", 200 * rest + divisor, 2 * divisor)
+    signed = F.when(exact < 0, -hundredths).otherwise(hundredths)
+    return (whole.cast(_EXACT) * 100 + signed).cast("double") / 100

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelstar.functions.clock import time_slot
-from reelstar.operators.frames import as_list
+from reelstar.operators.frames import as_list, where_present
 from reelstar.operators.hot_keys import SALT, salt_hot_keys
 from reelstar.session import splits_skewed_joins
 
@@ -41,6 +41,10 @@ def lookup_join(
     ``rows`` keep their order and are followed by those of ``lookup``.
     """
     keys = as_list(on)
+    if not null_safe:
+        # The planner cannot infer these filters for the scans through the copies of the keys.
+        lookup = where_present(lookup, *keys)
+        rows = where_present(rows, *keys) if how in ("inner", "semi") else rows
     if not splits_skewed_joins(rows.sparkSession):
         rows, lookup = salt_hot_keys(rows, lookup, keys)
         keys.append(SALT)
@@ -83,9 +87,10 @@ def interval_join(
     at: str,
     start: str,
     end: str,
+    how: str = "left",
     period: timedelta = timedelta(days=90),
 ) -> DataFrame:
-    """Left-join each row to the intervals of its key for which ``start <= at < end``.
+    """Join each row to the intervals of its key for which ``start <= at < end``.
 
     Intervals need both ends. Each is listed under every ``period`` that it touches and the period
     joins along with the key, so a row is compared with the intervals near it in time, not with
@@ -96,6 +101,6 @@ def interval_join(
         rows.withColumn("_period", time_slot(F.col(at), period)),
         intervals.withColumn("_period", F.explode(periods)),
         [key, "_period"],
-        "left",
+        how,
         where=(F.col(start) <= F.col(at)) & (F.col(at) < F.col(end)),
     ).drop("_period")

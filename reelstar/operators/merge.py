@@ -23,12 +23,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return lookup_join(stored, incoming.select(key), key, "anti").unionByName(incoming)
 
 
-def upsert_with_action(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """``upsert``, with an ``action`` on each row: ``kept``, ``updated`` or ``inserted``."""
-    replaced = lookup_join(stored.select(key), incoming.select(key), key, "semi").distinct()
-    labelled = lookup_join(incoming, replaced.withColumn("action", F.lit("updated")), key, "left")
-    kept = stored.withColumn("action", F.lit("kept"))
-    return upsert(kept, labelled.fillna({"action": "inserted"}), key)
+def overwrite(stored: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Set the other columns of ``values``, which has one row per key, on the rows with that key."""
+    columns = [column for column in values.columns if column != key]
+    packed = values.select(key, F.struct(columns).alias("_new"))
+    new = F.col("_new")
+    latest = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
+    return lookup_join(stored, packed, key, "left").withColumns(latest).drop("_new")
 
 
 def versions_from_states(

@@ -13,6 +13,7 @@ from reelstar.operators.joins import lookup_join
 from reelstar.plans import dimensions
 from reelstar.plans.fact import FACT_COLUMNS, build_fact, subject_totals
 from reelstar.plans.staging import BUILD_STAGING, stage_csv
+from reelstar.schemas import SOURCE_TABLES, columns_of
 from reelstar.sources.namespace import Namespace, Snapshot, Transaction
 from reelstar.sources.tables import Tables, read_sources
 
@@ -33,6 +34,12 @@ LOOKUPS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "user_totals": (partial(subject_totals, subject="user"), ("ratings",)),
 }
 
+# What later loads leave beside a star, all of which a newly built star makes void.
+PARKED = "parked_ratings"
+APPLIED_STATES = "applied_user_states"
+FIRST_LOAD_MARK = "first_load"
+RATING_LOADS_MARK = "rating_loads"
+
 BUILD_STEPS = ("staging", "dimensions", "fact")
 _PENDING = "pending_"
 _PROGRESS_MARK = "build"
@@ -52,11 +59,45 @@ def store_lookups(
     return dict(map_concurrently(change.spark, store, names))
 
 
-def store_star(change: Transaction, sources: Tables) -> DataFrame:
-    """Replace the whole star within one transaction, and read the fact back."""
+def store_star(change: Transaction, sources: Tables | None = None) -> DataFrame:
+    """Replace the whole star within one transaction, and read the fact back.
+
+    It is built from the stored sources, or from ``sources``, which then supersede any stored ones.
+    """
+    if sources is None:
+        sources = stored_sources(change)
+    else:
+        change.marks.pop(RATING_LOADS_MARK, None)
+        for table in SOURCE_TABLES:
+            change.drop(table)
+    _forget_history(change)
     return change.replace(FACT, build_fact(sources["ratings"], store_lookups(change, sources)))
 
 
+def stored_sources(stored: Snapshot) -> dict[str, DataFrame]:
+    """The eight source tables of a warehouse that keeps them, without their bookkeeping columns."""
+    return {table: stored.table(table).select(columns_of(table)) for table in SOURCE_TABLES}
+
+
+def store_missing_sources(change: Transaction, sources: Tables) -> None:
+    """Store those of ``sources`` that the warehouse lacks."""
+    missing = [table for table in sources if table not in change]
+    if "ratings" in missing:
+        change.marks.pop(RATING_LOADS_MARK, None)
+        change.marks.pop(FIRST_LOAD_MARK, None)
+    map_concurrently(change.spark, lambda table: change.replace(table, sources[table]), missing)
+
+
+def warehouse_with_sources(spark: SparkSession, data_dir: str, target: str | None) -> Namespace:
+    """The target, given the sources in ``data_dir`` and their star unless it has both already."""
+    namespace = Namespace(spark, target)
+    if not {FACT, *SOURCE_TABLES} <= set(namespace.snapshot().names()):
+        with namespace.transaction() as change:
+            store_missing_sources(change, read_sources(spark, data_dir))
+            store_star(change)
+    return namespace
+
+
 def rebuild(
     namespace: Namespace, stage: Stager, build_id: str | None = None, through: str = "fact"
 ) -> Snapshot:
@@ -85,10 +126,19 @@ def load_staging(spark: SparkSession, source_dir: str, target: str | None = None
 
 
 def build_warehouse(
-    spark: SparkSession, source_dir: str, target: str | None = None, build_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    build_id: str | None = None,
+    skip_bad_rows: bool = False,
 ) -> Snapshot:
-    """Turn a folder of eight CSV exports, which is only read, into a published star."""
-    return rebuild(Namespace(spark, target), partial(stage_csv, source_dir=source_dir), build_id)
+    """Turn a folder of eight CSV exports, which is only read, into a published star.
+
+    A malformed line fails the build, or with ``skip_bad_rows`` goes to ``rejected_export_lines``.
+    If the warehouse keeps source tables for refreshes, the exports replace those too.
+    """
+    stage = partial(stage_csv, source_dir=source_dir, skip_bad_rows=skip_bad_rows)
+    return rebuild(Namespace(spark, target), stage, build_id)
 
 
 def describe_tables(stored: Snapshot, names: Iterable[str]) -> DataFrame:
@@ -119,6 +169,12 @@ def described_facts(star: Snapshot) -> DataFrame:
     return facts
 
 
+def facts_with_tags(star: Snapshot, *columns: str) -> DataFrame:
+    """The stored facts with the given columns of the tag that their key points to."""
+    tags = star.table("dim_tags").select("dim_tagID", *columns)
+    return lookup_join(star.table(FACT).select(*FACT_COLUMNS), tags, "dim_tagID", "left")
+
+
 def publish_star(spark: SparkSession, data_dir: str, target: str | None = None) -> Snapshot:
     """Build and publish the star straight from the Parquet sources in ``data_dir``."""
     namespace = Namespace(spark, target)
@@ -141,4 +197,15 @@ def _publish(change: Transaction) -> None:
         change.rename(_PENDING + name, name)
     lookups = {name: change.table(name) for name in LOOKUPS}
     change.replace(FACT, build_fact(change.table(BUILD_STAGING.name("ratings")), lookups))
+    for table in SOURCE_TABLES:
+        if table in change:
+            change.rename(BUILD_STAGING.name(table), table)
+    change.marks.pop(RATING_LOADS_MARK, None)
+    _forget_history(change)
     BUILD_STAGING.drop(change)
+
+
+def _forget_history(change: Transaction) -> None:
+    change.marks.pop(FIRST_LOAD_MARK, None)
+    change.drop(PARKED)
+    change.drop(APPLIED_STATES)

@@ -43,7 +43,7 @@ def warehouse_rebuild_restart(
 
     stage, build_id = partial(stage_frames, sources=sources), f"drill-{seen['first'].version}"
     seen["stopped"] = rebuild(namespace, stage, build_id, through="dimensions")
-    seen["finished"] = rebuild(namespace, stage, build_id)
+    seen["finished"] = rebuild(Namespace(spark, namespace.root.uri), stage, build_id)
     return union_all(
         describe_tables(stored, STAR_TABLES).select(F.lit(moment).alias("moment"), "*")
         for moment, stored in seen.items()
@@ -97,8 +97,9 @@ def replace_table(
     """Store the movie totals as of ``cutoff``, replace them with today's, and read what is left."""
     ratings, namespace = read_table(spark, data_dir, "ratings"), Namespace(spark, target)
     early = ratings.where(is_before("rated_at", cutoff))
-    namespace.store("movie_totals", subject_totals(early, "movie"))
-    return namespace.store("movie_totals", subject_totals(ratings, "movie"))
+    namespace.store("drill_movie_totals", subject_totals(early, "movie"))
+    totals = namespace.store("drill_movie_totals", subject_totals(ratings, "movie"))
+    return totals.withColumn("rating_sum", F.col("rating_sum").try_cast("long"))
 
 
 def tables_after_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

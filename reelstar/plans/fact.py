@@ -7,14 +7,14 @@ carry a fraction of a second, for the time of day.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.clock import MICROS_PER_SECOND, micros_of_day
 from reelstar.functions.dates import date_of
-from reelstar.functions.measures import rating_totals, recommends_flag, rounded_mean
+from reelstar.functions.measures import exact_totals, recommends_flag, rounded_mean
 from reelstar.operators.frames import where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import interval_join, lookup_join
 from reelstar.plans.dimensions import time_keys
 from reelstar.sources.scratch import materialize_all
 from reelstar.sources.tables import Tables
@@ -39,6 +39,9 @@ FACT_COLUMNS = (
     "user_recommends",
 )
 
+# What a fact also records once its users have versions.
+VERSION_COLUMNS = ("version", "age_group", "occupation", "title", "released")
+
 # What the columns of a ratings row are called in the fact.
 FACT_NAMES = {
     "id": "fact_ratingID",
@@ -52,7 +55,7 @@ def subject_totals(ratings: DataFrame, subject: Subject) -> DataFrame:
     """Rating totals per movie or per user, over all rows, whether or not they become facts."""
     source_key = f"{subject}_id"
     rated = where_present(ratings, source_key)
-    return rated.groupBy(F.col(source_key).alias(FACT_NAMES[source_key])).agg(*rating_totals())
+    return rated.groupBy(F.col(source_key).alias(FACT_NAMES[source_key])).agg(*exact_totals())
 
 
 def subject_statistics(totals: DataFrame, subject: Subject) -> DataFrame:
@@ -64,17 +67,34 @@ def subject_statistics(totals: DataFrame, subject: Subject) -> DataFrame:
     )
 
 
-def movie_keys(dim_movies: DataFrame, dim_genres: DataFrame, dim_tags: DataFrame) -> DataFrame:
+def movie_keys(
+    dim_movies: DataFrame, dim_genres: DataFrame, dim_tags: DataFrame, *carried: Column | str
+) -> DataFrame:
     """Each movie row with the keys of its main genre and first tag, null where it has none.
 
     The genre is found by name, so a movie comes once for each genre that bears that name.
     """
-    movies = dim_movies.select(
-        "dim_movieID", F.col("main_genre").alias("genre_name"), F.col("first_tag").alias("tag_name")
-    )
+    names = [F.col("main_genre").alias("genre_name"), F.col("first_tag").alias("tag_name")]
+    movies = dim_movies.select("dim_movieID", *names, *carried)
     tagged = lookup_join(movies, dim_tags.select("tag_name", "dim_tagID"), "tag_name", "left")
     keyed = tagged.join(dim_genres, "genre_name", "left")
-    return keyed.select("dim_movieID", "dim_genreID", "dim_tagID")
+    return keyed.select("dim_movieID", "dim_genreID", "dim_tagID", *movies.columns[3:])
+
+
+def has_versions(table: DataFrame) -> bool:
+    """Whether a user dimension or fact belongs to a star that extracts have been fed into."""
+    return "version" in table.columns
+
+
+def with_resolution(ratings: DataFrame, dim_users: DataFrame, dim_movies: DataFrame) -> DataFrame:
+    """Add ``resolves``: whether a rating has the time, user and movie that a fact needs."""
+    marked = ratings
+    for subject, dimension in (("user", dim_users), ("movie", dim_movies)):
+        key = f"{subject}_id"
+        ids = dimension.select(F.col(FACT_NAMES[key]).alias(key)).distinct()
+        marked = lookup_join(marked, ids.withColumn(f"has_{subject}", F.lit(True)), key, "left")
+    resolves = F.isnotnull("rated_at") & F.isnotnull("has_user") & F.isnotnull("has_movie")
+    return marked.select(*ratings.columns, resolves.alias("resolves"))
 
 
 def with_calendar_keys(ratings: DataFrame, dim_dates: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -99,19 +119,37 @@ def build_fact(ratings: DataFrame, lookups: Tables) -> DataFrame:
     """One fact per dated rating and matching user, movie and main-genre row.
 
     ``lookups`` holds the six dimensions, ``movie_totals`` and ``user_totals``. Ids and genre names
-    that repeat in a dimension multiply the facts; ratings without a user or movie give none.
+    that repeat in a dimension multiply the facts; ratings without a user or movie give none. If
+    users have versions, only the rows valid at the time of a rating match it.
     """
 
     def with_statistics(members: DataFrame, subject: Subject) -> DataFrame:
         statistics = subject_statistics(lookups[f"{subject}_totals"], subject)
         return lookup_join(members, statistics, FACT_NAMES[f"{subject}_id"])
 
-    users = lookups["dim_users"].select("dim_userID")
-    movies = movie_keys(lookups["dim_movies"], lookups["dim_genres"], lookups["dim_tags"])
+    versioned = has_versions(lookups["dim_users"])
+    users = lookups["dim_users"] if versioned else lookups["dim_users"].select("dim_userID")
+    carried = ["title", F.col("added_at").alias("movie_added_at")] if versioned else []
+    movies = movie_keys(lookups["dim_movies"], lookups["dim_genres"], lookups["dim_tags"], *carried)
     users, movies = materialize_all(
         [with_statistics(users, "user"), with_statistics(movies, "movie")]
     )
     facts = with_calendar_keys(ratings, lookups["dim_dates"], lookups["dim_time"])
-    facts = lookup_join(facts.withColumnsRenamed(FACT_NAMES), users, "dim_userID")
-    facts = lookup_join(facts, movies, "dim_movieID")
-    return facts.withColumn("user_recommends", recommends_flag()).select(*FACT_COLUMNS)
+    facts = facts.withColumnsRenamed(FACT_NAMES).withColumn("user_recommends", recommends_flag())
+    if not versioned:
+        facts = lookup_join(facts, users, "dim_userID")
+        return lookup_join(facts, movies, "dim_movieID").select(*FACT_COLUMNS)
+    facts = lookup_join(_with_valid_user_rows(facts, users), movies, "dim_movieID")
+    released = F.coalesce("added_at", "movie_added_at").isNotNull()
+    return facts.withColumn("released", released).select(*FACT_COLUMNS, *VERSION_COLUMNS)
+
+
+def _with_valid_user_rows(facts: DataFrame, users: DataFrame) -> DataFrame:
+    """Only a user's first and last version lack an end; the others are looked up by period."""
+    at, start, end = F.col("rating_datetime"), F.col("valid_from"), F.col("valid_to")
+    is_closed = start.isNotNull() & end.isNotNull()
+    is_valid = (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
+    outer = lookup_join(facts, users.where(~is_closed), "dim_userID", where=is_valid)
+    times = ("rating_datetime", "valid_from", "valid_to")
+    inner = interval_join(facts, users.where(is_closed), "dim_userID", *times, how="inner")
+    return outer.unionByName(inner)

@@ -24,6 +24,7 @@ from reelstar.plans.dimensions import (
     tag_members,
     with_code_names,
 )
+from reelstar.plans.updates import append_unseen
 from reelstar.sources.namespace import Namespace
 from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_table, read_tables
@@ -44,11 +45,16 @@ def movie_states(movie_snapshots: DataFrame) -> DataFrame:
     return where_present(movie_snapshots, "movie_id").withColumnRenamed("movie_id", "dim_movieID")
 
 
-def add_unseen_movies(namespace: Namespace, movie_snapshots: DataFrame) -> DataFrame:
-    """Type 0: append the movies that ``movie_members`` lacks, each as first extracted."""
-    first_seen = first_per_key(movie_states(movie_snapshots), "dim_movieID", _ARRIVAL).select(
+def first_seen_movies(movie_snapshots: DataFrame) -> DataFrame:
+    """Each movie as first extracted, with the time of that extract as ``added_at``."""
+    return first_per_key(movie_states(movie_snapshots), "dim_movieID", _ARRIVAL).select(
         "dim_movieID", *MOVIE_STATE, F.col("snapshot_at").alias("added_at")
     )
+
+
+def add_unseen_movies(namespace: Namespace, movie_snapshots: DataFrame) -> DataFrame:
+    """Type 0: append the movies that ``movie_members`` lacks, each as first extracted."""
+    first_seen = first_seen_movies(movie_snapshots)
     return _append_unseen(namespace, "movie_members", first_seen, "dim_movieID")
 
 
@@ -232,7 +238,7 @@ def ratings_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_unseen(namespace: Namespace, name: str, incoming: DataFrame, key: str) -> DataFrame:
     with namespace.transaction() as change:
-        change.append(name, merge.unseen_members(change.table(name), incoming, key))
+        append_unseen(change, name, incoming, key)
     return namespace.table(name)
 
 

@@ -1,26 +1,34 @@
 """Adding ratings to a published star without a rebuild, and holding back those that came early."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import is_before
-from reelstar.functions.measures import TOTALS, summed
 from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import lookup_join
-from reelstar.plans.build import FACT, LOOKUPS, store_star
+from reelstar.operators.merge import overwrite
+from reelstar.plans.build import (
+    FACT,
+    FIRST_LOAD_MARK,
+    LOOKUPS,
+    PARKED,
+    RATING_LOADS_MARK,
+    store_star,
+)
 from reelstar.plans.dimensions import build_dim_dates, build_dim_time
 from reelstar.plans.fact import (
-    FACT_NAMES,
     SUBJECTS,
-    Subject,
     build_fact,
     subject_statistics,
     subject_totals,
+    with_resolution,
 )
 from reelstar.plans.history import FIRST_LOAD_CUTOFF
+from reelstar.plans.updates import add_to_totals, matching
 from reelstar.schemas import columns_of
 from reelstar.sources.namespace import Namespace, Transaction
 from reelstar.sources.tables import read_sources, read_tables
@@ -33,17 +41,21 @@ def add_ratings(namespace: Namespace, ratings: DataFrame, load_id: str) -> DataF
     """Add ``ratings`` to the published star, once per ``load_id``, and read the fact back.
 
     Stored keys stay, and unseen dates and times take the next ones. The movie and user statistics
-    come from stored totals, so earlier ratings are not read again; older facts are matched only
-    against the movies and users that this load touches.
+    come from stored totals, so earlier ratings are not read again. New facts are appended, and only
+    the files that hold a fact of a touched movie or user are rewritten.
     """
+    ratings = ratings.select(columns_of("ratings"))
     with namespace.transaction() as change:
-        if _claim_load(change, "rating_loads", load_id):
-            _extend_lookups(change, ratings)
+        if _claim_load(change, RATING_LOADS_MARK, load_id):
+            added = _extend_lookups(change, ratings)
+            _restate(change, [subject_statistics(added[f"{s}_totals"], s) for s in SUBJECTS])
             lookups = {name: change.table(name) for name in LOOKUPS}
-            older = change.table(FACT)
-            for subject in SUBJECTS:
-                older = _restate(older, ratings, lookups[f"{subject}_totals"], subject)
-            change.replace(FACT, older.unionByName(build_fact(ratings, lookups)))
+            change.append(FACT, build_fact(ratings, lookups))
+            if "ratings" in change:
+                change.append("ratings", union_all([change.table("ratings").limit(0), ratings]))
+            if PARKED in change:
+                marked = with_resolution(ratings, lookups["dim_users"], lookups["dim_movies"])
+                change.append(PARKED, marked.where(~F.col("resolves")).drop("resolves"))
     return namespace.table(FACT)
 
 
@@ -104,13 +116,19 @@ def fact_incremental_load(
     target: str | None = None,
     cutoff: datetime = FIRST_LOAD_CUTOFF,
 ) -> DataFrame:
-    """Build the star from the ratings before ``cutoff`` unless it exists, then add the rest."""
+    """Build the star from the ratings before ``cutoff``, then add the rest.
+
+    The first step is skipped only if the target's star came from that very step. Any other star may
+    already hold the later ratings, and is replaced; use ``add_ratings`` to extend it instead.
+    """
     sources = read_sources(spark, data_dir)
     ratings, is_early = sources["ratings"], is_before("rated_at", cutoff)
     namespace = Namespace(spark, target)
-    if FACT not in namespace.snapshot():
+    first_load = f"{data_dir} before {cutoff}"
+    if namespace.snapshot().marks.get(FIRST_LOAD_MARK) != first_load:
         with namespace.transaction() as change:
             store_star(change, sources | {"ratings": ratings.where(is_early)})
+            change.marks[FIRST_LOAD_MARK] = first_load
     return add_ratings(namespace, ratings.where(~is_early), load_id=f"from {cutoff}")
 
 
@@ -135,31 +153,23 @@ def _claim_load(change: Transaction, mark: str, load_id: str) -> bool:
     return True
 
 
-def _extend_lookups(change: Transaction, ratings: DataFrame) -> None:
+def _extend_lookups(change: Transaction, ratings: DataFrame) -> dict[str, DataFrame]:
+    """Add the new dates and times, update the totals, and return the written rows by table."""
     builders = {"dim_dates": build_dim_dates, "dim_time": build_dim_time}
     totals = {f"{subject}_totals": subject for subject in SUBJECTS}
 
-    def extend(name: str) -> None:
-        stored = change.table(name)
+    def extend(name: str) -> tuple[str, DataFrame]:
         if name in builders:
-            change.append(name, builders[name](ratings, stored=stored))
-        else:
-            both = stored.unionByName(subject_totals(ratings, totals[name]))
-            change.replace(name, both.groupBy(stored.columns[0]).agg(*summed(*TOTALS)))
+            return name, change.append(name, builders[name](ratings, stored=change.table(name)))
+        return name, add_to_totals(change, name, subject_totals(ratings, totals[name]))
 
-    map_concurrently(change.spark, extend, [*builders, *totals])
+    return dict(map_concurrently(change.spark, extend, [*builders, *totals]))
 
 
-def _restate(
-    facts: DataFrame, ratings: DataFrame, totals: DataFrame, subject: Subject
-) -> DataFrame:
-    """Bring the count and mean up to date on the facts of the movies or users in ``ratings``."""
-    key = FACT_NAMES[f"{subject}_id"]
-    touched = ratings.select(F.col(f"{subject}_id").alias(key)).distinct()
-    statistics = subject_statistics(lookup_join(totals, touched, key, "semi"), subject)
-    restated = [column for column in statistics.columns if column != key]
-    statistics = statistics.select(key, F.struct(restated).alias("_new"))
-    facts = lookup_join(facts, statistics, key, "left")
-    new = F.col("_new")
-    latest = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in restated}
-    return facts.withColumns(latest).drop("_new")
+def _restate(change: Transaction, statistics: list[DataFrame]) -> None:
+    """Put the new counts and means on the stored facts of the movies and users they belong to."""
+    change.update(
+        FACT,
+        lambda facts: union_all(matching(facts, new.select(new.columns[0])) for new in statistics),
+        lambda facts: reduce(lambda f, new: overwrite(f, new, new.columns[0]), statistics, facts),
+    )

@@ -160,15 +160,17 @@ def _sizes(**tables: str) -> str:
     )
 
 
-STAR_SIZES = _sizes(
-    dim_genres=DIM_GENRES,
-    dim_movies=DIM_MOVIES,
-    dim_tags=DIM_TAGS,
-    dim_users=DIM_USERS,
-    dim_dates=DIM_DATES,
-    dim_time=DIM_TIME,
-    fact_ratings=FACT_RATINGS,
-)
+_STAR = {
+    "dim_genres": DIM_GENRES,
+    "dim_movies": DIM_MOVIES,
+    "dim_tags": DIM_TAGS,
+    "dim_users": DIM_USERS,
+    "dim_dates": DIM_DATES,
+    "dim_time": DIM_TIME,
+    "fact_ratings": FACT_RATINGS,
+}
+
+STAR_SIZES = _sizes(**_STAR)
 
 PUBLISHED_SIZES = f"""
 {STAR_SIZES} UNION ALL {_sizes(movie_totals=MOVIE_TOTALS, user_totals=USER_TOTALS)}
@@ -280,18 +282,16 @@ SELECT id, user_id, movie_id, rating, rated_at,
 FROM delivered
 """
 
-FACT_AFTER_REFRESH = with_tables(
-    FACT_RATINGS,
-    winners=_WINNERS,
-    **{
-        table: f"""
-        SELECT * FROM main.{table} ANTI JOIN (FROM winners WHERE table_name = '{table}') USING (id)
-        UNION ALL
-        SELECT {", ".join(field.name for field in fields)} FROM winners WHERE table_name = '{table}'
-        """
-        for table, fields in SOURCE_TABLES.items()
-    },
-)
+_REFRESHED = {"winners": _WINNERS} | {
+    table: f"""
+    SELECT * FROM main.{table} ANTI JOIN (FROM winners WHERE table_name = '{table}') USING (id)
+    UNION ALL
+    SELECT {", ".join(field.name for field in fields)} FROM winners WHERE table_name = '{table}'
+    """
+    for table, fields in SOURCE_TABLES.items()
+}
+
+FACT_AFTER_REFRESH = with_tables(FACT_RATINGS, **_REFRESHED)
 
 PARKED_RATINGS = """
 WITH checked AS (
@@ -410,3 +410,97 @@ FROM ratings
 ASOF LEFT JOIN versions v ON v.dim_userID = user_id AND rated_at >= v.valid_from
 LEFT JOIN (FROM versions WHERE is_current) c ON c.dim_userID = user_id
 """
+
+_TAGGED_FACTS = f"""
+SELECT f.*, tag_name, tag_usage_count FROM ({FACT_RATINGS}) f
+LEFT JOIN ({DIM_TAGS}) USING (dim_tagID)
+"""
+
+FACTS_WITH_TAG_NAMES = f"SELECT * EXCLUDE (tag_usage_count) FROM ({_TAGGED_FACTS})"
+
+DORMANT_USERS = """
+SELECT user_id FROM (
+    SELECT user_id, rated_at FROM main.ratings UNION ALL SELECT user_id, created_at FROM main.tags
+)
+WHERE user_id IS NOT NULL GROUP BY 1 HAVING max(rated_at) < '2020-01-01'
+"""
+
+PURGED_SOURCES = {
+    table: f"FROM main.{table} t ANTI JOIN ({DORMANT_USERS}) d ON d.user_id = t.{column}"
+    for table, column in (("users", "id"), ("ratings", "user_id"), ("tags", "user_id"))
+}
+
+FACT_AFTER_PURGE = f"""
+SELECT f.* REPLACE (
+    d.dim_dateID AS dim_dateID, t.dim_timeID AS dim_timeID, g.dim_tagID AS dim_tagID
+)
+FROM ({with_tables(_TAGGED_FACTS, **PURGED_SOURCES)}) f
+JOIN ({DIM_DATES}) d ON d.rated_at = rating_datetime::DATE
+JOIN ({DIM_TIME}) t ON t.time::TIME = rating_datetime::TIME
+LEFT JOIN ({DIM_TAGS}) g ON g.tag_name = f.tag_name
+"""
+
+_ALL_MOVIES = f"SELECT dim_movieID AS id, * EXCLUDE (dim_movieID) FROM ({MOVIES_AS_FIRST_SEEN})"
+
+FACT_WITH_HISTORY = f"""
+WITH versions AS ({USER_VERSIONS}), registered AS ({DIM_USERS}), catalogue AS ({_ALL_MOVIES}),
+user_rows AS (SELECT *, 0::BIGINT AS version FROM registered UNION ALL BY NAME FROM versions),
+timed AS (
+    SELECT *,
+        coalesce(
+            (SELECT max(version) FROM versions
+             WHERE dim_userID = user_id AND valid_from <= rated_at),
+            if(EXISTS (FROM registered WHERE dim_userID = user_id), 0, 1)
+        ) AS valid_version
+    FROM ({RATINGS_WITH_STATISTICS})
+)
+SELECT id AS fact_ratingID, r.rated_at AS rating_datetime, rating, dim_userID, dim_movieID,
+    dim_dateID, dim_timeID, dim_genreID, dim_tagID, num_of_movie_ratings, avg_movie_rating,
+    avg_user_rating, num_of_user_ratings, if(rating >= 4, 'Yes', 'No') AS user_recommends,
+    version, u.age_group, occupation, title,
+    NOT EXISTS (FROM registered k WHERE k.dim_userID = user_id)
+        OR NOT EXISTS (FROM movies k WHERE k.id = movie_id) AS released
+FROM timed r
+JOIN user_rows u ON dim_userID = user_id AND version = valid_version
+JOIN ({with_tables(DIM_MOVIES, movies="FROM catalogue")}) ON dim_movieID = movie_id
+JOIN ({DIM_DATES}) d ON d.rated_at = r.rated_at::DATE
+JOIN ({DIM_TIME}) t ON t.time::TIME = r.rated_at::TIME
+LEFT JOIN ({DIM_GENRES}) ON genre_name = main_genre
+LEFT JOIN ({DIM_TAGS}) ON tag_name = first_tag
+"""
+
+
+def _members(rows: str) -> str:
+    """Per member, the number of its rows and the sorted rows, without generated keys."""
+    return f"""
+    WITH compared AS MATERIALIZED (
+        SELECT #1::VARCHAR AS member, to_json(r) AS record FROM (
+            SELECT COLUMNS(lambda c: c NOT IN ('dim_dateID', 'dim_timeID', 'dim_tagID'))
+            FROM ({rows})
+        ) r
+    )
+    SELECT member, count(*) AS n, list(record ORDER BY record) AS records FROM compared GROUP BY 1
+    """
+
+
+def _changes(table: str, rows: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, coalesce(a.member, b.member) AS member,
+        CASE WHEN a.n IS NULL THEN 'inserted' WHEN b.n IS NULL THEN 'deleted' ELSE 'updated' END
+            AS change,
+        coalesce(a.n, 0) AS old_rows, coalesce(b.n, 0) AS new_rows,
+        coalesce(list_sort([
+            c FOR c IN json_keys(a.records[1])
+            IF list_sort([json_extract_string(r, c) FOR r IN a.records])
+                <> list_sort([json_extract_string(r, c) FOR r IN b.records])
+        ]), []) AS changed_columns
+    FROM ({_members(rows)}) a
+    FULL JOIN ({with_tables(_members(rows), **_REFRESHED)}) b
+        ON a.member IS NOT DISTINCT FROM b.member
+    WHERE a.records IS DISTINCT FROM b.records
+    """
+
+
+CHANGES_BY_REFRESH = " UNION ALL ".join(
+    _changes(*table) for table in (_STAR | {"fact_ratings": FACTS_WITH_TAG_NAMES}).items()
+)

@@ -1,14 +1,16 @@
 """Staging: one typed table per source table, between the CSV files and the star."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstar.concurrency import map_concurrently
 from reelstar.operators.frames import union_all
 from reelstar.schemas import RECORD_COLUMNS, SOURCE_TABLES, columns_of, schema_of
-from reelstar.sources.csv_files import TEXT_TABLES, read_csv
+from reelstar.sources.csv_files import TEXT_TABLES, read_csv, read_records
 from reelstar.sources.namespace import Snapshot, Transaction
 from reelstar.sources.tables import Tables, conform
 
@@ -42,25 +44,36 @@ class StagingArea:
             change.drop(self.name(table))
 
 
-# A build drops its staging tables when it ends, whereas staged deliveries accumulate.
+# A build drops its staging tables when it ends, whereas staged deliveries accumulate. Each loader
+# keeps its own account of what it has loaded, so each has its own tables.
 BUILD_STAGING = StagingArea("_staging")
 DELIVERY_STAGING = StagingArea("_delivery_staging")
+WHOLE_FILE_STAGING = StagingArea("_file_staging")
+STREAM_STAGING = StagingArea("_stream_staging")
 
+REJECTED_EXPORT_LINES = "rejected_export_lines"
 
-def stage_csv(change: Transaction, source_dir: str) -> None:
-    """Load the eight CSV exports into a build's staging. Any malformed record fails the load."""
+
+def stage_csv(change: Transaction, source_dir: str, skip_bad_rows: bool = False) -> None:
+    """Load the eight CSV exports into a build's staging.
+
+    Any malformed line fails the load, or with ``skip_bad_rows`` goes to ``rejected_export_lines``.
+    """
 
     def load(tables: tuple[str, ...]) -> None:
         records = read_csv(change.spark, source_dir, tables)
         if len(tables) == 1:
             change.append(BUILD_STAGING.name(tables[0]), records.select(columns_of(tables[0])))
         else:
-            schemas = {BUILD_STAGING.name(table): schema_of(table) for table in tables}
-            change.append_routed(records, BUILD_STAGING.destination(), schemas)
+            change.append_routed(records, BUILD_STAGING.destination(), _build_schemas(tables))
 
     BUILD_STAGING.drop(change)
-    single_line = [(table,) for table in SOURCE_TABLES if table not in TEXT_TABLES]
-    map_concurrently(change.spark, load, [TEXT_TABLES, *single_line])
+    change.drop(REJECTED_EXPORT_LINES)
+    if skip_bad_rows:
+        _stage_good_records(change, source_dir)
+    else:
+        single_line = [(table,) for table in SOURCE_TABLES if table not in TEXT_TABLES]
+        map_concurrently(change.spark, load, [TEXT_TABLES, *single_line])
 
 
 def stage_frames(change: Transaction, sources: Tables) -> None:
@@ -70,3 +83,19 @@ def stage_frames(change: Transaction, sources: Tables) -> None:
         change.replace(BUILD_STAGING.name(table), conform(sources[table], table))
 
     map_concurrently(change.spark, copy, SOURCE_TABLES)
+
+
+def _stage_good_records(change: Transaction, source_dir: str) -> None:
+    is_bad = F.col("reason").isNotNull()
+    origin = {name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_no", "raw_line")}
+    records = read_records(change.spark, source_dir, list(SOURCE_TABLES)).withColumns(origin)
+    rejected = records.select("table_name", *origin, "reason").schema
+    change.append_routed(
+        records,
+        F.when(is_bad, REJECTED_EXPORT_LINES).otherwise(BUILD_STAGING.destination()),
+        _build_schemas(SOURCE_TABLES) | {REJECTED_EXPORT_LINES: rejected},
+    )
+
+
+def _build_schemas(tables: Iterable[str]) -> dict[str, StructType]:
+    return {BUILD_STAGING.name(table): schema_of(table) for table in tables}

@@ -15,7 +15,8 @@ from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.operators.keys import dense_keys
 from reelstar.plans import dimensions, fact
-from reelstar.plans.build import described_facts, publish_star
+from reelstar.plans.build import FACT, publish_star
+from reelstar.reports.facts import DEMOGRAPHICS
 from reelstar.reports.tags import with_movie_ratings
 from reelstar.schemas import RECORD_COLUMNS
 from reelstar.sources.scratch import materialize_all
@@ -159,9 +160,9 @@ def main_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movies row with the genre and tag by which the fact looks up its keys."""
+    """Every movies row with its lists of genres and of tags, and the smallest of each."""
     inputs = read_tables(spark, data_dir, "movies", "genres_movies", "genres", "tags")
-    return dimensions.build_dim_movies(*inputs).select("dim_movieID", "main_genre", "first_tag")
+    return dimensions.build_dim_movies(*inputs).drop("title", "release_year")
 
 
 def movie_label_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +240,12 @@ def users_per_code_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_with_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial star's facts joined back to their dimensions, to see what the keys stand for."""
-    described = described_facts(publish_star(spark, data_dir))
-    return described.select("fact_ratingID", "rating", "rated_on", "time", "genre_name", "tag_name")
+    """A trial star's facts joined to their user, date and time rows, as the reports join them."""
+    star = publish_star(spark, data_dir)
+    joined = star.table(FACT)
+    for dimension in map(star.table, ("dim_users", "dim_dates", "dim_time")):
+        joined = lookup_join(joined, dimension, dimension.columns[0])
+    return joined.select("fact_ratingID", "rating", *DEMOGRAPHICS, "year", "ampm")
 
 
 def _calendar(*names: str) -> dict[str, Column]:

@@ -103,7 +103,7 @@ SELECT movie_id, string_agg(genre_name, ', ' ORDER BY genre_name) AS associated_
 FROM ({star.MOVIE_GENRES}) GROUP BY 1
 """
 MAIN_GENRES = f"SELECT movie_id, min(genre_name) AS main_genre FROM ({star.GENRE_LINKS}) GROUP BY 1"
-MOVIE_LABELS = f"SELECT dim_movieID, main_genre, first_tag FROM ({star.DIM_MOVIES})"
+MOVIE_LABELS = f"SELECT * EXCLUDE (title, release_year) FROM ({star.DIM_MOVIES})"
 
 DECODED_USERS = """
 SELECT users.id, age, band.name AS age_group, occupation_id, trade.name AS occupation
@@ -145,5 +145,7 @@ MEAN_PER_USER = "SELECT user_id, avg(rating) AS avg_rating FROM ratings GROUP BY
 USERS_PER_CODE_PAIR = "SELECT age, occupation_id, count(*) AS user_rows FROM users GROUP BY 1, 2"
 
 FACTS_WITH_DESCRIPTIONS = f"""
-SELECT fact_ratingID, rating, rated_on, time, genre_name, tag_name FROM ({star.DESCRIBED_FACTS})
+SELECT fact_ratingID, rating, age_group, gender, occupation, year, ampm
+FROM ({star.FACT_RATINGS}) JOIN ({star.DIM_USERS}) USING (dim_userID)
+JOIN ({star.DIM_DATES}) USING (dim_dateID) JOIN ({star.DIM_TIME}) USING (dim_timeID)
 """

@@ -1,6 +1,7 @@
-"""The five dashboard reports, one at a time from the sources or all together from a stored star.
+"""The five dashboard reports, from a stored star, which they only read, or from the sources.
 
 Counts cover the facts that have a rating id. Means cover every non-null rating and are not rounded.
+A report on users counts a fact once for every row that its user has in the dimension.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.measures import mean_rating
-from reelstar.plans.build import publish_star
-from reelstar.reports.facts import FACT_MEASURES, facts_from_sources, facts_from_star, total_by
-from reelstar.sources.namespace import Snapshot
+from reelstar.plans.build import FACT, publish_star
+from reelstar.reports.facts import (
+    FACT_MEASURES,
+    divided,
+    needs_users,
+    pairs_from_sources,
+    pairs_from_star,
+    total_by,
+)
+from reelstar.sources.namespace import Namespace, Snapshot
 from reelstar.sources.tables import read_sources
 
 # These groups are shown as text on the dashboard, but sorted as numbers.
@@ -29,8 +37,15 @@ class Report:
     has_mean: bool = True
     busiest_first: bool = False
 
-    def run(self, facts: DataFrame) -> DataFrame:
+    def answer(self, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+        """The report from the star in ``target`` if there is one, and else from the sources."""
+        if target and FACT in (star := Namespace(spark, target).snapshot()):
+            return self.run(pairs_from_star(star, self.groups))
+        return self.run(pairs_from_sources(read_sources(spark, data_dir), self.groups))
+
+    def run(self, pairs: DataFrame) -> DataFrame:
         """The report's rows in display order."""
+        facts = pairs if needs_users(self.groups) else divided(pairs, F.col("user_rows"))
         measures = [F.col("total_ratings").alias(self.count)] if self.count else []
         if self.has_mean:
             measures.append(mean_rating().alias("avg_rating"))
@@ -45,6 +60,7 @@ class Report:
             F.lit(self.count is not None).alias("has_count"),
             F.lit(self.has_mean).alias("has_mean"),
             F.lit(self.busiest_first).alias("busiest_first"),
+            (F.lit(1) if needs_users(self.groups) else F.col("user_rows")).alias("repeats"),
         ]
         for place, group in zip_longest((1, 2), self.groups):
             label = F.col(group) if group else F.lit(None)
@@ -69,7 +85,8 @@ REPORTS = (DAYPART_GENDER, AGE_OCCUPATION, YEARLY_VOLUME, YEARLY_MEAN, OCCUPATIO
 def dashboard(star: Snapshot) -> DataFrame:
     """All five reports from one published star and a single scan of its fact."""
     cells = F.inline(F.array([report.dashboard_cell() for report in REPORTS]))
-    spread = facts_from_star(star).select(cells, *FACT_MEASURES)
+    spread = pairs_from_star(star).select(cells, *FACT_MEASURES)
+    spread = divided(spread, F.col("repeats")).drop("repeats")
     totals = total_by(spread, *spread.drop(*FACT_MEASURES).columns)
     display_order = Window.partitionBy("report").orderBy(
         F.when(F.col("busiest_first"), F.col("total_ratings")).desc(),
@@ -86,30 +103,37 @@ def dashboard(star: Snapshot) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the star, then answer all five reports from the stored tables."""
-    return dashboard(publish_star(spark, data_dir, target))
+    """Answer all five reports from the star in ``target``, first publishing it if there is none."""
+    star = Namespace(spark, target).snapshot()
+    return dashboard(star if FACT in star else publish_star(spark, data_dir, target))
 
 
-def ratings_by_daypart_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_by_daypart_gender(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Number of ratings before and after noon, by gender."""
-    return DAYPART_GENDER.run(facts_from_sources(read_sources(spark, data_dir)))
+    return DAYPART_GENDER.answer(spark, data_dir, target)
 
 
-def ratings_by_age_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_by_age_occupation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Number and mean of ratings by age band and occupation, busiest first."""
-    return AGE_OCCUPATION.run(facts_from_sources(read_sources(spark, data_dir)))
+    return AGE_OCCUPATION.answer(spark, data_dir, target)
 
 
-def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Number and mean of the ratings given in each year."""
-    return YEARLY_VOLUME.run(facts_from_sources(read_sources(spark, data_dir)))
+    return YEARLY_VOLUME.answer(spark, data_dir, target)
 
 
-def avg_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_rating_by_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Mean of the ratings given in each year."""
-    return YEARLY_MEAN.run(facts_from_sources(read_sources(spark, data_dir)))
+    return YEARLY_MEAN.answer(spark, data_dir, target)
 
 
-def rating_histogram_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_histogram_by_occupation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """How often each occupation gives each rating value."""
-    return OCCUPATION_HISTOGRAM.run(facts_from_sources(read_sources(spark, data_dir)))
+    return OCCUPATION_HISTOGRAM.answer(spark, data_dir, target)

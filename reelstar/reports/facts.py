@@ -2,8 +2,13 @@
 
 Both forms give the ``REPORT_ATTRIBUTES`` and the additive ``FACT_MEASURES``. A row may stand for
 several facts, so a much repeated user or movie row multiplies a number instead of the rows.
+
+A report on demographics joins facts back to the user dimension, and so counts *pairs* of a fact and
+a row of its user. Pairs come with ``user_rows``, by which to divide to count each fact once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import decode, lookup_join
 from reelstar.plans.build import FACT
 from reelstar.plans.dimensions import build_dim_users
+from reelstar.plans.fact import has_versions
 from reelstar.sources.namespace import Snapshot
 from reelstar.sources.tables import Tables
 
@@ -55,10 +61,7 @@ def fact_members(sources: Tables) -> tuple[DataFrame, DataFrame]:
 
 def match_facts(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
     """The facts that ``ratings`` give with the ``fact_members``; the ratings' columns stay."""
-    facts = lookup_join(where_present(ratings, "rated_at"), movies, "movie_id")
-    facts = lookup_join(facts, profiles, "user_id").withColumns(
-        {"year": year_of("rated_at"), "time_period": half_of_day("rated_at")}
-    )
+    facts = lookup_join(_of_listed_movies(ratings, movies), profiles, "user_id")
     return _with_measures(facts, "id", F.col("movie_copies") * F.col("user_copies"))
 
 
@@ -67,26 +70,52 @@ def facts_from_sources(sources: Tables) -> DataFrame:
     return match_facts(sources["ratings"], *fact_members(sources))
 
 
-def facts_from_star(star: Snapshot) -> DataFrame:
-    """The stored facts, totalled by the ``REPORT_ATTRIBUTES`` in one scan.
+def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
+    """The pairs that the star would give, for a report that groups by ``attributes``.
 
-    A user id with *n* rows in the dimension has already given *n* facts per rating, and joining
-    back on the id finds all *n* rows for each of them. Dividing by *n* counts every fact once.
-    The half of the day is read off the fact's own timestamp, because fractions of a second let
-    the time dimension grow with the data and joining it would cost a shuffle.
+    Ratings are totalled by user between the two joins, so they are shuffled in full at most once.
     """
-    user_rows = F.sum("user_copies").over(Window.partitionBy("user_id"))
-    profiles = user_profiles(star.table("dim_users")).withColumn("user_rows", user_rows)
-    facts = (
-        star.table(FACT)
-        .join(star.table("dim_dates").select("dim_dateID", "year"), "dim_dateID")
-        .withColumnRenamed("dim_userID", "user_id")
-        .withColumn("time_period", half_of_day("rating_datetime"))
-    )
-    facts = lookup_join(facts, profiles, "user_id")
-    facts = _with_measures(facts, "fact_ratingID", F.col("user_copies"))
-    once = {name: F.call_function("div", F.col(name), F.col("user_rows")) for name in FACT_MEASURES}
-    return total_by(facts, *REPORT_ATTRIBUTES, "user_rows").withColumns(once).drop("user_rows")
+    movies, profiles = fact_members(sources)
+    rated = _of_listed_movies(sources["ratings"], movies)
+    own = [attribute for attribute in attributes if attribute not in DEMOGRAPHICS]
+    by_user = total_by(_with_measures(rated, "id", F.col("movie_copies")), "user_id", *own)
+    user_rows = _user_rows(["user_id"]) if needs_users(attributes) else F.lit(1)
+    pairs = lookup_join(by_user, profiles.withColumn("user_rows", user_rows), "user_id")
+    copies = F.col("user_copies") * F.col("user_rows")
+    return pairs.withColumns({name: F.col(name) * copies for name in FACT_MEASURES})
+
+
+def pairs_from_star(star: Snapshot, attributes: Sequence[str] = REPORT_ATTRIBUTES) -> DataFrame:
+    """The pairs of a stored star, totalled by ``attributes`` in one scan of its fact.
+
+    Where users have versions, a fact pairs only with the rows of its own. The half of the day is
+    read off the fact's timestamp, because fractions of a second let the time dimension grow with
+    the data and joining it would cost a shuffle.
+    """
+    facts = star.table(FACT).withColumn("time_period", half_of_day("rating_datetime"))
+    if "year" in attributes:
+        facts = facts.join(star.table("dim_dates").select("dim_dateID", "year"), "dim_dateID")
+    if needs_users(attributes):
+        version = ("version",) if has_versions(facts) else ()
+        key = ["user_id", *version]
+        profiles = user_profiles(star.table("dim_users"), (*version, *DEMOGRAPHICS))
+        facts = facts.drop(*DEMOGRAPHICS).withColumnRenamed("dim_userID", "user_id")
+        facts = lookup_join(facts, profiles.withColumn("user_rows", _user_rows(key)), key)
+    else:
+        facts = facts.withColumns({"user_copies": F.lit(1), "user_rows": F.lit(1)})
+    pairs = _with_measures(facts, "fact_ratingID", F.col("user_copies"))
+    return total_by(pairs, *attributes, "user_rows")
+
+
+def needs_users(attributes: Sequence[str]) -> bool:
+    """Whether any of the attributes comes from the user dimension."""
+    return not set(attributes).isdisjoint(DEMOGRAPHICS)
+
+
+def divided(totals: DataFrame, divisor: Column) -> DataFrame:
+    """The ``FACT_MEASURES`` over a number that they are all multiples of."""
+    shares = {name: F.call_function("div", F.col(name), divisor) for name in FACT_MEASURES}
+    return totals.withColumns(shares | {"rating_sum": F.col("rating_sum") / divisor})
 
 
 def total_by(facts: DataFrame, *groups: Column | str) -> DataFrame:
@@ -94,8 +123,18 @@ def total_by(facts: DataFrame, *groups: Column | str) -> DataFrame:
     return facts.groupBy(*groups).agg(*summed(*FACT_MEASURES))
 
 
+def _of_listed_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    dated = lookup_join(where_present(ratings, "rated_at"), movies, "movie_id")
+    return dated.withColumns({"year": year_of("rated_at"), "time_period": half_of_day("rated_at")})
+
+
+def _user_rows(key: list[str]) -> Column:
+    return F.sum("user_copies").over(Window.partitionBy(key))
+
+
 def _with_measures(facts: DataFrame, rating_id: str, copies: Column) -> DataFrame:
     each = row_totals() | {
+        "rating_sum": F.zeroifnull("rating").cast("double"),
         "total_ratings": F.col(rating_id).isNotNull().cast("long"),
         "recommendations": F.when(is_recommended(), 1).otherwise(0),
     }

@@ -9,13 +9,17 @@ FROM ratings, ({DIM_USERS}), ({MOVIE_KEYS})
 WHERE rated_at IS NOT NULL AND dim_userID = user_id AND dim_movieID = movie_id
 """
 
+_PAIRS = f"""
+SELECT id, rating, time_period, u.* FROM ({FACTS}) JOIN ({DIM_USERS}) u ON dim_userID = user_id
+"""
+
 RATINGS_BY_DAYPART_GENDER = f"""
-SELECT time_period, gender, count(id) AS total_ratings FROM ({FACTS}) GROUP BY ALL ORDER BY 1, 2
+SELECT time_period, gender, count(id) AS total_ratings FROM ({_PAIRS}) GROUP BY ALL ORDER BY 1, 2
 """
 
 RATINGS_BY_AGE_OCCUPATION = f"""
 SELECT age_group, occupation, count(id) AS total_ratings, avg(rating) AS avg_rating
-FROM ({FACTS}) GROUP BY ALL ORDER BY 3 DESC, 1, 2
+FROM ({_PAIRS}) GROUP BY ALL ORDER BY 3 DESC, 1, 2
 """
 
 RATINGS_BY_YEAR = f"""
@@ -27,7 +31,7 @@ AVG_RATING_BY_YEAR = f"SELECT year, avg_rating FROM ({RATINGS_BY_YEAR}) ORDER BY
 
 RATING_HISTOGRAM_BY_OCCUPATION = f"""
 SELECT occupation, rating, count(id) AS rating_count, avg(rating) AS avg_rating
-FROM ({FACTS}) GROUP BY 1, 2 ORDER BY 1, 2
+FROM ({_PAIRS}) GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 DASHBOARD = f"""

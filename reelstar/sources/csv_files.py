@@ -14,7 +14,11 @@ from reelstar.functions.clock import moment_from_micros
 from reelstar.operators.frames import union_all
 from reelstar.operators.joins import lookup_join
 from reelstar.schemas import SOURCE_TABLES, TEXT
-from reelstar.sources.csv_records import parse_records
+from reelstar.sources.csv_records import (
+    FIRST_OF_SEVERAL_LINES,
+    LAST_OF_SEVERAL_LINES,
+    parse_records,
+)
 from reelstar.sources.scratch import materialize
 
 # Only text can hold a line break, so a record of any other table is always a single line.
@@ -27,11 +31,15 @@ _MAX_LINE_BREAKS = max(
     sum(field.max_length or 0 for field in fields) for fields in SOURCE_TABLES.values()
 )
 
-# With these options Spark's CSV reader only skips the header and passes lines on untouched.
+# With these options Spark's CSV reader skips the header and blank lines, and passes on the rest.
 _WHOLE_LINES = {"header": True, "sep": "\x1f", "quote": "", "mode": "FAILFAST"}
+_BLANK = r"\A[\x00-\x20]*+\z"
+
+_LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 _FILE = ["table_name", "file_name"]
 _SPLIT = [*_FILE, "split"]
+_LINE = [*_FILE, "line_no"]
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -47,95 +55,147 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
+def read_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """Every record of the given tables' exports, with its ``file_name`` and first ``line_no``.
+
+    The columns are those of ``parse_records``. A line at which no good record starts, even a blank
+    one, is a record of its own with a ``reason``, and reading goes on with the next line.
+    """
+    lines = _numbered(union_all(_lines(spark, folder, table) for table in tables))
+    joined = materialize(_records_of_several_lines(lines, tables))
+    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
+    records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
+    return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
+
+
 def read_csv(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
     """The typed rows of the given tables' exports, side by side, with their ``table_name``.
 
-    Columns bind by position and blank lines are ignored. The first malformed record or over-long
-    text fails whichever action reads the result, with the file and the reason in the message.
+    Columns bind by position. The first malformed record, blank line or over-long text fails
+    whichever action reads the result, with the file and the reason in the message.
     """
     parts = [_single_line_records(spark, folder, t) for t in tables if t not in TEXT_TABLES]
     if with_text := [table for table in tables if table in TEXT_TABLES]:
-        parts.append(_multi_line_records(spark, folder, with_text))
-    parsed = parse_records(union_all(parts), tables)
+        parts.append(read_records(spark, folder, with_text))
+    message = F.format_string("malformed record in %s (%s): %s", "file_name", "reason", "raw_line")
     # As a filter the check runs whichever columns are read; as a column it could be pruned away.
-    is_good = F.when(F.col("reason").isNull(), True).otherwise(_fail("reason"))
-    return parsed.where(is_good).drop("file_name", "raw_line", "reason")
+    is_good = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
+    return union_all(parts).where(is_good).drop("file_name", "line_no", "raw_line", "reason")
 
 
-def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The numbered raw lines of ``<landing_dir>/<table>/*.csv``, each taken as one record.
+def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``path`` and delivery of each file in ``<landing_dir>/<table>/*.csv``; none is opened.
 
     A file's modification time, in UTC, is its ``landed_at``.
     """
-    modified = F.unix_micros("_metadata.file_modification_time")
-    files = spark.read.text(landing_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = files.select(
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("table_name"),
-        F.col("_metadata.file_name").alias("file_name"),
-        moment_from_micros(modified).alias("landed_at"),
-        *_placed_line(),
-    )
-    in_split = Window.partitionBy(_SPLIT).orderBy("read_order")
-    lines = materialize(lines.withColumn("line", F.row_number().over(in_split)))
-    line_no = (F.col("carried") + F.col("line")).alias("line_no")
-    return _with_carry(lines, F.lit(1)).select(*_FILE, "landed_at", line_no, "raw_line")
+    files = spark.read.load(landing_dir, "binaryFile", **_LANDED_FILES)
+    return files.select(F.col("_metadata.file_path").alias("path"), *_delivery())
 
 
-def _fail(reason: Column | str) -> Column:
-    message = F.format_string("malformed record in %s (%s): %s", "file_name", reason, "raw_line")
-    return F.raise_error(message)
+def read_landed_lines(spark: SparkSession, landing_dir: str, paths: Sequence[str]) -> DataFrame:
+    """The numbered raw lines of some of the listed files, each line taken as one record."""
+    files = spark.read.text(landing_dir, **_LANDED_FILES)
+    wanted = files.where(F.col("_metadata.file_path").isin(list(paths)))
+    return _numbered(wanted.select(*_delivery(), *_placed_line()))
 
 
 def _single_line_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    reader = spark.read.schema("raw_line string").options(**_WHOLE_LINES)
-    return reader.csv(f"{folder}/{table}.csv").select(
-        F.lit(table).alias("table_name"),
-        F.col("_metadata.file_path").alias("file_name"),
-        "raw_line",
+    """The records of a table without text, which need be neither stored nor numbered first."""
+    reader = spark.read.schema("value string").options(recursiveFileLookup=True, **_WHOLE_LINES)
+    line = F.col("value")
+    blank = _text(spark, folder, table).where((F.ascii(line) <= 32) & line.rlike(_BLANK))
+    parts = [reader.csv(f"{folder}/{table}.csv"), blank]
+    lines = union_all(part.select(*_source(table), line.alias("raw_line")) for part in parts)
+    return parse_records(lines, [table])
+
+
+def _records_of_several_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The good records, and headers, that run from their ``line_no`` to a later ``last_line``."""
+    spans = _possible_spans(lines).withColumnRenamed("line_no", "first_line")
+    text = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+    candidates = (
+        lookup_join(lines, spans.select("*", _each_line("first_line")), _LINE)
+        .groupBy(*_FILE, F.col("first_line"), "last_line", "contested")
+        .agg(F.array_join(text, "\n").alias("text"))
+        .withColumn("raw_line", _without_line_end("text"))
+    )
+    is_header = (F.col("first_line") == 1) & (F.col("reason") != "bad_quotes")
+    good = parse_records(candidates, tables).where(F.col("reason").isNull() | is_header)
+
+    # Where each record's last line would also start a good one, reading in order takes every other.
+    rivals = Window.partitionBy(*_FILE, F.when(~F.col("contested"), F.col("first_line")))
+    rivals = rivals.orderBy("first_line")
+    follows = F.lag("last_line").over(rivals).eqNullSafe(F.col("first_line"))
+    chain_start = F.max(F.when(~F.col("follows"), F.col("number"))).over(rivals)
+    return (
+        good.withColumns({"follows": follows, "number": F.row_number().over(rivals)})
+        .withColumn("taken", (F.col("number") - chain_start) % 2 == 0)
+        .where("taken")
+        .select(*_FILE, "first_line", "last_line", "text")
+        .withColumnsRenamed({"first_line": "line_no", "text": "raw_line"})
     )
 
 
-def _multi_line_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
-    """Join the lines of records that have a line break inside quotes.
+def _possible_spans(lines: DataFrame) -> DataFrame:
+    """Each line that looks like the first of several, with the ``last_line`` it would reach.
 
-    A line with an odd number of quotes is a *turn*: it opens or closes such a record. The number
-    of turns before a line therefore tells whether it continues a record, and which one. Turns are
-    counted within each split, and only the totals of the splits are added up per file.
+    Both have an odd number of quotes, and no line between them has. Such lines are listed in their
+    own stretch of the file and in the one before, so that each finds the next within a bounded
+    window. A span is ``contested`` if one of its ends looks like a first and like a last line.
     """
-    lines = materialize(_count_turns(union_all([_lines(spark, folder, t) for t in tables])))
-    turns = F.col("carried") + F.col("turns_before")
-    lines = _with_carry(lines, F.col("turn")).withColumn(
-        "is_header", (F.col("split") == 0) & (F.col("line") == 1)
-    )
-    is_piece = (F.col("turn") == 1) | (turns % 2 == 1)
-
-    # An unclosed quote must fail before it gathers the rest of its file into one record.
-    runaway = (turns % 2 == 1) & (F.col("lines_since_turn") > _MAX_LINE_BREAKS)
-    text = F.when(runaway, _fail(F.lit("bad_quotes"))).otherwise(F.col("raw_line"))
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", text.alias("text"))))
-    joined = (
-        lines.where(is_piece)
-        .groupBy(*_FILE, F.shiftright(turns, 1))
-        .agg(
-            F.array_join(pieces["text"], "\n").alias("raw_line"),
-            F.bool_or("is_header").alias("is_header"),
-        )
+    line, stretch = F.col("raw_line"), F.floor(F.col("line_no") / _MAX_LINE_BREAKS)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    ends = lines.where(quotes % 2 == 1).select(
+        *_LINE,
+        line.rlike(FIRST_OF_SEVERAL_LINES).alias("opens"),
+        line.rlike(LAST_OF_SEVERAL_LINES).alias("closes"),
+        F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
     )
-    columns = [*_FILE, "raw_line", "is_header"]
+    nearby = Window.partitionBy(*_FILE, "stretch").orderBy("line_no")
     return (
-        union_all([lines.where(~is_piece).select(columns), joined.select(columns)])
-        .withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
-        .where(~F.col("is_header") & (F.trim("raw_line") != ""))
-        .drop("is_header")
+        ends.withColumn("next", F.lead(F.struct("line_no", "opens", "closes")).over(nearby))
+        .where((F.col("stretch") == stretch) & F.col("opens") & F.col("next.closes"))
+        .select(
+            *_LINE,
+            F.col("next.line_no").alias("last_line"),
+            (F.col("closes") | F.col("next.opens")).alias("contested"),
+        )
     )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Turn the ``_placed_line`` columns into a ``line_no`` from 1 in each file, without a sort.
+
+    ``read_order`` counts up within a split, so one number per split is all that has to be added.
+    """
+    lines = materialize(lines)
+    splits = lines.groupBy(_SPLIT).agg(F.max("read_order").alias("last"), F.count("*").alias("n"))
+    through = F.sum("n").over(Window.partitionBy(_FILE).orderBy("split"))
+    # Stored, the one row per split shows the planner its true size, and the lines need not move.
+    shifts = materialize(splits.select(*_SPLIT, (through - F.col("last")).alias("shift")))
+    numbered = lookup_join(lines, shifts, _SPLIT)
+    line_no = F.col("read_order") + F.col("shift")
+    return numbered.withColumn("line_no", line_no).drop("split", "read_order", "shift")
+
+
+def _text(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.text(f"{folder}/{table}.csv", lineSep="\n", recursiveFileLookup=True)
+
+
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.text(f"{folder}/{table}.csv", lineSep="\n").select(
-        F.lit(table).alias("table_name"),
-        F.col("_metadata.file_path").alias("file_name"),
-        *_placed_line(),
-    )
+    return _text(spark, folder, table).select(*_source(table), *_placed_line())
+
+
+def _source(table: str) -> list[Column]:
+    return [F.lit(table).alias("table_name"), F.col("_metadata.file_path").alias("file_name")]
+
+
+def _delivery() -> list[Column]:
+    return [
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("table_name"),
+        F.col("_metadata.file_name").alias("file_name"),
+        moment_from_micros(F.unix_micros("_metadata.file_modification_time")).alias("landed_at"),
+    ]
 
 
 def _placed_line() -> list[Column]:
@@ -146,27 +206,10 @@ def _placed_line() -> list[Column]:
     ]
 
 
-def _with_carry(lines: DataFrame, amount: Column) -> DataFrame:
-    """Add ``carried``: the sum of ``amount`` over the earlier splits of the line's file."""
-    totals = lines.groupBy(_SPLIT).agg(F.sum(amount).alias("total"))
-    carried = F.sum("total").over(Window.partitionBy(_FILE).orderBy("split")) - F.col("total")
-    # Stored, the one row per split shows the planner its true size, and the lines need not move.
-    return lookup_join(lines, materialize(totals.select(*_SPLIT, carried.alias("carried"))), _SPLIT)
+def _each_line(first: str) -> Column:
+    return F.explode(F.sequence(first, "last_line")).alias("line_no")
 
 
-def _count_turns(lines: DataFrame) -> DataFrame:
-    in_split = Window.partitionBy(_SPLIT).orderBy("read_order")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit('"')))
-    last_turn = F.coalesce(
-        F.max(F.when(F.col("turn") == 1, F.col("read_order"))).over(so_far),
-        F.min("read_order").over(so_far),
-    )
-    return lines.withColumn("turn", quotes % 2).select(
-        *_SPLIT,
-        "raw_line",
-        "turn",
-        F.row_number().over(in_split).alias("line"),
-        (F.sum("turn").over(so_far) - F.col("turn")).alias("turns_before"),
-        (F.col("read_order") - last_turn).alias("lines_since_turn"),
-    )
+def _without_line_end(text: str) -> Column:
+    stripped = F.left(text, F.length(text) - 1)
+    return F.when(F.col(text).endswith("\r"), stripped).otherwise(F.col(text))

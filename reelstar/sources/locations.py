@@ -31,6 +31,10 @@ class Location:
         """The names of the entries of this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)

@@ -14,16 +14,27 @@ A namespace has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstar.sources.locations import Location, OwnedLocation
 from reelstar.sources.scratch import new_folder
 
+# These bound a table's entry in the manifest, however often it is appended to or updated.
+MAX_PARTS = 24
+MAX_RETIRED_FILES = 2000
+
+_WITHIN_DATA_FOLDER = r"[^/]+(/table=[^/]+)?/[^/]+$"
+
+# The folders that this run wrote and some table still uses: the only ones it may delete.
+_own_folders: dict[str, OwnedLocation] = {}
+
 
 class TableExistsError(RuntimeError):
     """A create-only write met an existing table."""
@@ -48,11 +59,10 @@ class Namespace:
         self._manifests.make_folder()
         if not root:
             self.root.remove_on_exit()
-        self._own_folders: dict[str, OwnedLocation] = {}
 
-    def snapshot(self) -> Snapshot:
-        """The tables as last committed. Later commits do not change what it shows."""
-        return Snapshot(self)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables of a commit, by default the last. Later commits do not change them."""
+        return Snapshot(self, version)
 
     def table(self, name: str) -> DataFrame:
         """One table as last committed. Use ``snapshot`` to read several that must agree."""
@@ -74,11 +84,13 @@ class Namespace:
             raise
         change._commit()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no current table uses, for the operator's retention job to expire."""
-        in_use = self.snapshot()._folders_in_use()
-        names = self._data.child_names() if self._data.exists() else []
-        return [f"{self._data.uri}/{name}" for name in names if name not in in_use]
+    def superseded_paths(self) -> list[str]:
+        """Folders and files that no current table uses, for a retention job to expire."""
+        current = self.snapshot()
+        folders = set(self._data.child_names()) if self._data.exists() else set()
+        files = [file for name in current.names() for file in current._retired(name)]
+        unused = sorted(folders - current._folders_in_use())
+        return [f"{self._data.uri}/{path}" for path in unused + files]
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -100,9 +112,9 @@ class Namespace:
 class Snapshot:
     """The tables of one commit, and its ``marks``: small notes in which jobs record progress."""
 
-    def __init__(self, namespace: Namespace):
+    def __init__(self, namespace: Namespace, version: int | None = None):
         self.spark = namespace.spark
-        self.version = namespace._last_version()
+        self.version = namespace._last_version() if version is None else version
         manifest = {"tables": {}, "marks": {}}
         if self.version:
             manifest = json.loads(namespace._manifest(self.version).read_text())
@@ -119,11 +131,11 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """The rows of one table."""
-        schema = self._schema(name)
-        paths = [f"{self._namespace._data.uri}/{part}" for part in self._parts(name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(name, self._parts(name))
+
+    def last_changed(self, name: str) -> int:
+        """The commit that last wrote to a table."""
+        return self._tables[name].get("changed", 0)
 
     def part_count(self, name: str) -> int:
         """How many separate writes the table consists of; zero if it is absent."""
@@ -142,6 +154,19 @@ class Snapshot:
     def _parts(self, name: str) -> list[str]:
         return self._tables[name]["parts"] if name in self else []
 
+    def _retired(self, name: str) -> list[str]:
+        """The files in the table's parts that an update has replaced."""
+        return self._tables.get(name, {}).get("retired", [])
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        schema = self._schema(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        uris = [f"{self._namespace._data.uri}/{path}" for path in paths]
+        rows = self.spark.read.schema(schema).parquet(*uris)
+        retired = [file.rpartition("/")[2] for file in self._retired(name)]
+        return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
+
     def _folders_of(self, name: str) -> set[str]:
         return {part.partition("/")[0] for part in self._parts(name)}
 
@@ -156,6 +181,7 @@ class Transaction(Snapshot):
         super().__init__(namespace)
         self._written: list[OwnedLocation] = []
         self._dropped: set[str] = set()
+        self._used_before = self._folders_in_use()
 
     def create(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a new table and read it back. Raises ``TableExistsError`` if the name is taken."""
@@ -168,12 +194,45 @@ class Transaction(Snapshot):
         self._record(name, frame.schema, [self._write(name, frame).name])
         return self.table(name)
 
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if absent, and read back just the added rows."""
+    def append(self, name: str, frame: DataFrame, sorted_by: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if absent, and read back just the added rows.
+
+        Files that are ``sorted_by`` a column let a filter on it skip most of their pages.
+        """
         self._require_same_columns(name, frame.schema)
-        folder = self._write(name, frame)
+        self._compact(name, sorted_by)
+        folder = self._write(name, frame, sorted_by)
         self._record(name, frame.schema, [*self._parts(name), folder.name])
-        return self.spark.read.schema(frame.schema).parquet(folder.uri)
+        return self._read(name, [folder.name])
+
+    def update(
+        self,
+        name: str,
+        find: Callable[[DataFrame], DataFrame],
+        rewrite: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Pass the files in which ``find`` selects a row through ``rewrite``, and keep the others.
+
+        ``rewrite`` must leave alone the rows that ``find`` does not select.
+        """
+        if not self._parts(name):
+            return
+        file = F.regexp_extract("_metadata.file_path", _WITHIN_DATA_FOLDER, 0)
+        found = find(self.table(name).withColumn("_file", file)).select("_file").distinct()
+        room = MAX_RETIRED_FILES - len(self._retired(name))
+        files = [path for (path,) in found.take(room + 1)]
+        if len(files) > room:
+            self.replace(name, rewrite(self.table(name)))
+        elif files:
+            rewritten = rewrite(self._read(name, files))
+            self._tables[name]["retired"] = self._retired(name) + files
+            self.append(name, rewritten)
+
+    def add_columns(self, name: str, columns: str) -> None:
+        """Give a table the ``columns``, written in DDL, that it lacks. They read as null."""
+        schema = self._schema(name)
+        added = [field for field in StructType.fromDDL(columns) if field.name not in schema.names]
+        self._tables[name]["schema"] = StructType(schema.fields + added).jsonValue()
 
     def append_routed(
         self, frame: DataFrame, destination: Column, schemas: Mapping[str, StructType]
@@ -191,14 +250,15 @@ class Transaction(Snapshot):
             raise ValueError(f"rows were routed to undeclared tables: {sorted(undeclared)}")
         for name, schema in schemas.items():
             added = [f"{folder.name}/table={name}"] if name in filled else []
+            self._compact(name)
             self._record(name, schema, self._parts(name) + added)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table a new name, replacing any table that has it."""
-        self._tables[new_name] = self._tables.pop(name)
+        self._tables[new_name] = self._tables.pop(name) | {"changed": self.version + 1}
 
     def drop(self, name: str) -> None:
-        """Remove a table if it exists. Its files are deleted only if this process wrote them."""
+        """Remove a table if it exists. Its files are deleted only if this run wrote them."""
         self._dropped |= self._folders_of(name)
         self._tables.pop(name, None)
 
@@ -209,13 +269,33 @@ class Transaction(Snapshot):
         self._written.append(folder)
         return folder
 
-    def _write(self, name: str, frame: DataFrame) -> OwnedLocation:
+    def _write(self, name: str, frame: DataFrame, sorted_by: str | None = None) -> OwnedLocation:
         folder = self._new_folder(name)
-        frame.write.parquet(folder.uri)
+        (frame.sortWithinPartitions(sorted_by) if sorted_by else frame).write.parquet(folder.uri)
         return folder
 
+    def _compact(self, name: str, sorted_by: str | None = None) -> None:
+        """Make room for another part by merging the small ones.
+
+        A part is merged only with at least its own size of others, so over the life of a table a
+        row is rewritten a logarithmic number of times.
+        """
+        if self.part_count(name) < MAX_PARTS:
+            return
+        sized = sorted(((self._namespace._data / part).size(), part) for part in self._parts(name))
+        sizes, parts = map(list, zip(*sized))
+        outweighed = [n + 1 for n, total in enumerate(accumulate(sizes)) if total >= 2 * sizes[n]]
+        count = max([2, *outweighed])
+        merged = self._write(name, self._read(name, parts[:count]), sorted_by)
+        self._record(name, self._schema(name), [*parts[count:], merged.name])
+
     def _record(self, name: str, schema: StructType, parts: list[str]) -> None:
-        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
+        self._tables[name] = {
+            "schema": schema.toNullable().jsonValue(),
+            "parts": parts,
+            "retired": [file for file in self._retired(name) if file.rpartition("/")[0] in parts],
+            "changed": self.version + 1,
+        }
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:
         if name in self and (stored := self._schema(name).simpleString()) != schema.simpleString():
@@ -232,7 +312,9 @@ class Transaction(Snapshot):
         except FileExistsError as error:
             self._discard()
             raise ConcurrentWriteError(f"another writer committed {error}") from error
-        own_folders = self._namespace._own_folders
-        own_folders.update({folder.name: folder for folder in self._written})
-        for name in (self._dropped - self._folders_in_use()) & own_folders.keys():
-            own_folders.pop(name).remove()
+        written = {folder.name: folder for folder in self._written}
+        _own_folders.update(written)
+        for name in (self._used_before | written.keys()) - self._folders_in_use():
+            folder = _own_folders.pop(name, None)
+            if folder and name in self._dropped:
+                folder.remove()

@@ -1,6 +1,7 @@
 """Streams that only ever add rows: CSV lines, facts, first arrivals and tag-rating matches."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +12,30 @@ from reelstar.functions.measures import recommends_flag
 from reelstar.operators.frames import union_all, where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.plans.build import store_lookups
-from reelstar.plans.fact import FACT_COLUMNS, FACT_NAMES, movie_keys
-from reelstar.plans.landing import QUARANTINE, append_lines
-from reelstar.plans.staging import DELIVERY_STAGING
+from reelstar.plans.fact import FACT_COLUMNS, FACT_NAMES, has_versions, movie_keys
+from reelstar.plans.landing import append_lines
+from reelstar.plans.staging import STREAM_STAGING
 from reelstar.sources.namespace import Namespace, Transaction
 from reelstar.sources.tables import read_sources, stream_table
 from reelstar.streaming.arrivals import track_arrivals
 from reelstar.streaming.runner import start_stream
 
+STREAM_QUARANTINE = "stream_quarantine"
 STREAMED_FACTS = "streamed_facts"
 UNRESOLVED = "unresolved_ratings"
 UNIQUE_RATINGS = "unique_ratings"
 MATCHES = "tag_rating_matches"
 
 FACT_DIMENSIONS = ("dim_users", "dim_movies", "dim_genres", "dim_tags")
+_FACT_LOOKUPS = ("stream_user_lookup", "stream_movie_lookup")
 
 
 def start_csv_ingest(
     landing_lines: DataFrame, namespace: Namespace, interval: str | None = None
 ) -> StreamingQuery:
     """Send each arriving CSV line to its typed staging table or to the quarantine."""
-    return start_stream(landing_lines, namespace, "csv_ingest", append_lines, interval)
+    write = partial(append_lines, staging=STREAM_STAGING, quarantine=STREAM_QUARANTINE)
+    return start_stream(landing_lines, namespace, "csv_ingest", write, interval)
 
 
 def start_fact_append(
@@ -59,12 +63,14 @@ def start_dedup(
 
 
 def match_tags_to_ratings(
-    tags: DataFrame, ratings: DataFrame, within: timedelta = timedelta(hours=1)
+    tags: DataFrame, ratings: DataFrame, within: timedelta = timedelta(hours=1), salts: int = 8
 ) -> DataFrame:
     """Pair tags and ratings of the same user and movie that lie at most ``within`` apart.
 
     Works on streams and on tables. A time slot joins along with the ids, so a busy user and movie
-    are spread over many state keys and each row meets only its neighbours in time.
+    are spread over many state keys and each row meets only its neighbours in time. Spark cannot
+    split a hot key of a join with state, so the ratings within a slot are also dealt out over
+    ``salts`` keys, to each of which the far fewer tags are copied.
     """
     margin, width = F.lit(within), 2 * within
     earliest, latest = F.col("created_at") - margin, F.col("created_at") + margin
@@ -73,15 +79,17 @@ def match_tags_to_ratings(
         where_present(tags, "user_id", "movie_id", "created_at")
         .withColumnsRenamed({"id": "tag_id", "tags": "tag_name"})
         .withColumn("slot", F.explode(slots))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     ratings = (
         where_present(ratings, "user_id", "movie_id", "rated_at")
         .withColumnRenamed("id", "rating_id")
         .withColumn("slot", time_slot(F.col("rated_at"), width))
+        .withColumn("salt", F.pmod(F.hash("rating_id", "rated_at", F.spark_partition_id()), salts))
     )
     ids = ["tag_id", "rating_id", "user_id", "movie_id"]
     return (
-        tags.join(ratings, ["user_id", "movie_id", "slot"])
+        tags.join(ratings, ["user_id", "movie_id", "slot", "salt"])
         .where(F.col("rated_at").between(earliest, latest))
         .select(*ids, "tag_name", "rating", "created_at", "rated_at")
     )
@@ -104,10 +112,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = N
     namespace = Namespace(spark, target)
     start_csv_ingest(stream_table(spark, data_dir, "landing_lines"), namespace).awaitTermination()
     stored = namespace.snapshot()
-    loaded = DELIVERY_STAGING.rows(stored, "line_id").select(
+    loaded = STREAM_STAGING.rows(stored, "line_id").select(
         "line_id", "table_name", F.lit("loaded").alias("outcome"), F.col("id").alias("record_id")
     )
-    rejected = stored.table(QUARANTINE).select(
+    rejected = stored.table(STREAM_QUARANTINE).select(
         "line_id", "table_name", F.col("reason").alias("outcome")
     )
     return union_all([loaded, rejected])
@@ -142,9 +150,17 @@ def stream_tag_rating_match(
     return namespace.table(MATCHES)
 
 
-def _append_facts(change: Transaction, ratings: DataFrame) -> None:
-    """Both lookups have one row per id, so a rating that only half resolves is not repeated."""
+def _refresh_lookups(change: Transaction) -> None:
+    """Store the lookups unless they are newer than all dimensions.
+
+    Both have one row per id, so a rating that only half resolves is not repeated.
+    """
+    newest = max(map(change.last_changed, FACT_DIMENSIONS))
+    if all(name in change and change.last_changed(name) > newest for name in _FACT_LOOKUPS):
+        return
     dim_users, *movie_dimensions = (change.table(name) for name in FACT_DIMENSIONS)
+    if has_versions(dim_users):
+        dim_users = dim_users.where(F.isnull("valid_to"))
     users = dim_users.groupBy("dim_userID").agg(F.count("*").alias("user_rows"))
     movies = (
         movie_keys(*movie_dimensions)
@@ -153,6 +169,13 @@ def _append_facts(change: Transaction, ratings: DataFrame) -> None:
         .groupBy("dim_movieID")
         .agg(F.collect_list(F.struct("dim_genreID", "dim_tagID", "movie_rows")).alias("keys"))
     )
+    for name, lookup in zip(_FACT_LOOKUPS, (users, movies)):
+        change.replace(name, lookup)
+
+
+def _append_facts(change: Transaction, ratings: DataFrame) -> None:
+    _refresh_lookups(change)
+    users, movies = map(change.table, _FACT_LOOKUPS)
     arrived = ratings.withColumnsRenamed(FACT_NAMES)
     matched = lookup_join(arrived, users, "dim_userID", "left")
     matched = lookup_join(matched, movies, "dim_movieID", "left")

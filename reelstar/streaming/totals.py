@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstar.functions.dates import date_of
-from reelstar.functions.measures import TOTALS, mean_rating, rating_totals, rounded_mean, summed
+from reelstar.functions.measures import (
+    TOTALS,
+    exact_totals,
+    mean_rating,
+    rating_totals,
+    rounded_mean,
+    summed,
+)
 from reelstar.operators.frames import where_present
 from reelstar.operators.joins import lookup_join
 from reelstar.plans.dimensions import movie_genres
@@ -81,7 +88,7 @@ def start_rating_statistics(
     statistics = (
         where_present(ratings.select(F.inline(F.array(*subjects)), "rating"), "subject_id")
         .groupBy(*RATING_STATISTICS.key)
-        .agg(*rating_totals())
+        .agg(*exact_totals())
         .select(
             *RATING_STATISTICS.key,
             F.col("rating_rows").alias("num_of_ratings"),

@@ -28,6 +28,7 @@ SPARK_TYPES = {
     "DOUBLE": "double",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
 }
 
 at = datetime.fromisoformat
@@ -35,6 +36,8 @@ at = datetime.fromisoformat
 
 def sample_dir(scale: str) -> str:
     """The folder of the shared sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

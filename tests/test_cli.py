@@ -4,7 +4,7 @@ import pytest
 
 from reelstar.cli import main
 from reelstar.plans import sql
-from tests.exports import write_exports
+from tests.exports import EXPORTS, write_exports
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -31,6 +31,12 @@ def test_build_then_refresh_then_query(spark, tmp_path, capsys):
         (7, "Late"),
     ]
 
+    newer = write_exports(tmp_path / "newer", ratings=EXPORTS["ratings"].replace("\n4,", "\n44,"))
+    main(["build", newer, target])
+    main(["refresh", str(tmp_path / "landing"), target])
+    main(["sql", target, statement, "--output", str(tmp_path / "again")])
+    assert [row[0] for row in rows_of(spark.read.parquet(str(tmp_path / "again")))] == [1, 2, 5, 44]
+
 
 def test_any_job_can_be_run_by_name(awkward, namespace):
     main(["run", "plans.dimensions.dim_users", awkward, "--target", namespace.root.uri])

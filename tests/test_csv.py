@@ -2,20 +2,21 @@
 
 import gzip
 import os
+import re
 from random import Random
 
 import pytest
 
 from reelstar.plans import sql
-from reelstar.plans.build import load_staging
+from reelstar.plans.build import build_warehouse, load_staging
 from reelstar.plans.landing import csv_load_skip_bad_rows, csv_quarantine, record_landed_files
-from reelstar.plans.staging import BUILD_STAGING
+from reelstar.plans.staging import BUILD_STAGING, REJECTED_EXPORT_LINES
 from reelstar.schemas import SOURCE_TABLES, columns_of, schema_of
-from reelstar.sources.csv_files import read_csv, write_csv
+from reelstar.sources.csv_files import read_csv, read_records, write_csv
 from reelstar.sources.csv_records import parse_records
 from reelstar.sources.tables import conform, read_table
 from tests.awkward import TEXTS, awkward_tables, csv_record
-from tests.exports import write_exports
+from tests.exports import EXPORTS, write_exports
 from tests.support import assert_matches_sql, at, frame_of, in_order, rows_of, write_tables
 
 HARD_TEXTS = [*TEXTS, "\n", "\r", "a\r", '"', '""', '"\n"', ",", "#x", "\ufeffx", "a\x1fb", '\\"']
@@ -94,6 +95,7 @@ def test_records_that_span_lines_may_also_span_splits(
     records = ['id,"two\nlines"', *map(csv_record, rows), ""]
     (tmp_path / "genres.csv").write_bytes(line_end.join(records).encode("utf-8-sig"))
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.maxPartitionNum", 3)
     assert load(spark, tmp_path, "genres") == without_empty_text(rows)
 
 
@@ -121,11 +123,49 @@ def test_one_bad_record_fails_the_read(spark, tmp_path, table, records, reason):
         load(spark, tmp_path, table)
 
 
+@pytest.mark.parametrize("table, record", [("ratings", "1,2,3,4,"), ("genres", "1,Caper")])
+@pytest.mark.parametrize("line", ["", "  ", "\t", "\x01\x02"])
+def test_a_line_that_shows_nothing_is_malformed_too(spark, tmp_path, table, record, line):
+    (tmp_path / f"{table}.csv").write_text(f"header\n{record}\n{line}\n{record}\n")
+    with pytest.raises(Exception, match="field_count"):
+        load(spark, tmp_path, table)
+
+
+def test_records_among_bad_lines_are_those_that_reading_in_order_finds(spark, configure, tmp_path):
+    shapes = ['1,"', '1,"', '1,"', '2,"open', 'shut"', '"', "3,plain", "", 'x,"', 'a""b', "é" * 130]
+    lines = ["id,name", *Random(6).choices(shapes, k=4200)]
+    good = re.compile(r'\d*,([^",\n]{0,255}|"([^"]|""){0,255}")')
+    expected, start = [], 1
+    while start < len(lines):
+        ends = range(start + 1, min(start + 40, len(lines) + 1))
+        end = next((end for end in ends if good.fullmatch("\n".join(lines[start:end]))), None)
+        expected.append((start + 1, "\n".join(lines[start : end or start + 1]), end is not None))
+        start = end or start + 1
+
+    (tmp_path / "genres.csv").write_text("\n".join(lines) + "\n", "utf-8")
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    records = read_records(spark, str(tmp_path), ["genres"])
+    assert rows_of(records.selectExpr("line_no", "raw_line", "reason IS NULL")) == expected
+
+
+def test_a_lenient_build_keeps_bad_lines_and_records_that_span_lines(spark, tmp_path):
+    genres = EXPORTS["genres"] + '7,"unclosed\n8,"two\nlines"\n\n'
+    source = write_exports(tmp_path, genres=genres, ratings=EXPORTS["ratings"] + "8,1,10,five,\n")
+    star = build_warehouse(spark, source, skip_bad_rows=True)
+    assert rows_of(star.table("dim_genres"))[4:] == [(8, "two\nlines")]
+    assert rows_of(star.table(REJECTED_EXPORT_LINES).drop("file_name")) == [
+        ("genres", 6, '7,"unclosed', "bad_quotes"),
+        ("genres", 9, "", "field_count"),
+        ("ratings", 9, "8,1,10,five,", "bad_integer"),
+    ]
+    assert not [name for name in star.names() if "staging" in name]
+
+
 def test_a_failed_load_stages_nothing(spark, namespace, tmp_path):
     source = write_exports(tmp_path / "exports", ratings="header\n1,2,3,four,\n")
     with pytest.raises(Exception, match="bad_integer"):
         load_staging(spark, source, namespace.root.uri)
-    assert namespace.snapshot().names() == namespace.superseded_folders() == []
+    assert namespace.snapshot().names() == namespace.superseded_paths() == []
 
 
 def test_header_only_files_give_empty_tables(spark, tmp_path):

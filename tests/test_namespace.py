@@ -1,12 +1,13 @@
 """Publishing tables, and scratch space."""
 
+from operator import methodcaller
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelstar.sources.namespace import ConcurrentWriteError, Namespace, TableExistsError
+from reelstar.sources.namespace import MAX_PARTS, ConcurrentWriteError, Namespace, TableExistsError
 from reelstar.sources.scratch import materialize, scratch_scope, shared_folder
 from reelstar.streaming.keyed_table import KeyedTable
 from tests.support import rows_of
@@ -25,7 +26,7 @@ def test_tables_appear_together_and_old_snapshots_stay_readable(spark, namespace
         assert namespace.snapshot().names() == ["a"]
     assert [namespace.table(name).count() for name in "ab"] == [3, 4]
     assert before.table("a").count() == 1
-    assert len(namespace.superseded_folders()) == 1
+    assert len(namespace.superseded_paths()) == 1
 
 
 def test_a_refused_create_undoes_its_whole_transaction(spark, namespace):
@@ -44,8 +45,10 @@ def test_the_second_of_two_writers_loses(spark, namespace):
     assert (namespace.table("a").count(), len(folders(namespace))) == (2, 1)
 
 
-def test_dropping_deletes_only_what_this_process_wrote(spark, namespace):
-    Namespace(spark, namespace.root.uri).store("theirs", spark.range(1))
+def test_dropping_deletes_only_what_this_run_wrote(spark, namespace, monkeypatch):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr("reelstar.sources.namespace._own_folders", {})
+        Namespace(spark, namespace.root.uri).store("theirs", spark.range(1))
     theirs = folders(namespace)
     namespace.store("ours", spark.range(1))
     with namespace.transaction() as change:
@@ -74,7 +77,7 @@ def test_writes_that_would_corrupt_a_table_are_refused(spark, namespace):
 
 
 def test_a_keyed_table_is_right_before_and_after_compaction(spark, namespace):
-    table, expected = KeyedTable("current", ("key",), max_parts=2), None
+    table, expected = KeyedTable("current", ("key",), max_growth=1), None
     for state in [{None: 1, 1: 1, 2: 2}, {None: 2, 1: 1}, {1: 3, 2: 2}, {1: 3}, {None: 4}]:
         new = spark.createDataFrame(list(state.items()), "key bigint, value bigint")
         with namespace.transaction() as change:
@@ -84,6 +87,45 @@ def test_a_keyed_table_is_right_before_and_after_compaction(spark, namespace):
         assert namespace.snapshot().part_count("current") <= 2
 
 
+def test_many_small_appends_leave_few_parts_and_spare_the_large_one(spark, namespace):
+    large = set(namespace.store("log", spark.range(100, 200_000)).inputFiles())
+    for number in range(100):
+        with namespace.transaction() as change:
+            change.append("log", spark.range(number, number + 1, numPartitions=1))
+            assert change.part_count("log") <= MAX_PARTS
+    log = namespace.table("log")
+    assert large < set(log.inputFiles()) and log.count() == log.distinct().count() == 200_000
+
+
+@pytest.mark.parametrize("room, spared_files", [(100, 2), (1, 0)])
+def test_an_update_rewrites_only_the_files_it_affects(
+    spark, namespace, monkeypatch, room, spared_files
+):
+    def files():
+        return {*namespace.table("a").select("_metadata.file_name").distinct().collect()}
+
+    monkeypatch.setattr("reelstar.sources.namespace.MAX_RETIRED_FILES", room)
+    namespace.store("a", spark.range(40, numPartitions=4))
+    before = files()
+    for doomed in (F.col("id") == 5, F.col("id") == 6, F.col("id") == 35, F.lit(False)):
+        with namespace.transaction() as change:
+            change.update("a", methodcaller("where", doomed), methodcaller("where", ~doomed))
+    assert rows_of(namespace.table("a")) == [(n,) for n in range(40) if n not in (5, 6, 35)]
+    assert len(files() & before) == spared_files
+    assert namespace.snapshot(1).table("a").count() == 40
+
+
+def test_looking_up_one_key_skips_most_of_a_keyed_table(spark, namespace, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table, keys = KeyedTable("current", ("key",)), spark.range(600_000, numPartitions=1)
+    with namespace.transaction() as change:
+        table.upsert(change, keys.select((F.col("id") * 7919 % 600_000).alias("key")))
+    found = table.read(namespace.snapshot(), matching=spark.range(77, 78).toDF("key"))
+    assert found.collect() == [(77,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()

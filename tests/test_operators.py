@@ -9,9 +9,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelstar.functions.measures import rounded_mean
+from reelstar.functions.measures import exact_totals, rounded_mean
 from reelstar.operators import merge
-from reelstar.operators.cooccurrence import pair_counts
+from reelstar.operators.cooccurrence import pair_counts, tile_rows
 from reelstar.operators.graph import BipartiteGraph, find_roots
 from reelstar.operators.hot_keys import find_hot_keys
 from reelstar.operators.itemsets import frequent_itemsets
@@ -52,6 +52,20 @@ def test_pair_counts(spark, skewed_groups, min_together, tile_work):
     )
 
 
+def test_hundreds_of_blocks_shuffle_no_more_rows_than_there_are_memberships(spark):
+    random = Random(4)
+    memberships = memberships_of(spark, {g: random.sample(range(3000), 60) for g in range(500)})
+    tiles, blocks = tile_rows(memberships, ["owner"], "item", min_together=3, tile_work=4500)
+    assert blocks == 400 and tiles.count() <= memberships.count()
+
+
+def test_a_group_too_long_for_one_list_is_divided(spark):
+    groups = {1: range(90), 2: range(0, 90, 2), 3: range(0, 90, 3), 4: (1, 2)}
+    counts = Counter(pair for items in groups.values() for pair in combinations(items, 2))
+    found = pair_counts(memberships_of(spark, groups), "owner", "item", 2, tile_work=40)
+    assert rows_of(found) == in_order((*pair, n) for pair, n in counts.items() if n > 1)
+
+
 def test_groups_that_hold_every_item_are_not_multiplied_out(spark):
     """Multiplying out the two large groups would take 10¹¹ products."""
     everything = spark.range(600_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
@@ -160,18 +174,21 @@ def test_means_are_rounded_exactly_with_halves_away_from_zero(spark):
     assert means == [*map(float, exact), None]
 
 
+def test_means_of_the_largest_ratings_do_not_overflow(spark):
+    rows = [(1, 10**17), (2, 2**63 - 1), (2, 2**63 - 1), (3, -(2**63))]
+    totals = spark.createDataFrame(rows, "id long, rating long").groupBy("id").agg(*exact_totals())
+    assert rows_of(totals.select(rounded_mean())) == [(-(2.0**63),), (1e17,), (2.0**63,)]
+
+
 def test_the_three_kinds_of_history(spark):
     first, second = at("2024-01-01"), at("2024-03-10 02:30")
     members = [(1, "Educator"), (2, "Artist"), (4, None)]
     stored = spark.createDataFrame(members, "id bigint, job string")
     snapshot = spark.createDataFrame([(1, "Writer"), (3, None), (4, None)], stored.schema)
     assert rows_of(merge.unseen_members(stored, snapshot, "id")) == [(3, None)]
-    assert rows_of(merge.upsert_with_action(stored, snapshot, "id")) == [
-        (1, "Writer", "updated"),
-        (2, "Artist", "kept"),
-        (3, None, "inserted"),
-        (4, None, "updated"),
-    ]
+    overwritten = [(1, "Writer"), (2, "Artist"), (4, None)]
+    assert rows_of(merge.overwrite(stored, snapshot, "id")) == overwritten
+    assert rows_of(merge.upsert(stored, snapshot, "id")) == in_order([*overwritten, (3, None)])
     history = merge.open_versions(stored, "id", ["job"], first)
     opened = merge.next_versions(history, snapshot, "id", ["job"], second)
     assert rows_of(merge.add_versions(history, opened, "id")) == [

@@ -12,7 +12,8 @@ from reelstar.plans.fact import build_fact
 from reelstar.plans.landing import parse_lines, rejected_lines
 from reelstar.reports import dashboard, users
 from reelstar.sources.tables import read_table
-from tests.support import plan_of
+from reelstar.streaming.feeds import match_tags_to_ratings
+from tests.support import at, frame_of, plan_of
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_a_report_reads_only_what_it_needs(spark, awkward, configure):
     plan = plan_of(dashboard.avg_rating_by_year(spark, awkward))
     (scan,) = [line for line in plan.splitlines() if "ratings.parquet" in line]
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:bigint,rated_at:" in scan
-    assert "IsNotNull(rated_at)" in scan
+    assert all(f"IsNotNull({name})" in scan for name in ("rated_at", "user_id", "movie_id"))
     assert "tags.parquet" not in plan and "zip_code" not in plan and "title" not in plan
 
 
@@ -90,3 +91,14 @@ def test_ordinary_users_are_sessionized_in_one_shuffle(spark, awkward):
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, awkward):
     plan = plan_of(rejected_lines(parse_lines(read_table(spark, awkward, "landing_lines"))))
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_one_user_movie_and_hour_are_matched_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 40)
+    noon = at("2024-01-01 12:00")
+    ratings = frame_of(spark, "ratings", [(n, 1, 1, 5, noon) for n in range(4000)])
+    matches = match_tags_to_ratings(frame_of(spark, "tags", [(1, 1, 1, "hot", noon)]), ratings)
+    per_task = [count for _, count in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 1400

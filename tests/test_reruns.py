@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelstar.plans import history, incremental, landing, refresh, sql
-from reelstar.plans.staging import DELIVERY_STAGING
+from reelstar.plans import extracts, history, incremental, landing, purge, refresh, sql
+from reelstar.plans.staging import WHOLE_FILE_STAGING
 from reelstar.sources.locations import Location
 from reelstar.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, rows_of
@@ -17,6 +17,8 @@ JOBS = [
     (refresh.warehouse_refresh, sql.FACT_AFTER_REFRESH, 1),
     (incremental.fact_incremental_load, sql.FACT_AFTER_TWO_LOADS, 2),
     (incremental.late_member_recovery, sql.PARKED_RATINGS, 1),
+    (extracts.warehouse_history_load, sql.FACT_WITH_HISTORY, 2),
+    (purge.warehouse_user_purge, sql.FACT_AFTER_PURGE, 2),
     (history.dim_movies_type0, sql.MOVIES_AS_FIRST_SEEN, 2),
     (history.dim_tags_type0, sql.TAGS_AFTER_TWO_LOADS, 2),
     (history.dim_dates_type1, sql.DAY_TYPES, 2),
@@ -57,7 +59,7 @@ def test_files_loaded_day_by_day_give_the_same_ledger(spark, awkward, namespace)
     for day in (1, 2, 3):
         ledger = landing.load_whole_files(namespace, lines.where(F.day("landed_at") <= day))
     assert_matches_sql(ledger, awkward, sql.DELIVERY_LEDGER)
-    staged = DELIVERY_STAGING.rows(namespace.snapshot(), "file_name", "landed_at")
+    staged = WHOLE_FILE_STAGING.rows(namespace.snapshot(), "file_name", "landed_at")
     loaded = ledger.where("rows_loaded > 0").select(*landing.DELIVERY, "rows_loaded")
     assert rows_of(staged.groupBy(landing.DELIVERY).count()) == rows_of(loaded)
 

@@ -13,7 +13,7 @@ from reelstar.plans.incremental import fact_incremental_load
 from reelstar.plans.staging import stage_csv
 from reelstar.quality import integrity
 from reelstar.reports import dashboard
-from reelstar.reports.facts import facts_from_star
+from reelstar.reports.facts import pairs_from_star
 from reelstar.sources.namespace import Namespace
 from tests.exports import EXPORTS, write_exports
 from tests.support import at, frame_of, rows_of
@@ -81,7 +81,7 @@ def test_fact_statistics_include_ratings_that_give_no_fact(star):
 
 
 def test_reports_come_in_display_order(star):
-    facts = facts_from_star(star)
+    facts = pairs_from_star(star)
     assert [list(map(tuple, report.run(facts).collect())) for report in dashboard.REPORTS] == [
         [("AM", "F", 2), ("PM", "M", 2)],
         [
@@ -105,7 +105,7 @@ def test_a_build_keeps_its_source_and_removes_its_staging(spark, star, tmp_path)
     built = build.build_warehouse(spark, source, str(target))
     assert {file.stem: file.read_text("utf-8") for file in Path(source).iterdir()} == EXPORTS
     assert built.names() == sorted([*build.LOOKUPS, build.FACT])
-    assert Namespace(spark, str(target)).superseded_folders() == []
+    assert Namespace(spark, str(target)).superseded_paths() == []
     assert contents(built) == contents(star)
 
 
@@ -129,6 +129,8 @@ def test_a_failed_rebuild_is_invisible_and_resumes_where_it_stopped(
     finished = build.rebuild(restarted, stage=fail, build_id="nightly")
     assert contents(finished) == contents(star)
     assert finished.names() == star.names()
+    stored = [folder.name for folder in Path(namespace.root.uri).glob("data/*")]
+    assert not [name for name in stored if "staging" in name or "routed" in name]
 
 
 def test_the_audit_passes_a_sound_star_and_counts_each_kind_of_damage(spark, namespace, tmp_path):
@@ -169,7 +171,7 @@ def test_plain_sql_on_the_published_tables_agrees_with_the_reports(spark, star):
         measures = ["count(fact_ratingID)"] * bool(report.count) + ["avg(rating)"] * report.has_mean
         columns = ", ".join([*report.groups, *measures])
         by_hand = spark.sql(f"SELECT {columns} FROM {everything} GROUP BY ALL")
-        assert rows_of(by_hand) == rows_of(report.run(facts_from_star(star)))
+        assert rows_of(by_hand) == rows_of(report.run(pairs_from_star(star)))
 
 
 def test_sunday_first_numbering_shifts_the_names(spark):
