@@ -25,7 +25,9 @@ _WORDING_CUES = (
     "contribut", "notice", "purpose", "provided", "without", "copy",
 )
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*|\.lesser)?(\.(md|txt|rst))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-_][^/.]*|\.lesser)?(\.(md|txt|rst))?$"
+)
 _CUE_LINE = rf"(?=[^\n]*?(?:{'|'.join(_LICENSE_CUES + _WORDING_CUES)}))[^\n]*+\n?"
 _HEADER = rf"(?md)^(?:{_CUE_LINE})++"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
@@ -73,10 +75,11 @@ def scan_licenses(
 def _scanned(files: DataFrame) -> DataFrame:
     """Each file's place and the passages to compare: first the whole, if any, then each header."""
     path, text, headers = F.col("path"), F.col("text"), F.col("headers")
-    lowered = files.select("doc_id", path.cast("string"), F.lower(text.cast("string")).alias("text"))
+    lowered = files.select("doc_id", path.cast("string"), F.lower(text).alias("text"))
     has_cue = F.greatest(*[text.contains(cue) for cue in _LICENSE_CUES])
     found = F.when(has_cue, F.regexp_extract_all(text, F.lit(_HEADER), 0)).otherwise(F.array())
-    whole = F.when(path.rlike(_LICENSE_FILE), text).when(F.size(headers) > 1, F.concat_ws(" ", headers))
+    all_headers = F.when(F.size(headers) > 1, F.concat_ws(" ", headers))
+    whole = F.when(path.rlike(_LICENSE_FILE), text).otherwise(all_headers)
     steps = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
     return lowered.withColumn("headers", found).select(
         F.monotonically_increasing_id().alias("row"),
@@ -142,10 +145,11 @@ def _inherited_by_folder(files: DataFrame) -> DataFrame:
     """What each ``folder`` inherits from the nearest licence file in it or above it."""
     grant = F.struct("license", "similarity", F.col("path").alias("inherited_from"))
     weak = F.col("license").isin(RESERVED, UNRECOGNISED)
+    precedence = F.struct(weak, -F.zeroifnull("similarity"), "path", "license")
     declared = (
         files.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.min_by(grant, F.struct(weak, -F.col("similarity"), "path", "license")).alias("grant"))
+        .agg(F.min_by(grant, precedence).alias("grant"))
     )
     ancestors = (
         files.select("folder")

@@ -29,8 +29,9 @@ windows AS (
     FROM (SELECT item_id, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0
 ),
 places AS (
-    SELECT n, i, list(word) OVER (PARTITION BY n ORDER BY i ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-        AS ahead
+    SELECT n, i, list(word) OVER (
+        PARTITION BY n ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
     FROM (SELECT n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM texts)
 ),
 hits AS (

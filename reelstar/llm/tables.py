@@ -7,7 +7,7 @@ HELD_OUT_FOLD = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages``, with the columns it was stored with."""
+    """``documents``, ``labels``, ``benchmark`` or ``pages``, with all its stored columns."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

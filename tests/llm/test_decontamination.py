@@ -67,4 +67,5 @@ def test_a_text_longer_than_a_shard_is_searched_to_its_end(spark):
 
 def test_an_empty_benchmark_finds_nothing(spark):
     docs = documents_of(spark, ["some words", None])
-    assert rows_of(decontamination.drop_contaminated(docs, benchmark_of(spark, []))) == rows_of(docs)
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, []))
+    assert rows_of(kept) == rows_of(docs)

@@ -65,7 +65,8 @@ def test_the_chain_visits_seatings_as_often_as_the_restaurant_process_makes_them
         tables = drawn.reshape(-1, 2)
     visits = Counter(map(tuple, tables.tolist()))
     for seating, weight in exact.items():
-        assert visits[seating] / len(tables) == pytest.approx(weight / sum(exact.values()), abs=0.01)
+        chance = weight / sum(exact.values())
+        assert visits[seating] / len(tables) == pytest.approx(chance, abs=0.01)
 
 
 @pytest.mark.parametrize("appeal", [0.01, 3.0, 60.0, 300.0, 1e5])

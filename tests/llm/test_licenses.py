@@ -51,7 +51,8 @@ def test_similar_licences_are_told_apart_in_reflowed_headers(spark):
         "The pilot lost a licence after flying under the bridge without permission.": None,
         "licence\n" * 30_000: None,
     }
-    assert [row.license for row in scan(spark, [("a.c", text) for text in cases])] == [*cases.values()]
+    found = scan(spark, [("a.c", text) for text in cases])
+    assert [row.license for row in found] == list(cases.values())
 
 
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark):

@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_odd_rows_come_through_once_or_not_at_all(spark, odd_corpus):
     kept = rows_of(corpus_pipeline.run(spark, odd_corpus).select("doc_id"))
-    assert [doc_id for (doc_id,) in kept if doc_id not in (7, 8, 9, 12)] == [-7, -7, 4, 6, 13, 17, None]
+    partly_foreign = (7, 8, 9, 12)
+    assert [n for (n,) in kept if n not in partly_foreign] == [-7, -7, 4, 6, 13, 17, None]
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):

@@ -46,4 +46,5 @@ def test_several_shards_learn_three_classes_from_the_parts_of_unseen_words(spark
 def test_without_examples_all_classes_are_equally_likely(spark):
     docs = documents_of(spark, [None, "words"])
     model = quality.train_classifier(docs, docs.withColumn("label", F.lit(7)))
-    assert rows_of(docs.select(quality.class_probabilities(spark, "text", model)[1])) == [(0.5,)] * 2
+    chances = docs.select(quality.class_probabilities(spark, "text", model))
+    assert rows_of(chances) == [([0.5, 0.5],)] * 2
