@@ -64,10 +64,9 @@ def write_tables(data_dir: Path, **rows: Sequence[tuple]) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each input table."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
