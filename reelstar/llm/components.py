@@ -11,24 +11,24 @@ from reelstar.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of the links ``a``, ``b``, with the smallest that it reaches as its ``root``.
 
-    In each round all nodes attach to their smallest neighbour and the resulting trees shrink to
-    their roots, which at least halves the linked nodes in two rounds. A hub is only ever aggregated
-    or looked up, and every round is stored, so a lost executor costs one step.
+    In each pass all nodes attach to their smallest neighbour and the resulting trees shrink to
+    their roots, which at least halves the linked nodes in two passes. A hub is only ever aggregated
+    or looked up, and every pass is stored, so a lost executor costs one step.
     """
     smaller, larger = F.least("a", "b"), F.greatest("a", "b")
     links = materialize(links)
-    rounds = []
+    levels = []
     while not links.isEmpty():
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), smaller.alias("parent"))
         roots = find_roots(materialize(offers.groupBy("node").agg(F.min("parent").alias("parent"))))
-        rounds.append(roots)
+        levels.append(roots)
         between = _renamed(_renamed(links, "a", roots), "b", roots).where(smaller < larger)
         links = materialize(between.select(smaller.alias("a"), larger.alias("b")).distinct())
-    if not rounds:
+    if not levels:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    components = rounds.pop()
-    while rounds:
-        components = _renamed(rounds.pop(), "root", components)
+    components = levels.pop()
+    while levels:
+        components = _renamed(levels.pop(), "root", components)
     return components
 
 

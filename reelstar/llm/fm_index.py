@@ -87,7 +87,7 @@ class FMIndex:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort all suffixes by prefix doubling. Each round handles only those that are still tied."""
+    """Sort all suffixes by prefix doubling. Each pass handles only those that are still tied."""
     order, tied = np.arange(len(symbols)), np.arange(len(symbols))
     rank = symbols.astype(np.int64)
     known = 1

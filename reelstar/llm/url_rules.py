@@ -1,7 +1,7 @@
 """Judging URLs by a list of hosts and paths, and the unlisted ones by mined association rules.
 
-FP-growth finds the combinations of URL tokens that go with a block in labelled URLs. Rules with
-enough support and confidence are then matched through an index from tokens to rules.
+FP-growth finds the combinations of tokens that are frequent among URLs labelled as blocked. Those
+with enough support and confidence become rules, matched through an index from tokens to rules.
 """
 
 import math
@@ -42,6 +42,7 @@ SEED_WORDS = ("bets", "betting", "casino", "poker", "porn", "xxx", "pills", "via
 # FP-growth holds its frequent items in every task, so more than this many are refused.
 MAX_FREQUENT_TOKENS = 20_000
 
+_LONGEST_TRANSACTION = 12
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _RULES_SCHEMA = "tokens array<string>, support double, confidence double"
 
@@ -102,50 +103,43 @@ def weak_labels(
 
 def mine_block_rules(
     labelled: DataFrame,
-    min_support: float = 0.01,
+    min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_urls: int = 5,
-    max_tokens: int = 12,
+    max_length: int = 3,
 ) -> DataFrame:
-    """The ``tokens`` that together predict a block, with their ``support`` and ``confidence``.
+    """All sets of up to ``max_length`` ``tokens`` that predict a block, and contain no shorter one.
 
     ``labelled`` has ``url`` and ``verdict``; rows that lack either are ignored, and repeats count
-    once. A rule must cover ``min_support`` of the URLs and ``min_urls`` of them, and is left out if
-    a shorter rule already covers it. A URL is described by its ``max_tokens`` frequent tokens that
-    point most to a block, because *n* tokens that always occur together form 2^n itemsets.
+    once. A rule's ``support`` is the share of the URLs that match it and are blocked, and
+    there must be ``min_urls`` of them. Its ``confidence`` is their share of all that match.
     """
-    blocked = F.col("verdict") == BLOCK
     examples = labelled.select("url", "verdict").dropna().distinct()
-    examples = materialize(examples.select(tokens_of(F.col("url")).alias("tokens"), "verdict"))
+    is_blocked = (F.col("verdict") == BLOCK).alias("blocked")
+    examples = materialize(examples.select(tokens_of(F.col("url")).alias("tokens"), is_blocked))
     total = examples.count()
     needed = max(math.ceil(min_support * total), min_urls)
-    frequent = (
-        examples.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(F.count_if(blocked).alias("blocks"), F.count("*").alias("urls"))
-        .where(F.col("blocks") >= needed)
-        .orderBy(F.desc(F.col("blocks") / F.col("urls")), F.desc("blocks"), "token")
-        .limit(MAX_FREQUENT_TOKENS + 1)
-        .collect()
-    )
-    if len(frequent) > MAX_FREQUENT_TOKENS:
-        raise ValueError(f"over {MAX_FREQUENT_TOKENS} tokens are frequent; raise min_support")
+    frequent = _frequent_tokens(examples.where("blocked"), needed)
     if not frequent:
         return labelled.sparkSession.createDataFrame([], _RULES_SCHEMA)
 
-    ranked = F.split(F.lit(" ".join(row.token for row in frequent)), " ")
-    described = F.slice(F.array_intersect(ranked, "tokens"), 1, max_tokens)
-    items = F.when(blocked, F.array_append(described, BLOCK)).otherwise(described)
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, minConfidence=min_confidence)
-    associations = miner.fit(examples.select(items.alias("items"))).associationRules
+    described = F.array_intersect(F.split(F.lit(" ".join(frequent)), " "), "tokens")
+    examples = examples.withColumn("tokens", described)
+    candidates = _frequent_sets(examples.where("blocked"), needed, max_length)
+    kinds = examples.groupBy("tokens").agg(
+        F.count_if("blocked").alias("blocks"), F.count("*").alias("urls")
+    )
+    blocks = F.col("blocks")
     rules = materialize(
-        associations.where(F.col("consequent")[0] == BLOCK).select(
-            F.sort_array("antecedent").alias("tokens"), "support", "confidence"
-        )
+        _matches(kinds.select(F.struct("blocks", "urls").alias("key"), "tokens"), candidates)
+        .groupBy("tokens")
+        .agg(F.sum("key.blocks").alias("blocks"), F.sum("key.urls").alias("urls"))
+        .where(blocks >= needed)
+        .withColumns({"support": blocks / total, "confidence": blocks / F.col("urls")})
+        .where(F.col("confidence") >= min_confidence)
+        .drop("blocks", "urls")
     )
-    covered = _matches(rules.select(F.col("tokens").alias("key"), "tokens"), rules)
-    redundant = covered.where(F.col("key") != F.col("tokens")).select(F.col("key").alias("tokens"))
-    return materialize(rules.join(redundant, "tokens", "anti"))
+    return materialize(_shortest(rules))
 
 
 def judge_urls(
@@ -179,6 +173,45 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group)
 
 
+def _frequent_tokens(examples: DataFrame, needed: int) -> list[str]:
+    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = counts.where(F.col("count") >= needed).take(MAX_FREQUENT_TOKENS + 1)
+    if len(frequent) > MAX_FREQUENT_TOKENS:
+        raise ValueError(f"over {MAX_FREQUENT_TOKENS} tokens are frequent; raise min_support")
+    return sorted(row.token for row in frequent)
+
+
+def _frequent_sets(examples: DataFrame, needed: int, max_length: int) -> DataFrame:
+    """Every set of up to ``max_length`` ``tokens`` that ``needed`` examples have, and maybe more.
+
+    FP-growth has no limit on length, and *n* tokens that occur together form 2^n sets. A long URL
+    is therefore replaced by all choices of ``max_length`` of its pairs of tokens, which together
+    contain each of its short sets.
+    """
+    is_long = F.size("tokens") > _LONGEST_TRANSACTION
+    nothing = {"items": F.slice("tokens", 1, 0), "at": F.lit(-1)}
+    chosen = examples.where(is_long).withColumns(nothing)
+    for _ in range(max_length):
+        beyond = F.size("tokens") + 2
+        following = F.sequence(F.least(F.col("at") + 2, beyond), beyond, F.lit(2))
+        chosen = chosen.withColumn("at", F.explode(following))
+        chosen = chosen.withColumn("items", F.concat("items", F.slice("tokens", F.col("at"), 2)))
+    whole = examples.where(~is_long).select("tokens")
+    transactions = materialize(chosen.select("items").union(whole))
+    model = FPGrowth(minSupport=(needed - 0.5) / transactions.count()).fit(transactions)
+    short = model.freqItemsets.where(F.size("items") <= max_length)
+    return materialize(short.select(F.sort_array("items").alias("tokens")))
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules of whose tokens no proper subset is a rule too."""
+    masks = F.sequence(F.lit(0), F.pow(2, F.size("tokens")).cast("int") - 2)
+    subset = F.filter("tokens", lambda _, at: F.getbit("mask", at) == 1)
+    parts = rules.select("tokens", F.explode(masks).alias("mask")).withColumn("part", subset)
+    implied = lookup_join(parts, rules.select(F.col("tokens").alias("part")), "part", "semi")
+    return rules.join(implied.select("tokens"), "tokens", "anti")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``key`` with every rule whose tokens are all among its ``tokens``.
 

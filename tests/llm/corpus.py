@@ -4,13 +4,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.sources.scratch import materialize
-from tests.support import in_order
+from tests.support import in_order, run_sql
 
 _LONG, _INT, _TEXT = pa.int64(), pa.int32(), pa.string()
 COLUMNS = {
@@ -106,7 +105,4 @@ def documents_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def corpus_sql(data_dir: str, sql: str) -> list[tuple]:
     """The sorted rows of a statement over the corpus tables."""
-    with duckdb.connect() as connection:
-        for table in COLUMNS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return in_order(connection.sql(sql).fetchall())
+    return in_order(run_sql(data_dir, sql))

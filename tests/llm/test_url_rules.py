@@ -65,8 +65,13 @@ def test_unseen_urls_are_blocked_if_they_have_all_tokens_of_a_rule(spark, mined)
     assert blocked == [*map(is_bad, unseen), False]
 
 
-def test_many_tokens_that_always_occur_together_do_not_explode(spark):
-    path = "/".join(f"step{number}" for number in range(60))
-    labelled = spark.range(20).selectExpr(f"'://h/{path}?' || id AS url", "'block' AS verdict")
-    rules = mine_block_rules(labelled, max_tokens=9).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 9
+def test_long_urls_neither_explode_nor_hide_a_rule(spark):
+    """Thirty tokens are in every URL, and only the first and the last together mean a block."""
+    steps = [f"step{number}" for number in range(30)]
+    ends = [(["a"], ["z"]), (["a"], []), ([], ["z"])] * 6
+    rows = [
+        (url_of(number, first + steps + last), "block" if first and last else "allow")
+        for number, (first, last) in enumerate(ends)
+    ]
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    assert rows_of(rules) == [(["path:a", "path:z"], 1 / 3, 1.0)]
