@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelstar.llm.arrays import binary_slices, offsets_of
+from reelstar.llm.arrays import binary_slices, offsets_of, run_starts
 
 
 def pack(columns: Sequence[np.ndarray], starts: Sequence[int] = (0,)) -> pa.BinaryArray:
@@ -20,18 +20,28 @@ def pack(columns: Sequence[np.ndarray], starts: Sequence[int] = (0,)) -> pa.Bina
     continues[np.asarray(starts, int)] = False
     rows[1:, 0] -= columns[0][:-1] * continues[1:-1]
     values = rows.ravel()
+    longer = np.flatnonzero(values > 127)
+    rest = values[longer] >> 7
     sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, 63, 7):
-        sizes += values >= 1 << bits
+    sizes[longer] += sum((rest >= 1 << bits).view(np.uint8) for bits in range(0, 56, 7))
     offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        more = values > 127
-        data[at] = values.astype(np.uint8) | more.view(np.uint8) << 7
-        values, at = values.compress(more) >> 7, at.compress(more) + 1
+    data, at = np.empty(offsets[-1], np.uint8), offsets[longer]
+    data[offsets[:-1]] = values.astype(np.uint8)
+    while len(rest):
+        data[at] |= 128
+        data[at + 1] = rest.astype(np.uint8)
+        more = np.flatnonzero(rest > 127)
+        rest, at = rest[more] >> 7, at[more] + 1
     return binary_slices(data, offsets[np.append(starts, len(rows)).astype(int) * len(columns)])
 
 
+def pack_by(owners: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The distinct owners, and the rows of each as one value. Rows keep their order."""
+    order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
+    starts = run_starts(owners[order])
+    return owners[order[starts]], pack([column[order] for column in columns], starts)
+
+
 def unpack(groups: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The ``width`` columns of the rows of all groups, one group after the other."""
     return unpack_groups(groups, width)[1]

@@ -16,12 +16,21 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm.arrays import positions_in, run_starts
+from reelstar.llm.arrays import offsets_of, positions_in, run_starts
 from reelstar.llm.blocks import block_slices, utf8
-from reelstar.llm.packing import pack, unpack, unpack_groups
+from reelstar.llm.packing import pack, pack_by, unpack, unpack_groups
 from reelstar.llm.pitman_yor import LanguageModel, Settings, fit_language_model, pair_keys
 from reelstar.llm.tables import held_out, read_corpus_table
-from reelstar.llm.word_pairs import PAIR_BLOCK_BYTES, in_text_order, pairs_of, shard_of
+from reelstar.llm.word_pairs import (
+    PAIR_BLOCK_BYTES,
+    WordIndex,
+    distinct_words,
+    halves,
+    in_text_order,
+    named,
+    pairs_of,
+    shard_of,
+)
 from reelstar.operators.joins import lookup_join
 
 HELD_OUT_FOLDS = 7
@@ -29,6 +38,8 @@ HELD_OUT_FOLDS = 7
 # Sums of logarithms travel as whole multiples of this.
 _UNIT = -(2.0**-32)
 
+_QUESTION_BYTES_AT_ONCE = 1 << 18
+
 _SERVER = ["shard", "copy"]
 _QUESTIONS = "shard long, copy long, block long, doc_ids array<long>, packed binary"
 _ANSWERS = "block long, doc_ids array<long>, packed binary"
@@ -38,7 +49,7 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
-    The tokens of a text are its words and its end, so a null or empty text has one. ``score`` is the
+    A text's tokens are its words and its end, so a null or empty text has one. ``score`` is the
     log10 probability of the text, with each token's probability averaged over the model's samples.
     ``base_score`` is that under add-one word frequencies, and ``n_known`` counts the tokens met in
     training. A model of no text at all knows only the unknown word, and scores everything 0.
@@ -89,30 +100,31 @@ def _ask(
     for docs in (b[block] for b in batches for block in block_slices(b["text"], PAIR_BLOCK_BYTES)):
         number = next(numbers)
         pairs = pairs_of(docs["text"], ranking.value)
-        rare, other = pairs.named(pairs.rare, pairs.other)
+        rare, order = halves(np.sort(pairs.rare << 32 | np.arange(len(pairs.rare))))
+        rare, other = named(pairs.ids, rare, pairs.other[order])
+        documents = np.repeat(np.arange(len(docs)), pairs.tokens_per_text)[order]
         shard = shard_of(rare, other, shards)
-        order = np.argsort(shard << 32 | pairs.rare)
-        starts = run_starts(shard[order])
-        documents = np.repeat(np.arange(len(docs)), pairs.tokens_per_text)
-        copies = -(-np.diff(starts, append=len(order)) // quota)
-        id_offsets = np.minimum(np.arange(len(starts) + 1, dtype=np.int32), 1) * len(docs)
+        asked, packed = pack_by(shard, [rare, other, documents])
+        copies = -(-np.bincount(shard)[asked] // quota)
+        id_offsets = np.minimum(np.arange(len(asked) + 1, dtype=np.int32), 1) * len(docs)
         yield pa.record_batch(
             {
-                "shard": shard[order[starts]],
+                "shard": asked,
                 "copy": np.random.default_rng(number).integers(copies),
-                "block": np.full(len(starts), number),
+                "block": np.full(len(asked), number),
                 "doc_ids": pa.ListArray.from_arrays(id_offsets, docs["doc_id"]),
-                "packed": pack([rare[order], other[order], documents[order]], starts),
+                "packed": packed,
             }
         )
 
 
 def _needed_keys(questions: pa.Table) -> pa.Table:
     """The keys of the shard's pairs, and of all words that the questions mention."""
-    keys = np.array(pair_keys(questions["shard"][0].as_py()))
+    words = np.empty(0, np.int64)
     for part in block_slices(questions["packed"]):
         rare, other, _ = unpack(questions["packed"][part], 3)
-        keys = pc.unique(np.concatenate([keys, rare, other >> 1])).to_numpy()
+        words = distinct_words(words, rare, other >> 1)
+    keys = np.append(words, pair_keys(questions["shard"][0].as_py()))
     server = {name: pa.repeat(questions[name][0], len(keys)) for name in _SERVER}
     return pa.table(server | {"key": keys})
 
@@ -132,43 +144,52 @@ def _answer(
 
     # A last column of zeros stands for every unknown word.
     statistics = np.pad(filed(pc.field("key") >= 0, 2 + 3 * settings.samples), ((0, 0), (0, 1)))
-    words, uses = pa.array(statistics[0, :-1]), statistics[1]
+    words, uses = statistics[0, :-1].copy(), statistics[1].copy()
     own_tables, customers, tables = (statistics[first::3] for first in (2, 3, 4))
     all_customers, all_tables = np.array(parent_totals).T[:, :, None]
     uniform = (settings.parent_strength + settings.parent_discount * all_tables) / (vocabulary + 1)
     parent = customers - settings.parent_discount * tables + uniform
     parent /= settings.parent_strength + all_customers
-    new_table = settings.strength + settings.discount * own_tables
+    new_table = (settings.strength + settings.discount * own_tables) / settings.samples
     base = np.log10((uses + 1) / (tokens + vocabulary + 1))
 
-    def located(rare: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
-        found = pc.index_in(np.concatenate(in_text_order(rare, other)), words)
-        return np.split(found.fill_null(len(words)).to_numpy().astype(np.int64), 2)
-
+    index = WordIndex(words)
     lone_key, repeated_key = pair_keys(questions["shard"][0].as_py())
-    lone, repeated = filed(pc.field("key") == lone_key, 2), filed(pc.field("key") == repeated_key, 4)
-    seated = repeated[2] - settings.discount * repeated[3] / settings.samples
-    seated = np.append(np.full(lone.shape[1], 1 - settings.discount), seated)
-    contexts, dishes = located(*np.hstack([lone, repeated[:2]]))
-    asked = np.flatnonzero(np.maximum(contexts, dishes) < len(words))
-    pairs = contexts[asked] << 32 | dishes[asked]
-    order = np.argsort(pairs)
-    pairs, seated = pairs[order], np.append(seated[asked[order]], 0)
+    lone = index.numbered(*filed(pc.field("key") == lone_key, 2))
+    rare, other, repeats, kept_tables = filed(pc.field("key") == repeated_key, 4)
+    pairs = np.append(lone, index.numbered(rare, other))
+    seated = repeats - settings.discount * kept_tables / settings.samples
+    seated = np.append(np.full(len(lone), 1 - settings.discount), seated)
+    # A pair with a word that nobody asked for would pass for a pair with the unknown word.
+    asked = np.flatnonzero(np.maximum(*in_text_order(*halves(pairs))) < len(words))
+    asked = asked[np.argsort(pairs[asked], kind="stable")]
+    pairs, seated = pairs[asked], np.append(seated[asked], 0)
 
     answers = []
-    for part in block_slices(questions["packed"]):
+    for part in block_slices(questions["packed"], _QUESTION_BYTES_AT_ONCE):
         blocks, (rare, other, documents) = unpack_groups(questions["packed"][part], 3)
-        contexts, dishes = located(rare, other)
-        weight = seated[positions_in(pairs, contexts << 32 | dishes)]
-        weight += (new_table.take(contexts, axis=1) * parent.take(dishes, axis=1)).mean(axis=0)
+        wanted = index.numbered(rare, other)
+        contexts, dishes = in_text_order(*halves(wanted))
+        weight = seated[positions_in(pairs, wanted)]
+        weight += sum(opened[contexts] * drawn[dishes] for opened, drawn in zip(new_table, parent))
         score = np.log10(np.minimum(weight / (settings.strength + uses[contexts]), 1))
-        owners, at = np.unique(blocks << 32 | documents, return_inverse=True)
-        measures = (None, uses[dishes] > 0, base[dishes] / _UNIT, score / _UNIT)
-        sums = [np.rint(np.bincount(at, measure)).astype(np.int64) for measure in measures]
-        answers.append(pack([owners & 0xFFFFFFFF, *sums], run_starts(owners >> 32)))
+        measures = [uses[dishes] > 0, base[dishes] / _UNIT, score / _UNIT]
+        answers.append(_sums_by_document(blocks, documents, measures))
     return questions.select(["block", "doc_ids"]).append_column("packed", pa.chunked_array(answers))
 
 
+def _sums_by_document(
+    blocks: np.ndarray, documents: np.ndarray, measures: list[np.ndarray]
+) -> pa.BinaryArray:
+    """For each block, the packed rows (document, tokens, rounded sum of each measure)."""
+    firsts = offsets_of(np.maximum.reduceat(documents, run_starts(blocks)) + 1)[:-1]
+    slots = firsts[blocks] + documents
+    sums = [np.rint(np.bincount(slots, measure)).astype(np.int64) for measure in [None, *measures]]
+    used = np.flatnonzero(sums[0])
+    documents = used - firsts[np.searchsorted(firsts, used, "right") - 1]
+    return pack([documents, *[total[used] for total in sums]], np.searchsorted(used, firsts))
+
+
 def _add_answers(answers: pa.Table) -> pa.Table:
     documents, *measures = unpack(answers["packed"], 5)
     tokens, known, base, score = (np.bincount(documents, measure) for measure in measures)

@@ -7,11 +7,11 @@ distribution over the vocabulary and one unknown word.
 A sweep has two steps, each stored before the next. Shards of word pairs reseat their customers,
 given each context's rate and each dish's weight in the parent. Buckets of words then add up the new
 tables, reseat the parent, and draw new rates and weights. Only the parent's two totals reach the
-application. A pair or word that occurs once has exactly one table and takes no part in the sweeps.
+application. A pair that occurs once has exactly one table and takes no part in the sweeps.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,28 +21,32 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.arrays import run_starts
+from reelstar.llm.arrays import binary_slices, run_starts, sum_by_key
 from reelstar.llm.blocks import block_slices, utf8
-from reelstar.llm.packing import pack, unpack
+from reelstar.llm.packing import pack, pack_by, unpack, unpack_groups
 from reelstar.llm.seating import draw_rates, draw_tables
 from reelstar.llm.word_pairs import (
     MAX_RANKED_WORDS,
     PAIR_BLOCK_BYTES,
+    WordIndex,
+    bucket_of,
     count_words,
+    distinct_words,
+    halves,
     in_text_order,
+    named,
     pairs_of,
     rank_words,
     shard_of,
 )
 from reelstar.operators.frames import union_all
-from reelstar.operators.joins import lookup_join
 from reelstar.sources.scratch import materialize, scratch_scope, shuffles_released
 
 _MIN_SHARDS = 8
 _FILED = "key long, packed binary"
-_WORD_STATE = (
-    "word long, uses long, lone_followers long, lone_leaders long, rate double, weight double,"
-    " customers long, tables long, samples array<long>"
+_BUCKET = (
+    "bucket long, packed binary, customers long, tables long,"
+    " offers array<struct<shard:long,values:binary>>"
 )
 
 
@@ -66,7 +70,7 @@ class LanguageModel:
     """The kept seatings. ``entries`` is a stored table of a ``key`` and ``packed`` rows.
 
     Under a word's id is the row (id, uses, then per sample: the tables of its restaurant, and its
-    customers and tables in the parent). Under ``pair_keys(shard)`` are that shard's pairs that occur
+    customers and tables in the parent). Under ``pair_keys(shard)`` are a shard's pairs that occur
     once (rare, other) and those that repeat (rare, other, uses, tables summed over the samples).
     ``parent_totals`` has the parent's customers and tables in each sample.
     """
@@ -98,16 +102,12 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
         ranking = spark.sparkContext.broadcast(rank_words(counts, settings.ranked_words))
         shards = max(_MIN_SHARDS, math.ceil(tokens / settings.shard_tokens))
         pairs = materialize(_count_pairs(texts, ranking, shards))
-        words = materialize(_word_totals(pairs))
-        seated, sampled, parent_totals = _sample(pairs, words, shards, vocabulary, settings)
-
+        seated, buckets, parent_totals = _sample(pairs, shards, vocabulary, settings)
         lone_key, repeated_key = pair_keys(F.col("shard"))
-        single = words.where("uses = 1").withColumn("samples", F.lit([1, 1, 1] * settings.samples))
-        every_word = union_all(part.select("word", "uses", "samples") for part in (sampled, single))
         filed = [
             pairs.select(lone_key.alias("key"), F.col("lone").alias("packed")),
             seated.select(repeated_key.alias("key"), F.col("kept").alias("packed")),
-            every_word.mapInArrow(_file_words, _FILED),
+            _map_rows(buckets.select("packed"), partial(_file_words, settings.samples), _FILED),
         ]
         entries = keep(union_all(filed))
     return LanguageModel(entries, ranking, shards, tokens, vocabulary, parent_totals, settings)
@@ -121,12 +121,9 @@ def _count_pairs(texts: DataFrame, ranking: Broadcast, shards: int) -> DataFrame
             for block in block_slices(batch["text"], PAIR_BLOCK_BYTES):
                 pairs = pairs_of(batch["text"][block], ranking.value)
                 distinct, uses = np.unique(pairs.rare << 32 | pairs.other, return_counts=True)
-                rare, other = pairs.named(distinct >> 32, distinct & 0xFFFFFFFF)
-                shard = shard_of(rare, other, shards)
-                order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-                starts = run_starts(shard[order])
-                packed = pack([rare[order], other[order], uses[order]], starts)
-                yield pa.record_batch({"shard": shard[order[starts]], "packed": packed})
+                rare, other = named(pairs.ids, *halves(distinct))
+                shard, packed = pack_by(shard_of(rare, other, shards), [rare, other, uses])
+                yield pa.record_batch({"shard": shard, "packed": packed})
 
     def add_up(parts: pa.Table) -> pa.Table:
         rare, other, uses = _summed_pairs(parts["packed"].combine_chunks())
@@ -141,75 +138,80 @@ def _count_pairs(texts: DataFrame, ranking: Broadcast, shards: int) -> DataFrame
 
 def _summed_pairs(parts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of packed (rare, other, uses) rows, in order, with their total uses."""
-    columns = np.hstack([unpack(parts[block], 3) for block in block_slices(parts)])
-    order = np.lexsort(columns[1::-1])
-    for column in columns:
-        column[:] = column[order]
-    rare, other, uses = columns
-    starts = run_starts(rare, other)
-    return rare[starts], other[starts], np.add.reduceat(uses, starts)
-
-
-def _word_totals(pairs: DataFrame) -> DataFrame:
-    """Per ``word``, its ``uses`` and the lone pairs that it begins and that it ends."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", "uses", "lone_followers", "lone_leaders"]
-        for shard in _one_by_one(batches):
-            contexts, dishes = in_text_order(*unpack(shard["lone"], 2))
-            words, count = np.unique(contexts, return_counts=True)
-            yield pa.record_batch([words, 0 * count, count, 0 * count], names)
-            words, count = np.unique(dishes, return_counts=True)
-            yield pa.record_batch([words, count, 0 * count, count], names)
-            words, _, dishes, uses, _ = _seating_of(shard)
-            count = _sums(dishes, uses, len(words))
-            yield pa.record_batch([words, count, 0 * count, 0 * count], names)
-
-    schema = "word long, uses long, lone_followers long, lone_leaders long"
-    counted = pairs.mapInArrow(count, schema)
-    return counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in counted.columns[1:]])
+    rare, other, uses = np.hstack([unpack(parts[block], 3) for block in block_slices(parts)])
+    words = distinct_words(rare, other >> 1)
+    distinct, totals = sum_by_key(WordIndex(words).numbered(rare, other), uses)
+    return *named(words, *halves(distinct)), totals
 
 
 def _sample(
-    pairs: DataFrame, words: DataFrame, shards: int, vocabulary: int, settings: Settings
+    pairs: DataFrame, shards: int, vocabulary: int, settings: Settings
 ) -> tuple[DataFrame, DataFrame, list[tuple[int, int]]]:
-    """Run the chain. Returns the shards, the words used more than once, and the parent's totals."""
+    """Run the chain. Returns the shards of pairs, the buckets of words, and the parent's totals."""
+    message = "shard long, bucket long, packed binary"
     seated = pairs.select("shard", "repeated", F.lit(b"").alias("kept"))
-    needs = materialize(_tables_by_word(seated).select("shard", "word"))
-    state = words.where("uses > 1").withColumn("samples", F.lit([]).cast("array<long>"))
-    singles = words.where("uses = 1").count()
-    bucket = F.pmod(F.xxhash64("word"), F.lit(shards))
+    buckets = _map_rows(pairs, partial(_report_words, shards), message)
     totals = [(vocabulary, vocabulary)]
     for sweep in range(1 + settings.burn_in + settings.samples):
         if sweep:
-            offers = lookup_join(needs, state.select("word", "rate", "weight"), "word")
+            offers = buckets.select("bucket", F.inline("offers"))
             whole_weight = settings.parent_strength + totals[-1][0]
-            reseat = partial(_reseat_pairs, settings, sweep, whole_weight)
+            reseat = partial(_reseat_pairs, settings, sweep, shards, whole_weight)
             both = seated.groupBy("shard").cogroup(offers.groupBy("shard"))
             seated = materialize(both.applyInArrow(reseat, seated.schema))
         random = np.random.default_rng([settings.seed, sweep])
         rate = draw_rates(totals[-1][1], settings.parent_discount, settings.parent_strength, random)
         reseat = partial(_reseat_parent, settings, sweep, rate / (vocabulary + 1))
-        left, right = (
-            side.withColumn("bucket", bucket).groupBy("bucket")
-            for side in (state, _tables_by_word(seated).drop("shard"))
-        )
-        state = materialize(left.cogroup(right).applyInArrow(reseat, _WORD_STATE))
-        customers, tables = state.agg(_total("customers"), _total("tables")).first()
-        totals.append((customers + singles, tables + singles))
-    return seated, state, totals[-settings.samples :]
+        reports = _map_rows(seated.drop("kept"), partial(_report_tables, shards), message)
+        words = buckets.select("bucket", "packed")
+        both = words.groupBy("bucket").cogroup(reports.groupBy("bucket"))
+        buckets = materialize(both.applyInArrow(reseat, _BUCKET))
+        totals.append(tuple(buckets.agg(_total("customers"), _total("tables")).first()))
+    return seated, buckets, totals[-settings.samples :]
+
+
+def _report_words(buckets: int, shard: pa.RecordBatch) -> pa.RecordBatch:
+    """Tell the buckets what never changes: (word, uses, lone pairs begun, lone pairs ended)."""
+    lone = in_text_order(*unpack(shard["lone"], 2))
+    rare, other, uses, _ = unpack(shard["repeated"], 4)
+    dishes = in_text_order(rare, other)[1]
+    words = distinct_words(*lone, dishes)
+    index = WordIndex(words)
+    begun, ended = (np.bincount(index[role], minlength=len(words)) for role in lone)
+    all_uses = ended + _sums(index[dishes], uses, len(words))
+    return _report(shard, buckets, [words, all_uses, begun, ended])
+
+
+def _report_tables(buckets: int, shard: pa.RecordBatch) -> pa.RecordBatch:
+    """Tell the buckets about the repeated pairs: (word, tables as context, tables as dish)."""
+    rare, other, _, tables = unpack(shard["repeated"], 4)
+    words, *roles = _words_of(rare, other)
+    return _report(shard, buckets, [words, *[_sums(role, tables, len(words)) for role in roles]])
+
+
+def _report(shard: pa.RecordBatch, buckets: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    bucket, packed = pack_by(bucket_of(columns[0], buckets), columns)
+    sender = pa.repeat(shard["shard"][0], len(bucket))
+    return pa.record_batch({"shard": sender, "bucket": bucket, "packed": packed})
 
 
 def _reseat_pairs(
-    settings: Settings, sweep: int, whole_weight: float, shard: pa.Table, offers: pa.Table
+    settings: Settings,
+    sweep: int,
+    buckets: int,
+    whole_weight: float,
+    shard: pa.Table,
+    offers: pa.Table,
 ) -> pa.Table:
     """Draw the tables of a shard's repeated pairs, and after the burn-in add them to ``kept``."""
     rare, other, uses, _ = unpack(shard["repeated"], 4)
-    _, contexts, dishes, _, _ = _seating_of(shard)
-    offers = offers.sort_by("word")
-    appeal = offers["rate"].to_numpy()[contexts] * offers["weight"].to_numpy()[dishes]
+    words, contexts, dishes = _words_of(rare, other)
+    offered = np.frombuffer(b"".join(offers.sort_by("bucket")["values"].to_pylist()), np.float32)
+    as_reported = np.argsort(bucket_of(words, buckets), kind="stable")
+    rates, weights = offered.reshape(-1, 2)[np.argsort(as_reported)].T.astype(float)
+    appeal = rates[contexts] * weights[dishes] / whole_weight
     random = np.random.default_rng([settings.seed, sweep, 1, shard["shard"][0].as_py()])
-    tables = draw_tables(uses, appeal / whole_weight, settings.discount, random)
+    tables = draw_tables(uses, appeal, settings.discount, random)
     kept = shard["kept"]
     if sweep > settings.burn_in:
         earlier = unpack(kept, 4)[3] if sweep > settings.burn_in + 1 else 0
@@ -219,66 +221,63 @@ def _reseat_pairs(
 
 
 def _reseat_parent(
-    settings: Settings, sweep: int, appeal: float, state: pa.Table, seated: pa.Table
+    settings: Settings, sweep: int, appeal: float, bucket: pa.Table, reports: pa.Table
 ) -> pa.Table:
     """Add up the tables of a bucket's words, and draw their parent tables, rates and weights.
 
-    A weight is one coordinate of the parent's Dirichlet posterior, before it is normalised.
+    A weight is one coordinate of the parent's Dirichlet posterior, before it is normalised. Each
+    shard is offered the rate and weight of the words it reported, in the same order. After the
+    burn-in, the three numbers that make up a word's sample are added to its packed row.
     """
-    state = state.sort_by("word")
-    at = np.searchsorted(state["word"].to_numpy(), seated["word"].to_numpy())
-    own_tables, customers = (
-        state[lone].to_numpy() + _sums(at, seated[repeated].to_numpy(), len(state))
-        for lone, repeated in (("lone_followers", "as_context"), ("lone_leaders", "as_dish"))
-    )
-    random = np.random.default_rng([settings.seed, sweep, 2, state["bucket"][0].as_py()])
-    tables = draw_tables(customers, np.full(len(state), appeal), settings.parent_discount, random)
-    samples = state["samples"].combine_chunks().flatten().to_numpy().reshape(len(state), -1)
-    if sweep > settings.burn_in:
-        samples = np.column_stack([samples, own_tables, customers, tables])
-    offsets = np.arange(len(state) + 1, dtype=np.int32) * samples.shape[1]
+    ids, *columns = unpack(bucket["packed"], 4 + 3 * max(sweep - settings.burn_in - 1, 0))
+    words, at = np.unique(ids, return_inverse=True)
+    columns = [_sums(at, column, len(words)) for column in columns]
+    senders, (ids, as_context, as_dish) = unpack_groups(reports["packed"], 3)
+    at = np.searchsorted(words, ids)
+    own_tables = columns[1] + _sums(at, as_context, len(words))
+    customers = columns[2] + _sums(at, as_dish, len(words))
+
+    random = np.random.default_rng([settings.seed, sweep, 2, bucket["bucket"][0].as_py()])
+    tables = draw_tables(customers, np.full(len(words), appeal), settings.parent_discount, random)
+    rates = draw_rates(own_tables, settings.discount, settings.strength, random)
+    weights = random.gamma(customers - settings.parent_discount * tables + appeal)
+    values = np.column_stack([rates, weights]).astype(np.float32)[at]
+    offsets = np.append(run_starts(senders), len(senders)) * 2 * values.itemsize
+    offers = [reports["shard"].combine_chunks(), binary_slices(values.ravel(), offsets)]
+    offers = pa.StructArray.from_arrays(offers, ["shard", "values"])
+    sample = [own_tables, customers, tables] if sweep > settings.burn_in else []
     return pa.table(
-        {name: state[name] for name in ("word", "uses", "lone_followers", "lone_leaders")}
-        | {
-            "rate": draw_rates(own_tables, settings.discount, settings.strength, random),
-            "weight": random.gamma(customers - settings.parent_discount * tables + appeal),
-            "customers": customers,
-            "tables": tables,
-            "samples": pa.ListArray.from_arrays(offsets, samples.ravel()),
+        {
+            "bucket": bucket["bucket"][:1],
+            "packed": pack([words, *columns, *sample]),
+            "customers": [customers.sum()],
+            "tables": [tables.sum()],
+            "offers": pa.ListArray.from_arrays([0, len(offers)], offers),
         }
     )
 
 
-def _tables_by_word(seated: DataFrame) -> DataFrame:
-    """For each word of each shard's repeated pairs, their tables ``as_context`` and ``as_dish``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _one_by_one(batches):
-            words, contexts, dishes, _, tables = _seating_of(shard)
-            sums = [_sums(role, tables, len(words)) for role in (contexts, dishes)]
-            owner = pa.repeat(shard["shard"][0], len(words))
-            yield pa.record_batch([owner, words, *sums], ["shard", "word", "as_context", "as_dish"])
-
-    schema = "shard long, word long, as_context long, as_dish long"
-    return seated.select("shard", "repeated").mapInArrow(count, schema)
+def _words_of(rare: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted words of some pairs, and where in them each pair's context and dish are."""
+    words = distinct_words(rare, other >> 1)
+    return words, *in_text_order(*halves(WordIndex(words).numbered(rare, other)))
 
 
-def _seating_of(shard: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The sorted words of the repeated pairs; per pair, where its two are, its uses and tables."""
-    rare, other, uses, tables = unpack(shard["repeated"], 4)
-    words, at = np.unique(np.concatenate(in_text_order(rare, other)), return_inverse=True)
-    return words, at[: len(uses)], at[len(uses) :], uses, tables
+def _file_words(samples: int, bucket: pa.RecordBatch) -> pa.RecordBatch:
+    words, uses, _, _, *sampled = unpack(bucket["packed"], 4 + 3 * samples)
+    packed = pack([words, uses, *sampled], np.arange(len(words)))
+    return pa.record_batch({"key": words, "packed": packed})
 
 
-def _file_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in batches:
-        samples = words["samples"].flatten().to_numpy().reshape(len(words), -1)
-        columns = [words["word"].to_numpy(), words["uses"].to_numpy(), *samples.T]
-        yield pa.record_batch({"key": words["word"], "packed": pack(columns, range(len(words)))})
+def _map_rows(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``work`` makes of each row, which is a whole shard or bucket."""
 
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (work(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
 
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+    return rows.mapInArrow(one_by_one, schema)
 
 
 def _sums(positions: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.arrays import sum_by_key
+from reelstar.llm.arrays import positions_in, run_starts, sum_by_key
 from reelstar.llm.blocks import block_slices, split_words
 
 MAX_RANKED_WORDS = 1 << 20
@@ -41,13 +41,9 @@ class Pairs(NamedTuple):
     other: np.ndarray
     tokens_per_text: np.ndarray
 
-    def named(self, rare: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Some of the pairs, with ids in place of positions."""
-        return self.ids[rare], self.ids[other >> 1] << 1 | other & 1
-
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The ``hash`` and the ``uses`` of every word of the binary ``text``, the empty one included."""
+    """The ``hash`` and the ``uses`` of every word of the binary ``text``, even the empty one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +74,10 @@ def rank_words(counts: DataFrame, limit: int = MAX_RANKED_WORDS) -> Ranking:
 def pairs_of(texts: pa.BinaryArray, ranking: Ranking) -> Pairs:
     """Lower-case A-Z, split at ASCII white space, and pair every token with the one before it."""
     hashes, tokens, tokens_per_text = _tokens(texts)
-    _, ranked, at = np.intersect1d(hashes, ranking[0], assume_unique=True, return_indices=True)
-    hashes[ranked] = ranking[1][at]
+    order = np.argsort(hashes)
+    at = positions_in(ranking[0], hashes[order])
+    ranked = at < len(ranking[0])
+    hashes[order[ranked]] = ranking[1][at[ranked]]
     ids, positions = np.unique(hashes, return_inverse=True)
     second = positions[tokens]
     first = np.roll(second, 1)
@@ -95,8 +93,52 @@ def in_text_order(rare: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 
 def shard_of(rare: np.ndarray, other: np.ndarray, shards: int) -> np.ndarray:
     """The shard that holds each pair."""
-    key = np.where(rare < _COMMON_WORDS_PER_SHARD * shards, rare + (other << 27), rare)
-    return (key.view(np.uint64) * _GOLDEN_RATIO >> 32).astype(np.int64) * shards >> 32
+    is_common = rare < _COMMON_WORDS_PER_SHARD * shards
+    return bucket_of(rare + (other << 27) * is_common, shards)
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """An even assignment of numbers, such as word ids, to buckets."""
+    return (keys.view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64) * buckets >> 32
+
+
+def distinct_words(*id_lists: np.ndarray) -> np.ndarray:
+    """The sorted distinct ids. Most are ranks, which are ticked off without sorting."""
+    present = np.zeros(MAX_RANKED_WORDS + 1, bool)
+    for ids in id_lists:
+        present[np.minimum(ids, MAX_RANKED_WORDS)] = True
+    hashes = np.sort(np.concatenate([ids[ids >= MAX_RANKED_WORDS] for ids in id_lists]))
+    return np.concatenate([np.flatnonzero(present[:-1]), hashes[run_starts(hashes)]])
+
+
+class WordIndex:
+    """The positions of ids among sorted ``words``; ``len(words)`` for any other."""
+
+    def __init__(self, words: np.ndarray):
+        ranks = words[words < MAX_RANKED_WORDS]
+        self._words = words
+        self._by_rank = np.full(MAX_RANKED_WORDS, len(words), np.int32)
+        self._by_rank[ranks] = np.arange(len(ranks))
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        at = self._by_rank.take(ids, mode="clip").astype(np.int64)
+        hashed = np.flatnonzero(ids >= MAX_RANKED_WORDS)
+        at[hashed] = positions_in(self._words, ids[hashed])
+        return at
+
+    def numbered(self, rare: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Each pair as one number, which sorts as the pair does. ``halves`` takes it apart."""
+        return self[rare] << 32 | self[other >> 1] << 1 | other & 1
+
+
+def halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper and the lower 32 bits."""
+    return numbers >> 32, numbers & 0xFFFFFFFF
+
+
+def named(ids: np.ndarray, rare: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions in ``ids`` as pairs of ids."""
+    return ids[rare], ids[other >> 1] << 1 | other & 1
 
 
 def _tokens(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
