@@ -33,7 +33,8 @@ DIMENSIONS = 8
 CHARACTER_NGRAMS = (3, 4)
 
 _EXAMPLES_PER_SHARD = 2_500
-_MAX_SHARDS = 16
+_MAX_SHARDS = 64
+_MODEL_SLICES = 64
 _FNV_PRIME = np.uint32(0x01000193)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -110,7 +111,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_epoch(model: Classifier, examples: DataFrame, shards: int, rate: float) -> Classifier:
-    """The mean of the models that the shards reach by going through their examples in ``turn``."""
+    """The mean of the models that the shards reach by going through their examples in ``turn``.
+
+    Tasks take the mean slice by slice, so that only one model is ever gathered.
+    """
     start = examples.sparkSession.sparkContext.broadcast(tuple(model))
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,21 +122,29 @@ def _train_epoch(model: Classifier, examples: DataFrame, shards: int, rate: floa
         for shard, members in groupby(rows, itemgetter("shard")):
             copy = Classifier(*(weights.copy() for weights in start.value))
             _descend(copy, map(itemgetter("text", "label"), members), rate)
-            yield pa.record_batch({"shard": [shard], "weights": [[part.tobytes() for part in copy]]})
+            parts = [part.tobytes() for part in np.array_split(np.append(*copy), _MODEL_SLICES)]
+            numbers = {"shard": [shard] * len(parts), "slice": range(len(parts))}
+            yield pa.record_batch(numbers | {"weights": parts})
 
-    trained = (
-        examples.withColumn("shard", F.pmod("turn", F.lit(shards)))
-        .repartitionByRange(shards, "shard")
+    slices = (
+        examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "turn")
-        .mapInArrow(train_shards, "shard long, weights array<binary>")
+        .mapInArrow(train_shards, "shard long, slice long, weights binary")
+        .groupBy("slice")
+        .applyInArrow(_average, "slice long, weights binary")
         .collect()
     )
     start.destroy()
-    mean = Classifier(*map(np.zeros_like, model))
-    for _, weights in sorted(trained):
-        for total, part in zip(mean, weights):
-            total += np.frombuffer(part, np.float32).reshape(total.shape) / len(trained)
-    return mean
+    weights = np.frombuffer(b"".join(part for _, part in sorted(slices)), np.float32)
+    parts = np.split(weights, [model.embeddings.size])
+    return Classifier(*(part.reshape(old.shape) for part, old in zip(parts, model)))
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    weights = np.frombuffer(b"".join(copies.sort_by("shard")["weights"].to_pylist()), np.float32)
+    mean = weights.reshape(len(copies), -1).mean(axis=0)
+    return pa.table({"slice": copies["slice"][:1], "weights": [mean.tobytes()]})
 
 
 def _descend(model: Classifier, examples: Iterable[tuple[bytes, int]], rate: float) -> None:
