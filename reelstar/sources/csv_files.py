@@ -61,11 +61,7 @@ def read_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> Dat
     The columns are those of ``parse_records``. A line at which no good record starts, even a blank
     one, is a record of its own with a ``reason``, and reading goes on with the next line.
     """
-    lines = _numbered(union_all(_lines(spark, folder, table) for table in tables))
-    joined = materialize(_records_of_several_lines(lines, tables))
-    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
-    records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
-    return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
+    return _records(spark, folder, tables, recover=True)
 
 
 def read_csv(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
@@ -76,7 +72,7 @@ def read_csv(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFra
     """
     parts = [_single_line_records(spark, folder, t) for t in tables if t not in TEXT_TABLES]
     if with_text := [table for table in tables if table in TEXT_TABLES]:
-        parts.append(read_records(spark, folder, with_text))
+        parts.append(_records(spark, folder, with_text, recover=False))
     message = F.format_string("malformed record in %s (%s): %s", "file_name", "reason", "raw_line")
     # As a filter the check runs whichever columns are read; as a column it could be pruned away.
     is_good = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
@@ -109,26 +105,38 @@ def _single_line_records(spark: SparkSession, folder: str, table: str) -> DataFr
     return parse_records(lines, [table])
 
 
-def _records_of_several_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """The good records, and headers, that run from their ``line_no`` to a later ``last_line``."""
+def _records(spark: SparkSession, folder: str, tables: Sequence[str], recover: bool) -> DataFrame:
+    """Unless it must ``recover`` from them, lines that join into a bad record stay joined."""
+    lines = _numbered(union_all(_lines(spark, folder, table) for table in tables))
+    joined = _joined_lines(lines)
+    if recover:
+        parsed = parse_records(joined.withColumn("raw_line", _without_line_end("text")), tables)
+        joined = parsed.where(F.col("reason").isNull() | (F.col("first_line") == 1))
+    joined = materialize(_in_reading_order(joined))
+    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
+    records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
+    return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each well-quoted run of lines, from ``first_line`` to ``last_line``."""
     spans = _possible_spans(lines).withColumnRenamed("line_no", "first_line")
     text = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    candidates = (
+    return (
         lookup_join(lines, spans.select("*", _each_line("first_line")), _LINE)
-        .groupBy(*_FILE, F.col("first_line"), "last_line", "contested")
+        .groupBy(*_FILE, "first_line", "last_line", "contested")
         .agg(F.array_join(text, "\n").alias("text"))
-        .withColumn("raw_line", _without_line_end("text"))
     )
-    is_header = (F.col("first_line") == 1) & (F.col("reason") != "bad_quotes")
-    good = parse_records(candidates, tables).where(F.col("reason").isNull() | is_header)
 
-    # Where each record's last line would also start a good one, reading in order takes every other.
+
+def _in_reading_order(joined: DataFrame) -> DataFrame:
+    """Where each record's last line would also start the next, a reader takes every other one."""
     rivals = Window.partitionBy(*_FILE, F.when(~F.col("contested"), F.col("first_line")))
     rivals = rivals.orderBy("first_line")
     follows = F.lag("last_line").over(rivals).eqNullSafe(F.col("first_line"))
     chain_start = F.max(F.when(~F.col("follows"), F.col("number"))).over(rivals)
     return (
-        good.withColumns({"follows": follows, "number": F.row_number().over(rivals)})
+        joined.withColumns({"follows": follows, "number": F.row_number().over(rivals)})
         .withColumn("taken", (F.col("number") - chain_start) % 2 == 0)
         .where("taken")
         .select(*_FILE, "first_line", "last_line", "text")
@@ -155,6 +163,7 @@ def _possible_spans(lines: DataFrame) -> DataFrame:
     return (
         ends.withColumn("next", F.lead(F.struct("line_no", "opens", "closes")).over(nearby))
         .where((F.col("stretch") == stretch) & F.col("opens") & F.col("next.closes"))
+        .where(F.col("next.line_no") - F.col("line_no") <= _MAX_LINE_BREAKS)
         .select(
             *_LINE,
             F.col("next.line_no").alias("last_line"),
