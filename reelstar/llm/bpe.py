@@ -9,6 +9,7 @@ import heapq
 import os
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm.arrays import lists_by_owner, offsets_of, ranges, slices_of
+from reelstar.llm.arrays import lists_by_owner, ranges, slices_of
 from reelstar.llm.blocks import decoded, map_blocks
 from reelstar.llm.tables import read_corpus_table
 
@@ -66,8 +67,7 @@ SELECT word, token FROM tokens WHERE settled ORDER BY word, start
 """
 
 _JOIN_TOKEN_BYTES = """
-SELECT text, unhex(string_agg(digits, '' ORDER BY position)) AS bytes,
-       count(*) - count(digits) AS unknown
+SELECT text, list(bytes ORDER BY position) AS pieces
 FROM text_tokens LEFT JOIN vocabulary USING (token)
 GROUP BY text
 """
@@ -98,7 +98,7 @@ class BytePairCodec:
         """The ids of a text; none if it is null or empty. No string is a special token."""
 
         def encode_partition(blocks: Iterator[pa.BinaryArray]) -> Iterator[pa.Array]:
-            split = regex.compile(self._pattern).findall
+            split = partial(regex.compile(self._pattern).findall, concurrent=False)
             with _connect() as database:
                 encoder = _WordEncoder(database, self._ranks.value, self._merges.value)
                 for texts in blocks:
@@ -115,7 +115,7 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def decode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ranks = self._ranks.value
-            vocabulary = {"token": np.int32([*ranks.values()]), "digits": [*map(bytes.hex, ranks)]}
+            vocabulary = {"token": np.int32([*ranks.values()]), "bytes": list(ranks)}
             with _connect() as database:
                 database.from_arrow(pa.table(vocabulary)).create("vocabulary")
                 for texts in batches:
@@ -227,9 +227,10 @@ def _decode(database: duckdb.DuckDBPyConnection, texts: pa.ListArray) -> pa.Bina
     rows = pa.table({"text": owners, "position": positions, "token": tokens})
     database.register("text_tokens", rows)
     joined = database.sql(_JOIN_TOKEN_BYTES).to_arrow_table()
-    if pc.sum(joined["unknown"]).as_py():
+    whole = pc.binary_join(joined["pieces"], b"")
+    if whole.null_count:
         raise ValueError("cannot decode ids that are not in the vocabulary")
-    in_order = joined["bytes"].take(pc.index_in(np.arange(len(texts)), joined["text"]))
+    in_order = whole.take(pc.index_in(np.arange(len(texts)), joined["text"]))
     return in_order.fill_null(b"").combine_chunks()
 
 
