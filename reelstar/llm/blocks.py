@@ -46,12 +46,15 @@ def map_blocks(
     work: Callable[[Iterator[pa.BinaryArray]], Iterator[pa.Array]],
     text: Column | str,
     result_type: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """The column that ``work`` yields, block by block, from the UTF-8 texts of a partition."""
 
     @F.arrow_udf(result_type)
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(texts[block] for texts in batches for block in block_slices(texts))
+        yield from work(texts[at] for texts in batches for at in block_slices(texts, block_bytes))
+        # The worker outlives this task, and would otherwise sit on its peak memory.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return by_block.asNondeterministic()(utf8(text))

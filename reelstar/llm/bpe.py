@@ -33,7 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_QUERY_WORD_BYTES = 512
 
 _MAX_KNOWN_WORDS = 1_000_000
-_TOKENS_AT_ONCE = 1 << 18
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 17
 
 Ranks = dict[bytes, int]
 
@@ -98,33 +99,45 @@ class BytePairCodec:
         """The ids of a text; none if it is null or empty. No string is a special token."""
 
         def encode_partition(blocks: Iterator[pa.BinaryArray]) -> Iterator[pa.Array]:
-            split = partial(regex.compile(self._pattern).findall, concurrent=False)
             with _connect() as database:
-                encoder = _WordEncoder(database, self._ranks.value, self._merges.value)
-                for texts in blocks:
-                    words = pa.array(map(split, decoded(texts)), pa.list_(pa.binary()))
-                    distinct = words.values.dictionary_encode()
-                    ids = encoder.encode(distinct.dictionary).take(distinct.indices)
-                    yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+                yield from self._encode_blocks(database, blocks)
 
-        return map_blocks(encode_partition, text, "array<int>")
+        return map_blocks(encode_partition, text, "array<int>", _TEXT_BYTES_AT_ONCE)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; none for a null array. An unknown id fails the job."""
 
         @F.arrow_udf("binary")
         def decode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = self._ranks.value
-            vocabulary = {"token": np.int32([*ranks.values()]), "bytes": list(ranks)}
             with _connect() as database:
-                database.from_arrow(pa.table(vocabulary)).create("vocabulary")
-                for texts in batches:
-                    sizes = pc.list_value_length(texts).fill_null(0).to_numpy()
-                    for block in slices_of(sizes, _TOKENS_AT_ONCE):
-                        yield _decode(database, texts[block])
+                _load_vocabulary(database, self._ranks.value)
+                yield from (_decode(database, texts) for texts in batches)
 
         return decode_partition(ids)
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, from one worker per task."""
+
+        def both_ways(blocks: Iterator[pa.BinaryArray]) -> Iterator[pa.Array]:
+            with _connect() as database:
+                _load_vocabulary(database, self._ranks.value)
+                for ids in self._encode_blocks(database, blocks):
+                    fields = [ids, _decode(database, ids)]
+                    yield pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        return map_blocks(both_ways, text, "ids array<int>, decoded binary", _TEXT_BYTES_AT_ONCE)
+
+    def _encode_blocks(
+        self, database: duckdb.DuckDBPyConnection, blocks: Iterator[pa.BinaryArray]
+    ) -> Iterator[pa.ListArray]:
+        split = partial(regex.compile(self._pattern).findall, concurrent=False)
+        encoder = _WordEncoder(database, self._ranks.value, self._merges.value)
+        for texts in blocks:
+            words = pa.array(map(split, decoded(texts)), pa.list_(pa.binary()))
+            distinct = words.values.dictionary_encode()
+            ids = encoder.encode(distinct.dictionary).take(distinct.indices)
+            yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
 
 def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """For each row, ``doc_id``, the ``ids`` of its text and their number ``n_tokens``."""
@@ -134,11 +147,14 @@ def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``tokenize``, with digests of the ids and of the bytes that they decode to."""
-    digests = {
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        "decoded_sha256": F.sha2(codec.decode("ids"), 256),
-    }
-    return tokenize(docs, codec).withColumns(digests)
+    listed = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return docs.select("doc_id", codec.encode_and_decode("text").alias("coded")).select(
+        "doc_id",
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def report_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +237,18 @@ def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stops.items()]
 
 
+def _load_vocabulary(database: duckdb.DuckDBPyConnection, ranks: Ranks) -> None:
+    tokens = pa.table({"token": np.int32(list(ranks.values())), "bytes": list(ranks)})
+    database.from_arrow(tokens).create("vocabulary")
+
+
 def _decode(database: duckdb.DuckDBPyConnection, texts: pa.ListArray) -> pa.BinaryArray:
+    sizes = pc.list_value_length(texts).fill_null(0).to_numpy()
+    blocks = slices_of(sizes, _TOKENS_AT_ONCE)
+    return pa.concat_arrays([_decode_block(database, texts[block]) for block in blocks])
+
+
+def _decode_block(database: duckdb.DuckDBPyConnection, texts: pa.ListArray) -> pa.BinaryArray:
     tokens = texts.flatten()
     owners, positions = pc.list_parent_indices(texts), np.arange(len(tokens), dtype=np.int32)
     rows = pa.table({"text": owners, "position": positions, "token": tokens})
