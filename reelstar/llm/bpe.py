@@ -7,6 +7,7 @@ partition is encoded once. Decoding concatenates the tokens' bytes in an ordered
 
 import heapq
 import os
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
@@ -215,26 +216,30 @@ class _WordEncoder:
 
 def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
     """The same merges in the same order as the query makes, in *n* log *n* steps."""
-    stops = {start: start + 1 for start in range(len(word))}
-    starts = {stop: start for start, stop in stops.items()}
+    size = len(word)
+    # By a token's first byte: where it stops, which is 0 once it is gone, and the token before it.
+    stops, previous = array("i", range(1, size + 1)), array("i", range(-1, size))
     pairs = []
 
-    def offer(middle: int) -> None:
-        if middle in starts and middle in stops:
-            start, stop = starts[middle], stops[middle]
-            if word[start:stop] in ranks:
-                heapq.heappush(pairs, (ranks[word[start:stop]], start, middle, stop))
+    def rank_at(start: int) -> int | None:
+        middle = stops[start]
+        return ranks.get(word[start : stops[middle]]) if 0 < middle < size else None
 
-    for middle in range(1, len(word)):
-        offer(middle)
+    def offer(start: int) -> None:
+        if start >= 0 and (rank := rank_at(start)) is not None:
+            heapq.heappush(pairs, rank * size + start)
+
+    for start in range(size):
+        offer(start)
     while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stops.get(start) == middle and stops.get(middle) == stop:
-            del starts[middle], stops[middle]
-            starts[stop], stops[start] = start, stop
+        rank, start = divmod(heapq.heappop(pairs), size)
+        if rank_at(start) == rank:
+            middle = stops[start]
+            stops[start], stops[middle] = stops[middle], 0
+            previous[stops[start]] = start
+            offer(previous[start])
             offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stops.items()]
+    return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
 
 def _load_vocabulary(database: duckdb.DuckDBPyConnection, ranks: Ranks) -> None:
