@@ -89,6 +89,20 @@ def test_extracts_in_any_order_give_the_same_sound_star(spark, awkward, namespac
     assert yearly.agg(F.sum("total_ratings")).first() == facts.agg(F.count("fact_ratingID")).first()
 
 
+def test_a_rating_that_precedes_its_user_and_movie_becomes_a_fact_once(spark, namespace):
+    build.warehouse_with_sources(spark, sample_dir("sf0.001"), namespace.root.uri)
+    age, job = (namespace.table(codes).first().id for codes in ("age_group", "occupations"))
+    account = frame_of(spark, "user_snapshots", [(1, -5, age, "F", "0", job, at("2025-03-01"))])
+    entry = frame_of(spark, "movie_snapshots", [(1, -6, "Made Up", "2025", at("2025-04-01"))])
+    extracts.apply_extracts(namespace, account, entry.limit(0))
+    rating = frame_of(spark, "ratings", [(-1, -5, -6, 4, at("2025-02-01"))])
+    assert incremental.add_ratings(namespace, rating, "early").where("released").isEmpty()
+    for _ in range(2):
+        released = extracts.apply_extracts(namespace, account, entry).where("released")
+        assert rows_of(released.select("fact_ratingID", "version", "title")) == [(-1, 1, "Made Up")]
+    assert violations(namespace) == []
+
+
 def test_a_purge_corrects_every_derived_table(spark, namespace):
     data_dir = sample_dir("sf0.001")
     assert run_sql(data_dir, sql.DORMANT_USERS)

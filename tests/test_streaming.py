@@ -103,6 +103,16 @@ def test_ratings_that_give_no_fact_are_kept_once(spark, awkward, namespace):
     assert_matches_sql(namespace.table(feeds.UNRESOLVED), awkward, expected)
 
 
+def test_fact_lookups_are_stored_again_only_when_a_dimension_changes(spark, namespace, tmp_path):
+    stored_at = []
+    for data_dir in deliveries(tmp_path / "tables", ["ratings"]):
+        if len(stored_at) == 2:
+            namespace.store("dim_users", namespace.table("dim_users"))
+        feeds.stream_fact_append(spark, data_dir, namespace.root.uri)
+        stored_at.append(namespace.snapshot().last_changed("stream_user_lookup"))
+    assert stored_at[0] == stored_at[1] < stored_at[2]
+
+
 def test_a_continuous_stream_picks_up_new_files(spark, namespace, tmp_path):
     arriving = deliveries(tmp_path / "tables", ["ratings"])
     data_dir = next(arriving)
