@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstar.llm.blocks import map_blocks, utf8
 from reelstar.llm.tables import held_out, read_corpus_table
-from reelstar.sources.scratch import materialize
+from reelstar.sources.scratch import materialize, scratch_scope, shuffles_released
 
 MAX_EXAMPLES = 20_000
 EPOCHS = 8
@@ -80,7 +80,8 @@ def train_classifier(
     model = Classifier(embeddings, output.astype(np.float32))
     for epoch in range(epochs if shards else 0):
         shuffled = examples.withColumn("turn", F.xxhash64("doc_id", F.lit(seed), F.lit(epoch)))
-        model = _train_epoch(model, shuffled, shards, LEARNING_RATE * (1 - epoch / epochs))
+        with shuffles_released(docs.sparkSession), scratch_scope():
+            model = _train_epoch(model, shuffled, shards, LEARNING_RATE * (1 - epoch / epochs))
     return model
 
 
@@ -126,15 +127,14 @@ def _train_epoch(model: Classifier, examples: DataFrame, shards: int, rate: floa
             numbers = {"shard": [shard] * len(parts), "slice": range(len(parts))}
             yield pa.record_batch(numbers | {"weights": parts})
 
-    slices = (
+    slices = materialize(
         examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "turn")
         .mapInArrow(train_shards, "shard long, slice long, weights binary")
         .groupBy("slice")
         .applyInArrow(_average, "slice long, weights binary")
-        .collect()
-    )
+    ).collect()
     start.destroy()
     weights = np.frombuffer(b"".join(part for _, part in sorted(slices)), np.float32)
     parts = np.split(weights, [model.embeddings.size])
