@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.llm.arrays import sum_by_key
 from reelstar.llm.blocks import map_blocks, utf8
 from reelstar.llm.tables import held_out, read_corpus_table
 from reelstar.sources.scratch import materialize, scratch_scope, shuffles_released
@@ -151,10 +152,7 @@ def _descend(model: Classifier, examples: Iterable[tuple[bytes, int]], rate: flo
     """Take one gradient step on the cross-entropy of each example, in place."""
     embeddings, output = model
     for text, label in examples:
-        kinds = _features(text)
-        sizes = np.array([len(kind) for kind in kinds])
-        rows, inverse = np.unique(np.concatenate(kinds), return_inverse=True)
-        shares = np.bincount(inverse, np.repeat(1 / sizes / len(kinds), sizes)).astype(np.float32)
+        rows, shares = _shares_of_rows(text)
         vectors = embeddings.take(rows, axis=0)
         hidden = shares @ vectors
         error = _softmax(hidden @ output)
@@ -164,6 +162,13 @@ def _descend(model: Classifier, examples: Iterable[tuple[bytes, int]], rate: flo
         output -= np.outer(hidden * (rate / (1 + hidden @ hidden)), error)
 
 
+def _shares_of_rows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct embedding rows of a text, and the weight of each in its mean."""
+    rows, counts = zip(*(np.unique(kind, return_counts=True) for kind in _features(text)))
+    shares = [count / (count.sum() * len(counts)) for count in counts]
+    return sum_by_key(np.concatenate(rows), np.concatenate(shares).astype(np.float32))
+
+
 def _features(text: bytes) -> list[np.ndarray]:
     """The embedding rows of a text by kind of feature. The kinds weigh the same in its mean."""
     words = [b"", *text.split(), b""]
