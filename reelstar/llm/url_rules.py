@@ -103,7 +103,7 @@ def weak_labels(
 
 def mine_block_rules(
     labelled: DataFrame,
-    min_support: float = 0.005,
+    min_support: float = 0.001,
     min_confidence: float = 0.95,
     min_urls: int = 5,
     max_length: int = 3,

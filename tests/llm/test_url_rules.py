@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstar.llm import sql
 from reelstar.llm.url_rules import filter_pages, judge_urls, mine_block_rules
-from tests.llm.corpus import corpus_sql
+from tests.llm.corpus import corpus_sql, write_corpus
 from tests.support import assert_same_rows, in_order, rows_of
 
 WORDS = ["free", "spins", "news", "win", "cash", "now", "blog", "scam"]
@@ -75,3 +75,10 @@ def test_long_urls_neither_explode_nor_hide_a_rule(spark):
     ]
     rules = mine_block_rules(spark.createDataFrame(rows, "url string, verdict string"))
     assert rows_of(rules) == [(["path:a", "path:z"], 1 / 3, 1.0)]
+
+
+def test_weak_labels_teach_the_job_to_block_an_unlisted_host(spark, tmp_path):
+    hosts = ["casino-jackpot.example.org"] * 40 + ["jackpot.example.io"] + ["example.org"] * 200
+    pages = [(number, f"http://{host}/en/{number}") for number, host in enumerate(hosts)]
+    judged = filter_pages(spark, write_corpus(tmp_path, pages=pages))
+    assert rows_of(judged.where("verdict = 'block'").select("page_id")) == [(n,) for n in range(41)]
