@@ -10,20 +10,19 @@ import os
 from array import array
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.llm.arrays import lists_by_owner, ranges, slices_of
-from reelstar.llm.blocks import decoded, map_blocks
+from reelstar.llm.blocks import map_blocks
 from reelstar.llm.tables import read_corpus_table
+from reelstar.llm.word_split import split_by_pattern
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -131,10 +130,9 @@ class BytePairCodec:
     def _encode_blocks(
         self, database: duckdb.DuckDBPyConnection, blocks: Iterator[pa.BinaryArray]
     ) -> Iterator[pa.ListArray]:
-        split = partial(regex.compile(self._pattern).findall, concurrent=False)
         encoder = _WordEncoder(database, self._ranks.value, self._merges.value)
         for texts in blocks:
-            words = pa.array(map(split, decoded(texts)), pa.list_(pa.binary()))
+            words = split_by_pattern(texts, self._pattern)
             distinct = words.values.dictionary_encode()
             ids = encoder.encode(distinct.dictionary).take(distinct.indices)
             yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)

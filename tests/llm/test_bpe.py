@@ -1,18 +1,21 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+import sys
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from reelstar.llm import bpe
+from reelstar.llm.word_split import split_by_pattern
 from tests.llm.corpus import documents_of, read_rows
 from tests.support import in_order, rows_of
 
 
-def library_encoder(ranks):
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def library_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    options = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -40,12 +43,27 @@ def test_random_fragments_and_words_on_both_sides_of_the_length_limit(spark):
     random = Random(1)
     pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\u00a0", "a", "the", "é", "e\u0301"]
     pieces += ["映", "🎬", "7", "²", "=", "-", "\0", "<|endoftext|>", "\\x41"]
+    pieces += ["\u0558", "\U000323b0", "\U00011de0"]
     texts = ["".join(random.choices(pieces, k=40)) for _ in range(300)]
     for size in (bpe.MAX_QUERY_WORD_BYTES, bpe.MAX_QUERY_WORD_BYTES + 1):
         texts += ["a" * size, "=" * size, "".join(random.choices("aeinst", k=size))]
     assert_encodes_like_the_library(spark, bpe.read_ranks(), texts)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    everything = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore")
+    matched_bytes = library_encoder({bytes([byte]): byte for byte in range(256)}, kind)
+    (words,) = split_by_pattern(pa.array([everything]), kind).to_pylist()
+    assert b"".join(words) == bytes(matched_bytes(everything.decode()))
+
+
+def test_bytes_that_are_not_utf8_are_split_as_replacement_characters():
+    # The stray byte is made up for the test.
+    words = split_by_pattern(pa.array([b"a\xff" + "\u0558b".encode()]), bpe.SPLIT_PATTERN)
+    assert words.to_pylist() == [[b"a", "\ufffd\u0558".encode(), b"b"]]
+
+
 def test_a_vocabulary_whose_ranks_do_not_follow_the_order_of_merging(spark):
     random = Random(2)
     longer = sorted({bytes(random.choices(b"abc", k=random.randint(2, 6))) for _ in range(150)})
