@@ -114,17 +114,32 @@ def mine_block_rules(
     once. A rule's ``support`` is the share of the URLs that match it and are blocked, and
     there must be ``min_urls`` of them. Its ``confidence`` is their share of all that match.
     """
-    examples = labelled.select("url", "verdict").dropna().distinct()
-    is_blocked = (F.col("verdict") == BLOCK).alias("blocked")
-    examples = materialize(examples.select(tokens_of(F.col("url")).alias("tokens"), is_blocked))
+    examples = materialize(
+        labelled.select("url", "verdict")
+        .dropna()
+        .distinct()
+        .select(
+            F.monotonically_increasing_id().alias("example"),
+            (F.col("verdict") == BLOCK).alias("blocked"),
+            tokens_of(F.col("url")).alias("tokens"),
+        )
+    )
     total = examples.count()
     needed = max(math.ceil(min_support * total), min_urls)
-    frequent = _frequent_tokens(examples.where("blocked"), needed)
-    if not frequent:
+    uses = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    frequent = _frequent_tokens(uses, needed)
+    stand_ins = frequent.where(F.col("token") == F.col("stand_in")).select("token")
+    items = stand_ins.count()
+    if items > MAX_FREQUENT_TOKENS:
+        raise ValueError(f"over {MAX_FREQUENT_TOKENS} tokens are frequent; raise min_support")
+    if not items:
         return labelled.sparkSession.createDataFrame([], _RULES_SCHEMA)
 
-    described = F.array_intersect(F.split(F.lit(" ".join(frequent)), " "), "tokens")
-    examples = examples.withColumn("tokens", described)
+    examples = materialize(
+        lookup_join(uses, stand_ins, "token", "semi")
+        .groupBy("example", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
     candidates = _frequent_sets(examples.where("blocked"), needed, max_length)
     kinds = examples.groupBy("tokens").agg(
         F.count_if("blocked").alias("blocks"), F.count("*").alias("urls")
@@ -139,7 +154,7 @@ def mine_block_rules(
         .where(F.col("confidence") >= min_confidence)
         .drop("blocks", "urls")
     )
-    return materialize(_shortest(rules))
+    return materialize(_spelled_out(_shortest(rules), frequent, max_length))
 
 
 def judge_urls(
@@ -173,12 +188,32 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group)
 
 
-def _frequent_tokens(examples: DataFrame, needed: int) -> list[str]:
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = counts.where(F.col("count") >= needed).take(MAX_FREQUENT_TOKENS + 1)
-    if len(frequent) > MAX_FREQUENT_TOKENS:
-        raise ValueError(f"over {MAX_FREQUENT_TOKENS} tokens are frequent; raise min_support")
-    return sorted(row.token for row in frequent)
+def _frequent_tokens(uses: DataFrame, needed: int) -> DataFrame:
+    """Each ``token`` of ``needed`` blocked examples, with the ``stand_in`` that is mined for it.
+
+    Tokens of exactly the same examples, told by a 128-bit hash, can replace each other in any rule,
+    and no shortest rule has two of them. So the first stands in for all, and URLs that share a long
+    tail cost no more than if they shared one word.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)]
+    frequent = materialize(
+        uses.groupBy("token")
+        .agg(F.count_if("blocked").alias("blocks"), F.array(*halves).alias("examples"))
+        .where(F.col("blocks") >= needed)
+    )
+    firsts = frequent.groupBy("examples").agg(F.min("token").alias("stand_in"))
+    return materialize(lookup_join(frequent, firsts, "examples").select("token", "stand_in"))
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, max_length: int) -> DataFrame:
+    """Each rule once for every choice among the tokens that its own stand in for."""
+    places = [f"token_{at}" for at in range(max_length)]
+    for at, place in enumerate(places):
+        choices = frequent.withColumnRenamed("token", place)
+        rules = rules.withColumn("stand_in", F.get("tokens", at))
+        rules = lookup_join(rules, choices, "stand_in", "left")
+    tokens = F.sort_array(F.array_compact(F.array(*places)))
+    return rules.select(tokens.alias("tokens"), "support", "confidence")
 
 
 def _frequent_sets(examples: DataFrame, needed: int, max_length: int) -> DataFrame:

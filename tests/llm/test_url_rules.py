@@ -82,3 +82,14 @@ def test_weak_labels_teach_the_job_to_block_an_unlisted_host(spark, tmp_path):
     pages = [(number, f"http://{host}/en/{number}") for number, host in enumerate(hosts)]
     judged = filter_pages(spark, write_corpus(tmp_path, pages=pages))
     assert rows_of(judged.where("verdict = 'block'").select("page_id")) == [(n,) for n in range(41)]
+
+
+def test_urls_that_share_thousands_of_tokens_give_every_rule(spark):
+    words = [f"w{number}" for number in range(3000)]
+    tail = "/".join(words)
+    # Neither the host nor the tail predicts a block alone.
+    kinds = [("one", tail, "block"), ("one", "home", "allow"), ("two", tail, "allow")]
+    rows = [(f"x://{host}/{path}?{n}", verdict) for host, path, verdict in kinds for n in range(6)]
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    expected = [(["host:one", f"path:{word}"], 6 / 18, 1.0) for word in words]
+    assert sorted(map(tuple, rules.collect())) == sorted(expected)
