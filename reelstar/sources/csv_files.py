@@ -40,6 +40,7 @@ _LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _FILE = ["table_name", "file_name"]
 _SPLIT = [*_FILE, "split"]
 _LINE = [*_FILE, "line_no"]
+_UNNUMBERED_LINE = ["table_name", "read_order"]
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -61,22 +62,27 @@ def read_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> Dat
     The columns are those of ``parse_records``. A line at which no good record starts, even a blank
     one, is a record of its own with a ``reason``, and reading goes on with the next line.
     """
-    return _records(spark, folder, tables, recover=True)
+    lines = _numbered(_lines(spark, folder, tables))
+    runs = _joined_lines(lines).withColumn("raw_line", _without_line_end("text"))
+    good = parse_records(runs, tables).where(F.isnull("reason") | (F.col("first_line") == 1))
+    joined = materialize(_in_reading_order(good))
+    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
+    records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
+    return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
 
 
 def read_csv(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
     """The typed rows of the given tables' exports, side by side, with their ``table_name``.
 
-    Columns bind by position. The first malformed record, blank line or over-long text fails
-    whichever action reads the result, with the file and the reason in the message.
+    Columns bind by position. The first malformed record, blank line or over-long text fails this
+    call or whichever action reads the result, with the file and the reason in the message.
     """
     parts = [_single_line_records(spark, folder, t) for t in tables if t not in TEXT_TABLES]
     if with_text := [table for table in tables if table in TEXT_TABLES]:
-        parts.append(_records(spark, folder, with_text, recover=False))
-    message = F.format_string("malformed record in %s (%s): %s", "file_name", "reason", "raw_line")
+        parts.append(_multi_line_records(spark, folder, with_text))
     # As a filter the check runs whichever columns are read; as a column it could be pruned away.
-    is_good = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
-    return union_all(parts).where(is_good).drop("file_name", "line_no", "raw_line", "reason")
+    is_good = F.when(F.isnull("reason"), True).otherwise(_refusal("reason", "raw_line"))
+    return union_all(parts).where(is_good).drop("file_name", "raw_line", "reason")
 
 
 def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -105,17 +111,69 @@ def _single_line_records(spark: SparkSession, folder: str, table: str) -> DataFr
     return parse_records(lines, [table])
 
 
-def _records(spark: SparkSession, folder: str, tables: Sequence[str], recover: bool) -> DataFrame:
-    """Unless it must ``recover`` from them, lines that join into a bad record stay joined."""
-    lines = _numbered(union_all(_lines(spark, folder, table) for table in tables))
-    joined = _joined_lines(lines)
-    if recover:
-        parsed = parse_records(joined.withColumn("raw_line", _without_line_end("text")), tables)
-        joined = parsed.where(F.col("reason").isNull() | (F.col("first_line") == 1))
-    joined = materialize(_in_reading_order(joined))
-    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
-    records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
-    return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
+def _multi_line_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """The records of tables with text. A stray quote joins its lines into one bad record.
+
+    Only the lines of records that have several are grouped, and no line is numbered.
+    """
+    lines = materialize(_lines(spark, folder, tables))
+    pieces = materialize(_pieces(_turns_by_split(lines)))
+    text = F.sort_array(F.collect_list(F.struct("split", "read_order", "raw_line")))["raw_line"]
+    joined = (
+        lines.join(pieces, _UNNUMBERED_LINE)
+        .groupBy(*_FILE, "record")
+        .agg(F.array_join(text, "\n").alias("raw_line"), F.bool_or("is_header").alias("is_header"))
+    )
+    single = lines.join(pieces, _UNNUMBERED_LINE, "anti").withColumn("is_header", F.lit(False))
+    line = _without_line_end("raw_line").alias("raw_line")
+    records = parse_records(union_all([single, joined]).select(*_FILE, "is_header", line), tables)
+    swallows_rows = F.col("reason").eqNullSafe("bad_quotes") & F.col("raw_line").contains("\n")
+    return records.where(~F.col("is_header") | swallows_rows).drop("is_header")
+
+
+def _turns_by_split(lines: DataFrame) -> DataFrame:
+    """Each split's ``first`` and ``last`` line, its ``turns``, and how many came ``before`` it.
+
+    A turn is a line with an odd number of quotes: it opens a record of several lines or closes it.
+    """
+    is_turn = _has_odd_quotes("raw_line")
+    through = F.sum("n").over(Window.partitionBy(_FILE).orderBy("split"))
+    counts = lines.groupBy(_SPLIT).agg(F.count_if(is_turn).alias("n"))
+    splits = lines.groupBy(_SPLIT).agg(
+        F.min("read_order").alias("first"),
+        F.max("read_order").alias("last"),
+        F.sort_array(F.collect_list(F.when(is_turn, F.col("read_order")))).alias("turns"),
+    )
+    return splits.join(counts.select(*_SPLIT, (through - F.col("n")).alias("before")), _SPLIT)
+
+
+def _pieces(splits: DataFrame) -> DataFrame:
+    """The lines of headers and those from one turn to the next, with their ``record`` in the file.
+
+    A record that is open at either end of a split reaches to that end, and has the same number in
+    the neighbouring split.
+    """
+    first, before, start, end = map(F.col, ["first", "before", "start", "end"])
+    starts_file = F.col("split") == 0
+    plain_header = F.when(starts_file & ~F.array_contains("turns", first), first)
+    continued = F.array(F.when(before % 2 == 1, first))
+    unfinished = F.array(F.when((before + F.size("turns")) % 2 == 1, F.col("last")))
+    quoted = F.array_compact(F.concat(continued, "turns", unfinished))
+    spans = F.transform("ends", lambda line, at: F.struct(at, line, F.get("ends", at + 1)))
+    # An unclosed quote must fail before it gathers the rest of its file in one task.
+    runaway = _refusal(F.lit("bad_quotes"), F.lit("a quote stays open for too many lines"))
+    each_line = F.when(end - start > _MAX_LINE_BREAKS, runaway).otherwise(F.sequence(start, end))
+    return (
+        splits.withColumn("ends", F.concat(F.array_repeat(plain_header, 2), quoted))
+        .select(*_SPLIT, first, before, F.inline(spans).alias("at", "start", "end"))
+        .where(F.col("at") % 2 == 0)
+        .select(
+            "table_name",
+            F.shiftright(before + F.col("at"), 1).alias("record"),
+            (starts_file & (start == first)).alias("is_header"),
+            F.explode(each_line).alias("read_order"),
+        )
+    )
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
@@ -152,8 +210,7 @@ def _possible_spans(lines: DataFrame) -> DataFrame:
     window. A span is ``contested`` if one of its ends looks like a first and like a last line.
     """
     line, stretch = F.col("raw_line"), F.floor(F.col("line_no") / _MAX_LINE_BREAKS)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    ends = lines.where(quotes % 2 == 1).select(
+    ends = lines.where(_has_odd_quotes("raw_line")).select(
         *_LINE,
         line.rlike(FIRST_OF_SEVERAL_LINES).alias("opens"),
         line.rlike(LAST_OF_SEVERAL_LINES).alias("closes"),
@@ -191,8 +248,8 @@ def _text(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.text(f"{folder}/{table}.csv", lineSep="\n", recursiveFileLookup=True)
 
 
-def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return _text(spark, folder, table).select(*_source(table), *_placed_line())
+def _lines(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    return union_all(_text(spark, folder, t).select(*_source(t), *_placed_line()) for t in tables)
 
 
 def _source(table: str) -> list[Column]:
@@ -219,6 +276,15 @@ def _each_line(first: str) -> Column:
     return F.explode(F.sequence(first, "last_line")).alias("line_no")
 
 
+def _has_odd_quotes(text: str) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def _refusal(reason: Column | str, detail: Column | str) -> Column:
+    message = F.format_string("malformed record in %s (%s): %s", "file_name", reason, detail)
+    return F.raise_error(message)
+
+
 def _without_line_end(text: str) -> Column:
     stripped = F.left(text, F.length(text) - 1)
     return F.when(F.col(text).endswith("\r"), stripped).otherwise(F.col(text))

@@ -99,6 +99,35 @@ def test_records_that_span_lines_may_also_span_splits(
     assert load(spark, tmp_path, "genres") == without_empty_text(rows)
 
 
+@pytest.mark.parametrize("split_bytes", [50, 1 << 20])
+def test_files_dense_with_quotes_and_line_breaks_load_whole(
+    spark, configure, tmp_path, split_bytes
+):
+    random, expected = Random(3), []
+    (tmp_path / "genres.csv").mkdir()
+    for file, header in enumerate(["id,name", '"i\n\nd",name', 'i"d",name']):
+        texts = ["".join(random.choices('\n\n",a', k=random.randrange(40))) for _ in range(60)]
+        rows = list(enumerate(texts))
+        records = "\n".join([header, *map(csv_record, rows)])
+        (tmp_path / "genres.csv" / f"{file}.csv").write_text(records)
+        expected += rows
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.maxPartitionNum", 3)
+    assert load(spark, tmp_path, "genres") == without_empty_text(expected)
+
+
+def test_a_header_with_an_unclosed_quote_cannot_hide_the_rows_after_it(spark, tmp_path):
+    (tmp_path / "genres.csv").write_text('id,"name\n1,Caper\n2,Saga\n')
+    with pytest.raises(Exception, match="bad_quotes"):
+        load(spark, tmp_path, "genres")
+
+
+def test_a_text_of_nothing_but_line_breaks_may_fill_its_column(spark, tmp_path):
+    row = (1, 2, 3, "\n" * 4000, None)
+    (tmp_path / "tags.csv").write_text(f"header\n{csv_record(row)}\n")
+    assert load(spark, tmp_path, "tags") == [row]
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "genres.csv").mkdir()
     (tmp_path / "genres.csv" / "part.csv.gz").write_bytes(gzip.compress(b'id,name\n1,"a\nb"\n'))
