@@ -4,11 +4,16 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return some of the
 given, with every column unchanged, and an empty table gives an empty table.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.llm import bpe, decontamination, exact_dedup, language, simhash
 from reelstar.llm.tables import held_out, read_corpus_table
-from reelstar.sources.scratch import materialize
+from reelstar.sources.namespace import Namespace
+from reelstar.sources.scratch import scratch_scope
+
+_PROGRESS_MARK = "corpus_pipeline"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +51,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``, and read back what the last one stored.
+
+    Each result is published as Parquet in ``target``, by default a temporary place in the shared
+    folder, and takes the place of its input, so at most two copies of the corpus exist at a time.
+    Calling again with the same ``run_id`` continues after the last finished stage; any other id
+    starts afresh.
+    """
+    namespace, run_id = Namespace(spark, target), run_id or uuid4().hex
+    progress = namespace.snapshot().marks.get(_PROGRESS_MARK, {})
+    kept = progress["kept"] if progress.get("id") == run_id else {}
+    for name, stage in STAGES[len(kept) :]:
+        previous = next(reversed(kept), None)
+        with namespace.transaction() as change, scratch_scope():
+            docs = change.table(previous) if previous else read_corpus_table(spark, sf_dir)
+            kept[name] = change.replace(name, stage(spark, docs, sf_dir)).count()
+            if previous:
+                change.drop(previous)
+            change.marks[_PROGRESS_MARK] = {"id": run_id, "kept": kept}
+    return namespace.table(STAGES[-1][0])
+
+
+def rows_kept(spark: SparkSession, target: str) -> dict[str, int]:
+    """How many rows came out of each finished stage of the latest run in ``target``, in order."""
+    return Namespace(spark, target).snapshot().marks.get(_PROGRESS_MARK, {}).get("kept", {})
