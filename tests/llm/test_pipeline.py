@@ -1,8 +1,12 @@
 """The stages together, on documents planted so that each stage has something to remove."""
 
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
 from reelstar.llm.tables import read_corpus_table
-from reelstar.sources.scratch import materialize
+from reelstar.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import CLASHING, QUESTION, prose, write_corpus
 from tests.support import rows_of
 
@@ -38,5 +42,35 @@ def test_odd_rows_come_through_once_or_not_at_all(spark, odd_corpus):
     assert [n for (n,) in kept if n not in partly_foreign] == [-7, -7, 4, 6, 13, 17, None]
 
 
+def test_a_stopped_run_continues_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(tmp_path, documents=[(n, "text", "en", "web") for n in range(5)])
+    target, started = tmp_path / "target", []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            rest = materialize(docs.where(docs.doc_id != doc_id))
+            if started == [0, 1]:
+                raise RuntimeError("stopped")
+            return rest
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(n) for n in range(3)])
+    scratch_before = set(Path(shared_folder(spark)).iterdir())
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, str(target), "monday")
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, data_dir, str(target), "monday")
+        assert rows_of(result.select("doc_id")) == [(3,), (4,)]
+    assert started == [0, 1, 1, 2]
+    assert list(corpus_pipeline.rows_kept(spark, str(target)).values()) == [4, 3, 2]
+    assert len(list((target / "data").iterdir())) == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch_before
+
+    corpus_pipeline.run(spark, data_dir, str(target), "tuesday")
+    assert started[4:] == [0, 1, 2]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).select("doc_id", "ids").collect() == []
