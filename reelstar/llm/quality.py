@@ -33,6 +33,7 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 CHARACTER_NGRAMS = (3, 4)
 
+_SPARE_DRAWS = 100
 _EXAMPLES_PER_SHARD = 2_500
 _MAX_SHARDS = 64
 _MODEL_SLICES = 64
@@ -62,15 +63,14 @@ def train_classifier(
     once. Without any example, every class gets the same probability.
     """
     label = F.col("label").cast("int")
-    chosen = materialize(
+    usable = materialize(
         labels.where(F.col("doc_id").isNotNull() & label.between(0, classes - 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("greatest"))
         .where(F.col("label") == F.col("greatest"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)))
-        .limit(max_examples)
     )
+    chosen = materialize(draw_examples(usable, max_examples, seed))
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = materialize(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     shards = min(math.ceil(examples.count() / _EXAMPLES_PER_SHARD), _MAX_SHARDS)
@@ -86,6 +86,17 @@ def train_classifier(
     return model
 
 
+def draw_examples(labels: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` rows whose ``doc_id`` hashes lowest, from a stored table of distinct ids.
+
+    Hashes are spread evenly, so a filter leaves about twice ``count`` rows for the one task that
+    sorts them, however many partitions there are.
+    """
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    share = (2 * count + _SPARE_DRAWS) / max(labels.count(), 1)
+    return labels.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(count)
+
+
 def class_probabilities(spark: SparkSession, text: Column | str, model: Classifier) -> Column:
     """An array of the probability of each class. Null, empty and blank texts all score alike."""
     # The output layer is linear, so it can be applied to the embeddings before they are averaged.

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelstar.llm import quality
@@ -43,6 +44,13 @@ def test_several_shards_learn_three_classes_from_the_parts_of_unseen_words(spark
     assert np.mean([np.argmax(chance) == label for label, chance in unseen]) > 0.98
 
 
+@pytest.mark.parametrize("count", [1, 500, 9000])
+def test_the_drawn_examples_are_those_that_a_full_sort_would_give(spark, count):
+    labels = spark.range(8000, numPartitions=7).toDF("doc_id")
+    by_sorting = labels.orderBy(F.xxhash64("doc_id", F.lit(3))).limit(count)
+    assert rows_of(quality.draw_examples(labels, count, seed=3)) == rows_of(by_sorting)
+
+
 def test_without_examples_all_classes_are_equally_likely(spark):
     docs = documents_of(spark, [None, "words"])
     model = quality.train_classifier(docs, docs.withColumn("label", F.lit(7)))
