@@ -15,7 +15,9 @@ from reelstar.plans.build import store_lookups
 from reelstar.plans.fact import FACT_COLUMNS, FACT_NAMES, has_versions, movie_keys
 from reelstar.plans.landing import append_lines
 from reelstar.plans.staging import STREAM_STAGING
+from reelstar.sizing import tasks_sized_for
 from reelstar.sources.namespace import Namespace, Transaction
+from reelstar.sources.scratch import materialize
 from reelstar.sources.tables import read_sources, stream_table
 from reelstar.streaming.arrivals import track_arrivals
 from reelstar.streaming.runner import start_stream
@@ -25,6 +27,10 @@ STREAMED_FACTS = "streamed_facts"
 UNRESOLVED = "unresolved_ratings"
 UNIQUE_RATINGS = "unique_ratings"
 MATCHES = "tag_rating_matches"
+MATCHABLE_TAGS = "matchable_tags"
+MATCHABLE_RATINGS = "matchable_ratings"
+
+MATCH_WITHIN = timedelta(hours=1)
 
 FACT_DIMENSIONS = ("dim_users", "dim_movies", "dim_genres", "dim_tags")
 _FACT_LOOKUPS = ("stream_user_lookup", "stream_movie_lookup")
@@ -63,14 +69,14 @@ def start_dedup(
 
 
 def match_tags_to_ratings(
-    tags: DataFrame, ratings: DataFrame, within: timedelta = timedelta(hours=1), salts: int = 8
+    tags: DataFrame, ratings: DataFrame, within: timedelta = MATCH_WITHIN, salts: int = 8
 ) -> DataFrame:
     """Pair tags and ratings of the same user and movie that lie at most ``within`` apart.
 
     Works on streams and on tables. A time slot joins along with the ids, so a busy user and movie
-    are spread over many state keys and each row meets only its neighbours in time. Spark cannot
-    split a hot key of a join with state, so the ratings within a slot are also dealt out over
-    ``salts`` keys, to each of which the far fewer tags are copied.
+    are spread over many keys and each row meets only its neighbours in time. The ratings within a
+    slot are also dealt out over ``salts`` keys, to which the far fewer tags are copied: in tables
+    only to those that hold a rating, in streams to all, which takes a great deal of state.
     """
     margin, width = F.lit(within), 2 * within
     earliest, latest = F.col("created_at") - margin, F.col("created_at") + margin
@@ -79,7 +85,6 @@ def match_tags_to_ratings(
         where_present(tags, "user_id", "movie_id", "created_at")
         .withColumnsRenamed({"id": "tag_id", "tags": "tag_name"})
         .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     ratings = (
         where_present(ratings, "user_id", "movie_id", "rated_at")
@@ -87,9 +92,15 @@ def match_tags_to_ratings(
         .withColumn("slot", time_slot(F.col("rated_at"), width))
         .withColumn("salt", F.pmod(F.hash("rating_id", "rated_at", F.spark_partition_id()), salts))
     )
+    keys = ["user_id", "movie_id", "slot"]
+    if tags.isStreaming or ratings.isStreaming:
+        tags = tags.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    else:
+        ratings = materialize(lookup_join(ratings, tags.select(keys), keys, "semi"))
+        tags = lookup_join(tags, ratings.select(*keys, "salt").distinct(), keys)
     ids = ["tag_id", "rating_id", "user_id", "movie_id"]
     return (
-        tags.join(ratings, ["user_id", "movie_id", "slot", "salt"])
+        tags.join(ratings, [*keys, "salt"])
         .where(F.col("rated_at").between(earliest, latest))
         .select(*ids, "tag_name", "rating", "created_at", "rated_at")
     )
@@ -98,13 +109,16 @@ def match_tags_to_ratings(
 def start_tag_matching(
     tags: DataFrame, ratings: DataFrame, namespace: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each match between the two streams as soon as its second half arrives."""
-
-    def write(change: Transaction, batch: DataFrame) -> None:
-        change.append(MATCHES, batch)
+    """Append each match between the two streams as soon as its second half arrives.
 
-    matches = match_tags_to_ratings(tags, ratings)
-    return start_stream(matches, namespace, "matching", write, interval)
+    No row is ever too late, so all must be remembered. They are kept in two tables that are
+    published together with the matches, where a join of streams would store each under its own key.
+    """
+    arrivals = union_all(
+        where_present(rows, "user_id", "movie_id", time).select(F.struct("*").alias(side))
+        for rows, time, side in ((tags, "created_at", "tag"), (ratings, "rated_at", "rating"))
+    )
+    return start_stream(arrivals, namespace, "matching", _append_matches, interval)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -150,6 +164,29 @@ def stream_tag_rating_match(
     return namespace.table(MATCHES)
 
 
+def _append_matches(change: Transaction, arrivals: DataFrame) -> None:
+    """Pair the new tags with all ratings, and the earlier tags with the new ratings."""
+    earlier_tags = change.table(MATCHABLE_TAGS) if MATCHES in change else None
+    tags, ratings = (
+        change.append(table, where_present(arrivals, side).select(f"{side}.*"))
+        for table, side in ((MATCHABLE_TAGS, "tag"), (MATCHABLE_RATINGS, "rating"))
+    )
+    all_ratings = change.table(MATCHABLE_RATINGS)
+    sides = [(tags, _around(all_ratings, "rated_at", tags, "created_at"))]
+    if earlier_tags is not None:
+        sides.append((_around(earlier_tags, "created_at", ratings, "rated_at"), ratings))
+    with tasks_sized_for(all_ratings):
+        change.append(MATCHES, union_all(match_tags_to_ratings(*pair) for pair in sides))
+
+
+def _around(stored: DataFrame, time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
+    """The stored rows near enough in time to match an arrived one, as a filter that skips files."""
+    margin = F.lit(MATCH_WITHIN)
+    ends = (F.min(arrived_time) - margin, F.max(arrived_time) + margin)
+    texts = arrived.agg(*[end.cast("string") for end in ends]).first()
+    return stored.where(F.col(time).between(*[F.lit(end).cast("timestamp_ntz") for end in texts]))
+
+
 def _refresh_lookups(change: Transaction) -> None:
     """Store the lookups unless they are newer than all dimensions.
 
