@@ -4,6 +4,8 @@ Windows without a user or movie key run over finished totals, which the calendar
 lists keep small.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from reelstar.functions.dates import calendar_attributes, date_of
 from reelstar.functions.measures import mean_rating, summed
 from reelstar.operators.frames import union_all
 from reelstar.reports.facts import DEMOGRAPHICS, FACT_MEASURES, facts_from_sources, total_by
+from reelstar.sizing import in_small_tasks
 from reelstar.sources.tables import read_sources
 
 _PERIODS = ("year", "quarter", "month", "day")
@@ -121,19 +124,24 @@ def weekday_hour_grid(facts: DataFrame) -> DataFrame:
 
 def rating_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rating volume and mean rating change from year to year."""
-    return yearly_change(facts_from_sources(read_sources(spark, data_dir)))
+    return _answer(yearly_change, spark, data_dir)
 
 
 def ratings_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down totals of ratings and active users by year, quarter, month and day."""
-    return calendar_rollup(facts_from_sources(read_sources(spark, data_dir)))
+    return _answer(calendar_rollup, spark, data_dir)
 
 
 def ratings_demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, audience and recommendation rate for every demographic group and subtotal."""
-    return demographic_cube(facts_from_sources(read_sources(spark, data_dir)))
+    return _answer(demographic_cube, spark, data_dir)
 
 
 def ratings_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each age band rates, for timing campaigns."""
-    return weekday_hour_grid(facts_from_sources(read_sources(spark, data_dir)))
+    return _answer(weekday_hour_grid, spark, data_dir)
+
+
+def _answer(cut: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = read_sources(spark, data_dir)
+    return in_small_tasks(cut(facts_from_sources(sources)), sources["ratings"])
