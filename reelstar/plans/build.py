@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelstar.concurrency import map_concurrently
 from reelstar.operators.frames import union_all
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import lookup_join, popular_join, used_part
 from reelstar.plans import dimensions
 from reelstar.plans.fact import FACT_COLUMNS, build_fact, subject_totals
 from reelstar.plans.staging import BUILD_STAGING, stage_csv
 from reelstar.schemas import SOURCE_TABLES, columns_of
+from reelstar.sizing import tasks_sized_for
 from reelstar.sources.namespace import Namespace, Snapshot, Transaction
 from reelstar.sources.tables import Tables, read_sources
 
@@ -21,6 +22,9 @@ DIMENSIONS = ("dim_genres", "dim_movies", "dim_tags", "dim_users", "dim_dates",
 FACT = "fact_ratings"
 STAR_TABLES = (*DIMENSIONS, FACT)
 
+# These keep gaining rare members, while most facts point to a small part of them.
+_GROWING_DIMENSIONS = ("dim_time", "dim_tags")
+
 # What the fact is joined to: each table's builder and the sources it takes. The two tables of
 # totals are published with the star so that later loads can add to them.
 LOOKUPS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
@@ -71,7 +75,14 @@ def store_star(change: Transaction, sources: Tables | None = None) -> DataFrame:
         for table in SOURCE_TABLES:
             change.drop(table)
     _forget_history(change)
-    return change.replace(FACT, build_fact(sources["ratings"], store_lookups(change, sources)))
+    return store_fact(change, sources["ratings"], store_lookups(change, sources))
+
+
+def store_fact(change: Transaction, ratings: DataFrame, lookups: Tables) -> DataFrame:
+    """Replace the fact, in tasks small enough to sort without spilling, and read it back."""
+    facts = build_fact(ratings, lookups)
+    with tasks_sized_for(ratings):
+        return change.replace(FACT, facts)
 
 
 def stored_sources(stored: Snapshot) -> dict[str, DataFrame]:
@@ -165,14 +176,19 @@ def described_facts(star: Snapshot) -> DataFrame:
     }
     facts = star.table(FACT).select(*FACT_COLUMNS)
     for key, (dimension, description) in descriptions.items():
-        facts = lookup_join(facts, star.table(dimension).select(key, description), key, "left")
+        members = star.table(dimension).select(key, description)
+        if dimension in _GROWING_DIMENSIONS:
+            facts = popular_join(facts, used_part(members, star.table(FACT), key), key, "left")
+        else:
+            facts = lookup_join(facts, F.broadcast(members), key, "left")
     return facts
 
 
 def facts_with_tags(star: Snapshot, *columns: str) -> DataFrame:
     """The stored facts with the given columns of the tag that their key points to."""
-    tags = star.table("dim_tags").select("dim_tagID", *columns)
-    return lookup_join(star.table(FACT).select(*FACT_COLUMNS), tags, "dim_tagID", "left")
+    facts = star.table(FACT).select(*FACT_COLUMNS)
+    tags = used_part(star.table("dim_tags").select("dim_tagID", *columns), facts, "dim_tagID")
+    return popular_join(facts, tags, "dim_tagID", "left")
 
 
 def publish_star(spark: SparkSession, data_dir: str, target: str | None = None) -> Snapshot:
@@ -196,7 +212,7 @@ def _publish(change: Transaction) -> None:
     for name in LOOKUPS:
         change.rename(_PENDING + name, name)
     lookups = {name: change.table(name) for name in LOOKUPS}
-    change.replace(FACT, build_fact(change.table(BUILD_STAGING.name("ratings")), lookups))
+    store_fact(change, change.table(BUILD_STAGING.name("ratings")), lookups)
     for table in SOURCE_TABLES:
         if table in change:
             change.rename(BUILD_STAGING.name(table), table)

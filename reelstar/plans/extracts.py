@@ -16,6 +16,7 @@ from reelstar.plans.build import (
     FACT,
     LOOKUPS,
     PARKED,
+    store_fact,
     stored_sources,
     warehouse_with_sources,
 )
@@ -55,7 +56,7 @@ def apply_extracts(
             redone = matching(loaded, touched.toDF("user_id"))
             change.append(FACT, build_fact(materialize(redone.unionByName(parked)), lookups))
         else:
-            change.replace(FACT, build_fact(materialize(loaded.unionByName(parked)), lookups))
+            store_fact(change, materialize(loaded.unionByName(parked)), lookups)
         change.replace(PARKED, _split_by_resolution(change, parked)[1])
         return change.table(FACT)
 

@@ -1,8 +1,8 @@
 """The ratings fact.
 
 Everything that depends on the movie alone, or on the user alone, is gathered into one narrow
-lookup first. The ratings are then shuffled at most twice, and never for the date or, unless they
-carry a fraction of a second, for the time of day.
+lookup first. The ratings are then shuffled once for their user, while they are still narrow. They
+move again only for a rarely rated movie of a very large catalogue, or for a fraction of a second.
 """
 
 from typing import Literal
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from reelstar.functions.clock import MICROS_PER_SECOND, micros_of_day
 from reelstar.functions.dates import date_of
 from reelstar.functions.measures import exact_totals, recommends_flag, rounded_mean
-from reelstar.operators.frames import where_present
-from reelstar.operators.joins import interval_join, lookup_join
+from reelstar.operators.frames import union_all, where_present
+from reelstar.operators.joins import interval_join, key_uses, lookup_join, popular_join
 from reelstar.plans.dimensions import time_keys
-from reelstar.sources.scratch import materialize_all
+from reelstar.sources.scratch import materialize, materialize_all
 from reelstar.sources.tables import Tables
 
 Subject = Literal["movie", "user"]
@@ -50,6 +50,9 @@ FACT_NAMES = {
     "movie_id": "dim_movieID",
 }
 
+# Comparing a rating with this many versions of its user is cheaper than moving it once more.
+_FEW_VERSIONS = 32
+
 
 def subject_totals(ratings: DataFrame, subject: Subject) -> DataFrame:
     """Rating totals per movie or per user, over all rows, whether or not they become facts."""
@@ -92,27 +95,16 @@ def with_resolution(ratings: DataFrame, dim_users: DataFrame, dim_movies: DataFr
     for subject, dimension in (("user", dim_users), ("movie", dim_movies)):
         key = f"{subject}_id"
         ids = dimension.select(F.col(FACT_NAMES[key]).alias(key)).distinct()
-        marked = lookup_join(marked, ids.withColumn(f"has_{subject}", F.lit(True)), key, "left")
-    resolves = F.isnotnull("rated_at") & F.isnotnull("has_user") & F.isnotnull("has_movie")
+        unlisted = lookup_join(key_uses(ratings, key), ids, key, "anti")
+        unlisted = materialize(unlisted.withColumn(f"lacks_{subject}", F.lit(True)))
+        marked = popular_join(marked, unlisted, key, "left")
+    resolves = F.isnotnull("rated_at") & F.isnull("lacks_user") & F.isnull("lacks_movie")
     return marked.select(*ratings.columns, resolves.alias("resolves"))
 
 
 def with_calendar_keys(ratings: DataFrame, dim_dates: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Add ``dim_timeID`` and ``dim_dateID`` to the ratings that have a ``rated_at``."""
-    dated = where_present(ratings, "rated_at")
-    timed = dated.withColumn("micros", micros_of_day(F.col("rated_at")))
-    has_fraction = F.col("time").contains(".")
-    seconds, fractions = (time_keys(dim_time.where(part)) for part in (~has_fraction, has_fraction))
-    whole = F.col("micros") % MICROS_PER_SECOND == 0
-    # A day has 86,400 whole seconds, however far fractions make the dimension grow.
-    on_the_second = timed.where(whole).join(F.broadcast(seconds), "micros")
-    fractional = lookup_join(timed.where(~whole), fractions, "micros")
-    dates = dim_dates.select(F.col("rated_at").alias("rated_on"), "dim_dateID")
-    return (
-        on_the_second.unionByName(fractional)
-        .join(dates, date_of("rated_at") == F.col("rated_on"))
-        .drop("micros", "rated_on")
-    )
+    return _with_common_keys(_with_fraction_keys(ratings, dim_time), dim_dates, dim_time)
 
 
 def build_fact(ratings: DataFrame, lookups: Tables) -> DataFrame:
@@ -134,22 +126,53 @@ def build_fact(ratings: DataFrame, lookups: Tables) -> DataFrame:
     users, movies = materialize_all(
         [with_statistics(users, "user"), with_statistics(movies, "movie")]
     )
-    facts = with_calendar_keys(ratings, lookups["dim_dates"], lookups["dim_time"])
-    facts = facts.withColumnsRenamed(FACT_NAMES).withColumn("user_recommends", recommends_flag())
-    if not versioned:
+    facts = _with_fraction_keys(ratings, lookups["dim_time"]).withColumnsRenamed(FACT_NAMES)
+    if versioned:
+        facts = _with_valid_user_rows(facts, users)
+    else:
         facts = lookup_join(facts, users, "dim_userID")
-        return lookup_join(facts, movies, "dim_movieID").select(*FACT_COLUMNS)
-    facts = lookup_join(_with_valid_user_rows(facts, users), movies, "dim_movieID")
+    facts = popular_join(facts, movies, "dim_movieID", uses="num_of_movie_ratings")
+    facts = _with_common_keys(facts, lookups["dim_dates"], lookups["dim_time"], "rating_datetime")
+    facts = facts.withColumn("user_recommends", recommends_flag())
+    if not versioned:
+        return facts.select(*FACT_COLUMNS)
     released = F.coalesce("added_at", "movie_added_at").isNotNull()
     return facts.withColumn("released", released).select(*FACT_COLUMNS, *VERSION_COLUMNS)
 
 
+def _with_fraction_keys(ratings: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """The dated ratings, with the ``dim_timeID`` of those that have a fraction of a second."""
+    dated = where_present(ratings, "rated_at")
+    timed = dated.withColumn("micros", micros_of_day(F.col("rated_at")))
+    fractions = time_keys(dim_time.where(F.col("time").contains(".")))
+    whole = F.col("micros") % MICROS_PER_SECOND == 0
+    fractional = lookup_join(timed.where(~whole), fractions, "micros")
+    return union_all([timed.where(whole), fractional]).drop("micros")
+
+
+def _with_common_keys(
+    rows: DataFrame, dim_dates: DataFrame, dim_time: DataFrame, at: str = "rated_at"
+) -> DataFrame:
+    """Complete ``_with_fraction_keys`` by whole seconds and dates, which need no shuffle."""
+    # A day has 86,400 whole seconds, however far fractions make the dimension grow.
+    seconds = time_keys(dim_time.where(~F.col("time").contains("."))).toDF("second_key", "micros")
+    dates = dim_dates.select(F.col("rated_at").alias("rated_on"), "dim_dateID")
+    return (
+        rows.join(F.broadcast(seconds), micros_of_day(F.col(at)) == F.col("micros"), "left")
+        .withColumn("dim_timeID", F.coalesce("dim_timeID", "second_key"))
+        .where(F.isnotnull("dim_timeID"))
+        .join(F.broadcast(dates), date_of(at) == F.col("rated_on"))
+        .drop("second_key", "micros", "rated_on")
+    )
+
+
 def _with_valid_user_rows(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """Only a user's first and last version lack an end; the others are looked up by period."""
+    """A user's early and open-ended versions are looked up by id, any further ones by period."""
     at, start, end = F.col("rating_datetime"), F.col("valid_from"), F.col("valid_to")
-    is_closed = start.isNotNull() & end.isNotNull()
+    is_further = start.isNotNull() & end.isNotNull() & (F.col("version") > _FEW_VERSIONS)
     is_valid = (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
-    outer = lookup_join(facts, users.where(~is_closed), "dim_userID", where=is_valid)
+    by_id = lookup_join(facts, users.where(~is_further), "dim_userID", where=is_valid)
+    further = materialize(users.where(is_further))
+    theirs = popular_join(facts, materialize(key_uses(further, "dim_userID")), "dim_userID")
     times = ("rating_datetime", "valid_from", "valid_to")
-    inner = interval_join(facts, users.where(is_closed), "dim_userID", *times, how="inner")
-    return outer.unionByName(inner)
+    return by_id.unionByName(interval_join(theirs, further, "dim_userID", *times, how="inner"))
