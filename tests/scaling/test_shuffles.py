@@ -21,6 +21,7 @@ def described_facts(spark, data_dir):
 
 JOBS = [
     (extracts.warehouse_history_load, 2),
+    (tagged_facts, 1),
 ]
 
 
