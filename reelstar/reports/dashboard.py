@@ -20,6 +20,7 @@ from reelstar.reports.facts import (
     pairs_from_star,
     total_by,
 )
+from reelstar.sizing import in_small_tasks
 from reelstar.sources.namespace import Namespace, Snapshot
 from reelstar.sources.tables import read_sources
 
@@ -41,17 +42,23 @@ class Report:
         """The report from the star in ``target`` if there is one, and else from the sources."""
         if target and FACT in (star := Namespace(spark, target).snapshot()):
             return self.run(pairs_from_star(star, self.groups))
-        return self.run(pairs_from_sources(read_sources(spark, data_dir), self.groups))
+        sources = read_sources(spark, data_dir)
+        return self.run(pairs_from_sources(sources, self.groups), sources["ratings"])
 
-    def run(self, pairs: DataFrame) -> DataFrame:
-        """The report's rows in display order."""
+    def run(self, pairs: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+        """The report's rows in display order, in tasks sized for the ``ratings`` if given."""
         facts = pairs if needs_users(self.groups) else divided(pairs, F.col("user_rows"))
         measures = [F.col("total_ratings").alias(self.count)] if self.count else []
         if self.has_mean:
             measures.append(mean_rating().alias("avg_rating"))
-        order = [F.desc("total_ratings")] if self.busiest_first else []
+        if self.busiest_first:
+            measures.append(F.col("total_ratings").alias("_volume"))
+        rows = total_by(facts, *self.groups).select(*self.groups, *measures)
+        if ratings is not None:
+            rows = in_small_tasks(rows, ratings)
+        order = [F.desc("_volume")] if self.busiest_first else []
         order += [F.asc_nulls_last(group) for group in self.groups]
-        return total_by(facts, *self.groups).orderBy(order).select(*self.groups, *measures)
+        return rows.orderBy(order).drop("_volume")
 
     def dashboard_cell(self) -> Column:
         """The row of this report to which a fact belongs, in the layout that all five share."""
