@@ -17,9 +17,10 @@ from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import is_before
 from reelstar.functions.measures import is_recommended, on_star_scale, recommends_flag
 from reelstar.operators.frames import where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import USES, lookup_join, popular_join
 from reelstar.plans.fact import SUBJECTS, Subject
-from reelstar.sources.scratch import materialize
+from reelstar.sizing import tasks_sized_for
+from reelstar.sources.scratch import materialize, scratch_scope
 from reelstar.sources.tables import read_tables
 
 TRAINING_CUTOFF = datetime(2024, 1, 1)
@@ -54,7 +55,10 @@ def recommendation_chances(
         return _profiles(examples, traits[subject], f"{subject}_id")
 
     profiles = map_concurrently(training.sparkSession, profile, SUBJECTS)
-    probability = _fit(_with_features(examples, profiles))
+    # Fitting reads its input several times, and would repeat the joins each time.
+    with scratch_scope(), tasks_sized_for(training):
+        features = materialize(_with_features(examples, profiles).select("label", *_FEATURES))
+        probability = _fit(features)
     featured = _with_features(pairs.withColumn("fold", F.lit(-1)), profiles)
     return featured.select(*pairs.columns, probability.alias("probability"))
 
@@ -77,7 +81,8 @@ def classify_later_ratings(
         .agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("rating"))
         .select("user_id", "movie_id", recommends_flag().alias("user_recommends"))
     )
-    training = materialize(complete.where(is_early).distinct().drop("id", "rated_at"))
+    with tasks_sized_for(ratings):
+        training = materialize(complete.where(is_early).distinct().drop("id", "rated_at"))
     return recommendation_chances(training, verdicts, users, genres_movies)
 
 
@@ -124,13 +129,16 @@ def _other_folds(values: str) -> Column:
 
 
 def _with_features(rows: DataFrame, profiles: list[DataFrame]) -> DataFrame:
-    for subject, profile in zip(SUBJECTS, profiles):
+    """Rows move for their user while still narrow, and again only for a rarely rated movie."""
+    movies, users = profiles
+    movies = movies.withColumn(USES, _all_folds("counts"))
+    for subject, profile, join in (("user", users, lookup_join), ("movie", movies, popular_join)):
         features = {
             f"{subject}_level": _other_folds("excesses") / (_other_folds("counts") + _DAMPING),
             f"{subject}_volume": F.log1p(_other_folds("counts")),
             f"{subject}_peer_level": F.zeroifnull("peer_level"),
         }
-        joined = lookup_join(rows, profile, f"{subject}_id", "left")
+        joined = join(rows, profile, f"{subject}_id", "left")
         rows = joined.withColumns(features).drop("counts", "excesses", "peer_level")
     return rows
 

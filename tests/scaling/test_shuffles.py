@@ -22,6 +22,7 @@ def described_facts(spark, data_dir):
 JOBS = [
     (extracts.warehouse_history_load, 2),
     (tagged_facts, 1),
+    (classifier.recommend_flag_classifier, 3),
 ]
 
 
