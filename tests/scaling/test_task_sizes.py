@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql
 JOBS = [
     (drilldowns.ratings_calendar_rollup, sql.CALENDAR_ROLLUP),
     (dashboard.ratings_by_year, sql.RATINGS_BY_YEAR),
+    (users.rating_sessions, sql.RATING_SESSIONS),
 ]
 
 
