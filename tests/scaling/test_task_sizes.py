@@ -14,6 +14,7 @@ JOBS = [
     (drilldowns.ratings_calendar_rollup, sql.CALENDAR_ROLLUP),
     (dashboard.ratings_by_year, sql.RATINGS_BY_YEAR),
     (users.rating_sessions, sql.RATING_SESSIONS),
+    (dashboard.avg_rating_by_year, sql.AVG_RATING_BY_YEAR),
 ]
 
 
