@@ -23,6 +23,7 @@ JOBS = [
     (extracts.warehouse_history_load, 2),
     (tagged_facts, 1),
     (classifier.recommend_flag_classifier, 3),
+    (described_facts, 1),
 ]
 
 
