@@ -15,6 +15,7 @@ JOBS = [
     (dashboard.ratings_by_year, sql.RATINGS_BY_YEAR),
     (users.rating_sessions, sql.RATING_SESSIONS),
     (dashboard.avg_rating_by_year, sql.AVG_RATING_BY_YEAR),
+    (drilldowns.rating_change_by_year, sql.RATING_CHANGE_BY_YEAR),
 ]
 
 
