@@ -32,6 +32,9 @@ _STEPS_PER_PASS = 20
 _USES_PER_BLOCK = 200_000
 _MIN_BLOCKS = 8
 
+# A block goes to Python in batches of whole movies, each with about this many uses.
+_USES_PER_BATCH = 25_000
+
 # A movie with more tags than this is worked on in pieces, whose topics are added up.
 _TAGS_PER_PIECE = 20_000
 
@@ -68,17 +71,20 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocked_uses(tags: DataFrame) -> DataFrame:
-    """The ``strength`` of each tag on each movie, and the ``block`` in which it is worked on."""
+    """The ``strength`` of each tag on each movie, and the ``batch`` in which it is worked on."""
     uses = materialize(
         where_present(tags, "movie_id", "tags")
         .groupBy("movie_id", normal_form("tags").alias("tag"))
         .agg((F.log2(F.count("*")) + 1).alias("strength"))
     ).where(F.col("tag") != "")
-    blocks = max(_MIN_BLOCKS, math.ceil(uses.count() / _USES_PER_BLOCK))
+    count = uses.count()
+    blocks = max(_MIN_BLOCKS, math.ceil(count / _USES_PER_BLOCK))
+    batches = max(1, math.ceil(count / blocks / _USES_PER_BATCH))
     pieces = uses.groupBy("movie_id").agg(F.ceil(F.count("*") / _TAGS_PER_PIECE).alias("pieces"))
     block = F.pmod(F.xxhash64(F.pmod(F.xxhash64("tag"), "pieces"), "movie_id"), blocks)
+    batch = block * batches + F.pmod(F.hash("movie_id"), batches)
     placed = lookup_join(uses, pieces, "movie_id")
-    return materialize(placed.select(*uses.columns, block.alias("block")))
+    return materialize(placed.select(*uses.columns, batch.alias("batch")))
 
 
 def _assign(uses: DataFrame, model: DataFrame, topics: int) -> DataFrame:
@@ -86,7 +92,7 @@ def _assign(uses: DataFrame, model: DataFrame, topics: int) -> DataFrame:
     vocabulary, totals = model.agg(F.count("*"), _added_shares(topics)).first()
     sizes = np.array(totals, float) + _TAG_PRIOR * vocabulary
     fetched = lookup_join(uses, model, "tag")
-    return fetched.groupBy("block").applyInArrow(lambda u: _assign_block(u, sizes), fetched.schema)
+    return fetched.groupBy("batch").applyInArrow(lambda u: _assign_block(u, sizes), fetched.schema)
 
 
 def _assign_block(uses: pa.Table, topic_sizes: np.ndarray) -> pa.Table:
