@@ -17,6 +17,7 @@ JOBS = [
     (dashboard.avg_rating_by_year, sql.AVG_RATING_BY_YEAR),
     (drilldowns.rating_change_by_year, sql.RATING_CHANGE_BY_YEAR),
     (dashboard.ratings_by_age_occupation, sql.RATINGS_BY_AGE_OCCUPATION),
+    (dashboard.rating_histogram_by_occupation, sql.RATING_HISTOGRAM_BY_OCCUPATION),
 ]
 
 
