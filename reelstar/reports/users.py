@@ -23,6 +23,7 @@ from reelstar.operators.running import with_prior_totals
 from reelstar.operators.sessions import summarise_sessions
 from reelstar.plans.dimensions import movie_genres
 from reelstar.plans.fact import SUBJECTS
+from reelstar.sizing import in_small_tasks
 from reelstar.sources.tables import read_table, read_tables
 
 SESSION_GAP = timedelta(minutes=30)
@@ -190,7 +191,8 @@ def latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rating count and mean, beside what everyone else gave the same movies."""
-    return compare_with_peers(read_table(spark, data_dir, "ratings"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return in_small_tasks(compare_with_peers(ratings), ratings)
 
 
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ JOBS = [
     (drilldowns.rating_change_by_year, sql.RATING_CHANGE_BY_YEAR),
     (dashboard.ratings_by_age_occupation, sql.RATINGS_BY_AGE_OCCUPATION),
     (dashboard.rating_histogram_by_occupation, sql.RATING_HISTOGRAM_BY_OCCUPATION),
+    (users.user_rating_summary, sql.USERS_BESIDE_PEERS),
 ]
 
 
