@@ -19,6 +19,7 @@ JOBS = [
     (dashboard.ratings_by_age_occupation, sql.RATINGS_BY_AGE_OCCUPATION),
     (dashboard.rating_histogram_by_occupation, sql.RATING_HISTOGRAM_BY_OCCUPATION),
     (users.user_rating_summary, sql.USERS_BESIDE_PEERS),
+    (feeds.stream_fact_append, streaming_sql.STREAMED_FACTS),
 ]
 
 
