@@ -20,6 +20,7 @@ JOBS = [
     (dashboard.rating_histogram_by_occupation, sql.RATING_HISTOGRAM_BY_OCCUPATION),
     (users.user_rating_summary, sql.USERS_BESIDE_PEERS),
     (feeds.stream_fact_append, streaming_sql.STREAMED_FACTS),
+    (dashboard.ratings_by_daypart_gender, sql.RATINGS_BY_DAYPART_GENDER),
 ]
 
 
