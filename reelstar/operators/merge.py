@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.clock import moment_literal
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import USES, lookup_join, popular_join
 
 
 def unseen_members(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -24,12 +24,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def overwrite(stored: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Set the other columns of ``values``, which has one row per key, on the rows with that key."""
-    columns = [column for column in values.columns if column != key]
-    packed = values.select(key, F.struct(columns).alias("_new"))
-    new = F.col("_new")
-    latest = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-    return lookup_join(stored, packed, key, "left").withColumns(latest).drop("_new")
+    """Set the other columns of ``values``, which has one row per key, on the rows with that key.
+
+    If ``values`` is a stored table with each key's ``USES``, rows of the most used keys stay put.
+    """
+    new = {column: f"_new_{column}" for column in values.columns if column not in (key, USES)}
+    marked = values.withColumnsRenamed(new).withColumn("_found", F.lit(True))
+    latest = {old: F.when(F.col("_found"), F.col(new[old])).otherwise(F.col(old)) for old in new}
+    join = popular_join if USES in values.columns else lookup_join
+    return join(stored, marked, key, "left").withColumns(latest).drop("_found", *new.values())
 
 
 def versions_from_states(

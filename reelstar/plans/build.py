@@ -75,7 +75,8 @@ def store_star(change: Transaction, sources: Tables | None = None) -> DataFrame:
         for table in SOURCE_TABLES:
             change.drop(table)
     _forget_history(change)
-    return store_fact(change, sources["ratings"], store_lookups(change, sources))
+    with tasks_sized_for(sources["ratings"]):
+        return store_fact(change, sources["ratings"], store_lookups(change, sources))
 
 
 def store_fact(change: Transaction, ratings: DataFrame, lookups: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstar.concurrency import map_concurrently
 from reelstar.functions.clock import is_before
 from reelstar.operators.frames import union_all, where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import USES, lookup_join, popular_join
 from reelstar.operators.merge import overwrite
 from reelstar.plans.build import (
     FACT,
@@ -21,6 +21,7 @@ from reelstar.plans.build import (
 )
 from reelstar.plans.dimensions import build_dim_dates, build_dim_time
 from reelstar.plans.fact import (
+    FACT_NAMES,
     SUBJECTS,
     build_fact,
     subject_statistics,
@@ -28,10 +29,11 @@ from reelstar.plans.fact import (
     with_resolution,
 )
 from reelstar.plans.history import FIRST_LOAD_CUTOFF
-from reelstar.plans.updates import add_to_totals, matching
+from reelstar.plans.updates import add_to_totals
 from reelstar.schemas import columns_of
+from reelstar.sizing import tasks_sized_for
 from reelstar.sources.namespace import Namespace, Transaction
-from reelstar.sources.tables import read_sources, read_tables
+from reelstar.sources.tables import Tables, read_sources, read_tables
 
 RELEASED = "released_ratings"
 WAITING = "waiting_ratings"
@@ -47,15 +49,8 @@ def add_ratings(namespace: Namespace, ratings: DataFrame, load_id: str) -> DataF
     ratings = ratings.select(columns_of("ratings"))
     with namespace.transaction() as change:
         if _claim_load(change, RATING_LOADS_MARK, load_id):
-            added = _extend_lookups(change, ratings)
-            _restate(change, [subject_statistics(added[f"{s}_totals"], s) for s in SUBJECTS])
-            lookups = {name: change.table(name) for name in LOOKUPS}
-            change.append(FACT, build_fact(ratings, lookups))
-            if "ratings" in change:
-                change.append("ratings", union_all([change.table("ratings").limit(0), ratings]))
-            if PARKED in change:
-                marked = with_resolution(ratings, lookups["dim_users"], lookups["dim_movies"])
-                change.append(PARKED, marked.where(~F.col("resolves")).drop("resolves"))
+            with tasks_sized_for(change.table(FACT)), tasks_sized_for(ratings):
+                _load(change, ratings)
     return namespace.table(FACT)
 
 
@@ -153,6 +148,17 @@ def _claim_load(change: Transaction, mark: str, load_id: str) -> bool:
     return True
 
 
+def _load(change: Transaction, ratings: DataFrame) -> None:
+    _restate(change, _extend_lookups(change, ratings))
+    lookups = {name: change.table(name) for name in LOOKUPS}
+    change.append(FACT, build_fact(ratings, lookups))
+    if "ratings" in change:
+        change.append("ratings", union_all([change.table("ratings").limit(0), ratings]))
+    if PARKED in change:
+        marked = with_resolution(ratings, lookups["dim_users"], lookups["dim_movies"])
+        change.append(PARKED, marked.where(~F.col("resolves")).drop("resolves"))
+
+
 def _extend_lookups(change: Transaction, ratings: DataFrame) -> dict[str, DataFrame]:
     """Add the new dates and times, update the totals, and return the written rows by table."""
     builders = {"dim_dates": build_dim_dates, "dim_time": build_dim_time}
@@ -166,10 +172,15 @@ def _extend_lookups(change: Transaction, ratings: DataFrame) -> dict[str, DataFr
     return dict(map_concurrently(change.spark, extend, [*builders, *totals]))
 
 
-def _restate(change: Transaction, statistics: list[DataFrame]) -> None:
+def _restate(change: Transaction, totals: Tables) -> None:
     """Put the new counts and means on the stored facts of the movies and users they belong to."""
+    new = {}
+    for subject in SUBJECTS:
+        statistics = subject_statistics(totals[f"{subject}_totals"], subject)
+        uses = F.col(f"num_of_{subject}_ratings")
+        new[FACT_NAMES[f"{subject}_id"]] = statistics.withColumn(USES, uses)
     change.update(
         FACT,
-        lambda facts: union_all(matching(facts, new.select(new.columns[0])) for new in statistics),
-        lambda facts: reduce(lambda f, new: overwrite(f, new, new.columns[0]), statistics, facts),
+        lambda facts: union_all(popular_join(facts, new[k].select(k, USES), k) for k in new),
+        lambda facts: reduce(lambda rows, key: overwrite(rows, new[key], key), new, facts),
     )

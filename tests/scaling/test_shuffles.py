@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstar.models import classifier
 from reelstar.operators import joins
-from reelstar.plans import build, extracts, fact, sql
+from reelstar.plans import build, extracts, fact, incremental, sql
 from tests.scaling.conftest import RATINGS
 from tests.scaling.observe import shuffled_rows
 from tests.support import assert_matches_sql, rows_of
@@ -24,6 +24,7 @@ JOBS = [
     (tagged_facts, 1),
     (classifier.recommend_flag_classifier, 3),
     (described_facts, 1),
+    (incremental.fact_incremental_load, 1),
 ]
 
 
@@ -48,3 +49,9 @@ def test_rare_movies_and_long_histories_give_the_same_facts(spark, awkward, monk
     monkeypatch.setattr(fact, "_FEW_VERSIONS", 1)
     facts = extracts.warehouse_history_load(spark, awkward)
     assert_matches_sql(facts, awkward, sql.FACT_WITH_HISTORY)
+
+
+def test_facts_of_rare_movies_and_users_are_restated_too(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "POPULAR_BYTES", 300)
+    facts = incremental.fact_incremental_load(spark, awkward)
+    assert_matches_sql(facts, awkward, sql.FACT_AFTER_TWO_LOADS)
