@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstar.models import classifier
 from reelstar.operators import joins
-from reelstar.plans import build, extracts, fact, incremental, sql
+from reelstar.plans import build, extracts, fact, incremental, refresh, sql
 from tests.scaling.conftest import RATINGS
 from tests.scaling.observe import shuffled_rows
 from tests.support import assert_matches_sql, rows_of
@@ -25,6 +25,7 @@ JOBS = [
     (classifier.recommend_flag_classifier, 3),
     (described_facts, 1),
     (incremental.fact_incremental_load, 1),
+    (refresh.warehouse_refresh, 2),
 ]
 
 
@@ -55,3 +56,8 @@ def test_facts_of_rare_movies_and_users_are_restated_too(spark, awkward, monkeyp
     monkeypatch.setattr(joins, "POPULAR_BYTES", 300)
     facts = incremental.fact_incremental_load(spark, awkward)
     assert_matches_sql(facts, awkward, sql.FACT_AFTER_TWO_LOADS)
+
+
+def test_corrections_too_many_to_broadcast_replace_the_same_rows(spark, busy, monkeypatch):
+    monkeypatch.setattr(joins, "POPULAR_BYTES", 0)
+    assert_matches_sql(refresh.warehouse_refresh(spark, busy), busy, sql.FACT_AFTER_REFRESH)
