@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.clock import moment_from_micros
 from reelstar.operators.frames import union_all
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import broadcast_if_small, lookup_join
 from reelstar.schemas import SOURCE_TABLES, TEXT
 from reelstar.sources.csv_records import (
     FIRST_OF_SEVERAL_LINES,
@@ -37,19 +37,23 @@ _BLANK = r"\A[\x00-\x20]*+\z"
 
 _LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
+# Raw lines are mostly digits, which the default codec hardly shrinks.
+_LINE_COMPRESSION = "zstd"
+
 _FILE = ["table_name", "file_name"]
 _SPLIT = [*_FILE, "split"]
 _LINE = [*_FILE, "line_no"]
 _UNNUMBERED_LINE = ["table_name", "read_order"]
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, compression: str | None = None) -> None:
     """Export ``frame`` as a new folder of CSV files that ``read_csv`` loads back unchanged."""
     # Casting keeps the microseconds that the writer's default timestamp format would cut off.
     as_text = frame.select([F.col(column).cast("string") for column in frame.columns])
     as_text.write.csv(
         path,
         header=True,
+        compression=compression,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -63,10 +67,13 @@ def read_records(spark: SparkSession, folder: str, tables: Sequence[str]) -> Dat
     one, is a record of its own with a ``reason``, and reading goes on with the next line.
     """
     lines = _numbered(_lines(spark, folder, tables))
-    runs = _joined_lines(lines).withColumn("raw_line", _without_line_end("text"))
+    # In a table without text only the header can span lines, so its later lines are never joined.
+    may_span = F.col("table_name").isin(*TEXT_TABLES) | (F.col("line_no") <= _MAX_LINE_BREAKS + 1)
+    runs = _joined_lines(lines.where(may_span)).withColumn("raw_line", _without_line_end("text"))
     good = parse_records(runs, tables).where(F.isnull("reason") | (F.col("first_line") == 1))
     joined = materialize(_in_reading_order(good))
-    single = lookup_join(lines, joined.select(*_FILE, _each_line("line_no")), _LINE, "anti")
+    taken = broadcast_if_small(joined.select(*_FILE, _each_line("line_no")))
+    single = lookup_join(lines.where(may_span), taken, _LINE, "anti").union(lines.where(~may_span))
     records = union_all([single, joined.drop("last_line")]).where(F.col("line_no") != 1)
     return parse_records(records.withColumn("raw_line", _without_line_end("raw_line")), tables)
 
@@ -178,10 +185,12 @@ def _pieces(splits: DataFrame) -> DataFrame:
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """The ``text`` of each well-quoted run of lines, from ``first_line`` to ``last_line``."""
-    spans = _possible_spans(lines).withColumnRenamed("line_no", "first_line")
+    usable = F.col("table_name").isin(*TEXT_TABLES) | (F.col("line_no") == 1)
+    spans = _possible_spans(lines).where(usable).withColumnRenamed("line_no", "first_line")
+    covered = broadcast_if_small(materialize(spans).select("*", _each_line("first_line")))
     text = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
     return (
-        lookup_join(lines, spans.select("*", _each_line("first_line")), _LINE)
+        lookup_join(lines, covered, _LINE)
         .groupBy(*_FILE, "first_line", "last_line", "contested")
         .agg(F.array_join(text, "\n").alias("text"))
     )
@@ -234,12 +243,12 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
     ``read_order`` counts up within a split, so one number per split is all that has to be added.
     """
-    lines = materialize(lines)
+    lines = materialize(lines, _LINE_COMPRESSION)
     splits = lines.groupBy(_SPLIT).agg(F.max("read_order").alias("last"), F.count("*").alias("n"))
     through = F.sum("n").over(Window.partitionBy(_FILE).orderBy("split"))
-    # Stored, the one row per split shows the planner its true size, and the lines need not move.
+    # One row per split is no more than Spark holds to plan the scan, so the lines need not move.
     shifts = materialize(splits.select(*_SPLIT, (through - F.col("last")).alias("shift")))
-    numbered = lookup_join(lines, shifts, _SPLIT)
+    numbered = lookup_join(lines, F.broadcast(shifts), _SPLIT)
     line_no = F.col("read_order") + F.col("shift")
     return numbered.withColumn("line_no", line_no).drop("split", "read_order", "shift")
 
