@@ -14,7 +14,7 @@ from reelstar.functions.clock import is_before
 from reelstar.functions.measures import TOTALS
 from reelstar.functions.text import sorted_list
 from reelstar.operators.frames import union_all, where_present
-from reelstar.operators.joins import lookup_join
+from reelstar.operators.joins import USES, broadcast_if_small, lookup_join, popular_join
 from reelstar.operators.merge import overwrite
 from reelstar.plans.build import (
     APPLIED_STATES,
@@ -25,7 +25,8 @@ from reelstar.plans.build import (
 )
 from reelstar.plans.dimensions import movie_tags, tag_members
 from reelstar.plans.fact import subject_statistics, subject_totals
-from reelstar.plans.updates import add_to_totals, delete_rows, matching, without
+from reelstar.plans.updates import add_to_totals, delete_rows, matching
+from reelstar.sizing import in_small_tasks, tasks_sized_for
 from reelstar.sources.namespace import Namespace, Transaction
 from reelstar.sources.scratch import materialize, materialize_all
 
@@ -42,6 +43,9 @@ _USER_COLUMNS = {
     APPLIED_STATES: "dim_userID",
 }
 
+# These have many rows for each user, so it pays to send the ids to the rows.
+_ACTIVITY = ("ratings", "tags")
+
 
 def dormant_users(ratings: DataFrame, tags: DataFrame, since: datetime) -> DataFrame:
     """Each ``user_id`` that has a dated rating or tag, but none from ``since`` on."""
@@ -57,12 +61,14 @@ def purge_users(namespace: Namespace, user_ids: DataFrame) -> None:
     movies and tags that these users touched are worked out again.
     """
     users = materialize(user_ids.toDF("user_id").dropna().distinct())
-    with namespace.transaction() as change:
-        their = [matching(change.table(table), users) for table in ("ratings", "tags")]
+    sent = broadcast_if_small(users)
+    with namespace.transaction() as change, tasks_sized_for(change.table("ratings")):
+        their = [matching(change.table(table), sent) for table in _ACTIVITY]
         ratings, tags = materialize_all(their)
 
         def erase(table: str) -> None:
-            delete_rows(change, table, users.toDF(_USER_COLUMNS[table]))
+            ids = sent if table in _ACTIVITY else users
+            delete_rows(change, table, ids.toDF(_USER_COLUMNS[table]))
 
         map_concurrently(change.spark, erase, [table for table in _USER_COLUMNS if table in change])
         lost = subject_totals(ratings, "movie").withColumns({name: -F.col(name) for name in TOTALS})
@@ -70,7 +76,7 @@ def purge_users(namespace: Namespace, user_ids: DataFrame) -> None:
         _recount_tags(change, materialize(tags.select("tags").distinct()))
         touched = union_all(rows.select("movie_id") for rows in (ratings, tags))
         first_tags = _relabel_movies(change, materialize(touched.dropna().distinct()))
-        _correct_facts(change, users.toDF("dim_userID"), first_tags)
+        _correct_facts(change, sent.toDF("dim_userID"), first_tags)
 
 
 def warehouse_user_purge(
@@ -79,7 +85,7 @@ def warehouse_user_purge(
     """Erase the users who have been silent ``since`` a time; return the facts with their tags."""
     namespace = warehouse_with_sources(spark, data_dir, target)
     dormant = dormant_users(namespace.table("ratings"), namespace.table("tags"), since)
-    purge_users(namespace, dormant)
+    purge_users(namespace, in_small_tasks(dormant, namespace.table("ratings")))
     return facts_with_tags(namespace.snapshot(), "tag_name", "tag_usage_count")
 
 
@@ -110,8 +116,17 @@ def _correct_facts(change: Transaction, users: DataFrame, first_tags: DataFrame)
     keyed = lookup_join(first_tags, tag_keys, "tag_name", "left").drop("tag_name")
     statistics = subject_statistics(change.table("movie_totals"), "movie")
     values = materialize(keyed.join(statistics, "dim_movieID"))
+    values = values.withColumn(USES, F.col("num_of_movie_ratings"))
+    movies = values.select("dim_movieID", USES)
+
+    def correct(facts: DataFrame) -> DataFrame:
+        # An anti join would be pushed into both halves of the overwrite, and move all facts twice.
+        erased = users.withColumn("_erased", F.lit(True))
+        marked = lookup_join(overwrite(facts, values, "dim_movieID"), erased, "dim_userID", "left")
+        return marked.where(F.isnull("_erased")).drop("_erased")
+
     change.update(
         FACT,
-        lambda facts: matching(facts, users).union(matching(facts, values.select("dim_movieID"))),
-        lambda facts: overwrite(without(facts, users), values, "dim_movieID"),
+        lambda facts: matching(facts, users).union(popular_join(facts, movies, "dim_movieID")),
+        correct,
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstar.models import classifier
 from reelstar.operators import joins
-from reelstar.plans import build, extracts, fact, incremental, refresh, sql
+from reelstar.plans import build, extracts, fact, incremental, purge, refresh, sql
 from tests.scaling.conftest import RATINGS
 from tests.scaling.observe import shuffled_rows
 from tests.support import assert_matches_sql, rows_of
@@ -19,6 +19,12 @@ def described_facts(spark, data_dir):
     return build.described_facts(build.publish_star(spark, data_dir))
 
 
+def purged_facts(spark, data_dir):
+    namespace = build.warehouse_with_sources(spark, data_dir, None)
+    purge.purge_users(namespace, spark.range(20))
+    return namespace.table(build.FACT)
+
+
 JOBS = [
     (extracts.warehouse_history_load, 2),
     (tagged_facts, 1),
@@ -26,6 +32,7 @@ JOBS = [
     (described_facts, 1),
     (incremental.fact_incremental_load, 1),
     (refresh.warehouse_refresh, 2),
+    (purged_facts, 1),
 ]
 
 
@@ -61,3 +68,9 @@ def test_facts_of_rare_movies_and_users_are_restated_too(spark, awkward, monkeyp
 def test_corrections_too_many_to_broadcast_replace_the_same_rows(spark, busy, monkeypatch):
     monkeypatch.setattr(joins, "POPULAR_BYTES", 0)
     assert_matches_sql(refresh.warehouse_refresh(spark, busy), busy, sql.FACT_AFTER_REFRESH)
+
+
+def test_a_purge_too_large_to_broadcast_leaves_the_same_facts(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "POPULAR_BYTES", 0)
+    facts = purge.warehouse_user_purge(spark, awkward)
+    assert_matches_sql(facts, awkward, sql.FACT_AFTER_PURGE)
