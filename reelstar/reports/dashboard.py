@@ -41,7 +41,7 @@ class Report:
     def answer(self, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
         """The report from the star in ``target`` if there is one, and else from the sources."""
         if target and FACT in (star := Namespace(spark, target).snapshot()):
-            return self.run(pairs_from_star(star, self.groups))
+            return self.run(pairs_from_star(star, self.groups), star.table(FACT))
         sources = read_sources(spark, data_dir)
         return self.run(pairs_from_sources(sources, self.groups), sources["ratings"])
 

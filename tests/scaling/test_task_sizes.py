@@ -3,6 +3,7 @@
 import pytest
 
 from reelstar import sizing
+from reelstar.plans.build import publish_star
 from reelstar.reports import dashboard, drilldowns, sql, users
 from reelstar.streaming import feeds
 from reelstar.streaming import sql as streaming_sql
@@ -34,6 +35,18 @@ def test_the_number_of_tasks_follows_the_input(spark, busy, configure, monkeypat
     assert max(stage.tasks for stage in stages) >= 24
 
 
+def test_charts_from_a_stored_star_are_sized_by_its_facts(
+    spark, busy, namespace, configure, monkeypatch
+):
+    publish_star(spark, busy, namespace.root.uri)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", RATINGS // 24)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for job, expected in [case for case in JOBS if case[0].__module__ == dashboard.__name__]:
+        with stages_run(spark) as stages:
+            assert_matches_sql(job(spark, busy, namespace.root.uri), busy, expected, ordered=True)
+        assert max(stage.tasks for stage in stages) >= 24, job.__name__
+
+
 def test_sizes_only_shrink_and_return_after_overlapping_blocks(spark, configure):
     configure("spark.sql.files.maxPartitionBytes", "1MB")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
