@@ -81,9 +81,8 @@ def store_star(change: Transaction, sources: Tables | None = None) -> DataFrame:
 
 def store_fact(change: Transaction, ratings: DataFrame, lookups: Tables) -> DataFrame:
     """Replace the fact, in tasks small enough to sort without spilling, and read it back."""
-    facts = build_fact(ratings, lookups)
     with tasks_sized_for(ratings):
-        return change.replace(FACT, facts)
+        return change.replace(FACT, build_fact(ratings, lookups))
 
 
 def stored_sources(stored: Snapshot) -> dict[str, DataFrame]:
@@ -206,7 +205,9 @@ def fact_ratings(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def _store_pending_lookups(change: Transaction) -> None:
-    store_lookups(change, BUILD_STAGING.tables(change), prefix=_PENDING)
+    staged = BUILD_STAGING.tables(change)
+    with tasks_sized_for(staged["ratings"]):
+        store_lookups(change, staged, prefix=_PENDING)
 
 
 def _publish(change: Transaction) -> None:

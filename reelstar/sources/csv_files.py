@@ -123,8 +123,8 @@ def _multi_line_records(spark: SparkSession, folder: str, tables: Sequence[str])
 
     Only the lines of records that have several are grouped, and no line is numbered.
     """
-    lines = materialize(_lines(spark, folder, tables))
-    pieces = materialize(_pieces(_turns_by_split(lines)))
+    lines = materialize(_lines(spark, folder, tables), _LINE_COMPRESSION)
+    pieces = broadcast_if_small(materialize(_pieces(_turns_by_split(lines))))
     text = F.sort_array(F.collect_list(F.struct("split", "read_order", "raw_line")))["raw_line"]
     joined = (
         lines.join(pieces, _UNNUMBERED_LINE)

@@ -3,7 +3,7 @@
 import pytest
 
 from reelstar.operators import joins
-from reelstar.sources.csv_files import read_records
+from reelstar.sources.csv_files import read_csv, read_records
 from tests.scaling.observe import stages_run
 from tests.support import rows_of
 
@@ -25,3 +25,12 @@ def test_a_lenient_read_leaves_lines_without_text_in_place(
     assert found[:2] == [("genres", 2, '1,"a\nb\nc"', True), ("genres", 5, "2,d", True)]
     assert found[2:] == [("ratings", n, line, '"' not in line) for n, line in enumerate(ratings, 3)]
     assert max(stage.shuffled_rows for stage in stages) < LINES / 2
+
+
+def test_a_strict_read_moves_only_the_lines_that_it_joins(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, "plain" if n % 1000 else "two\nlines") for n in range(LINES)]
+    (tmp_path / "genres.csv").write_text("\n".join(["id,name", *[f'{n},"{t}"' for n, t in rows]]))
+    with stages_run(spark) as stages:
+        assert rows_of(read_csv(spark, str(tmp_path), ["genres"]).select("id", "name")) == rows
+    assert max(stage.shuffled_rows for stage in stages) < 100

@@ -7,7 +7,7 @@ from reelstar.models import classifier
 from reelstar.operators import joins
 from reelstar.plans import build, extracts, fact, incremental, purge, refresh, sql
 from tests.scaling.conftest import RATINGS
-from tests.scaling.observe import shuffled_rows
+from tests.scaling.observe import shuffled_rows, stages_run
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -74,3 +74,14 @@ def test_a_purge_too_large_to_broadcast_leaves_the_same_facts(spark, awkward, mo
     monkeypatch.setattr(joins, "POPULAR_BYTES", 0)
     facts = purge.warehouse_user_purge(spark, awkward)
     assert_matches_sql(facts, awkward, sql.FACT_AFTER_PURGE)
+
+
+def test_rows_without_a_key_do_not_move_in_a_popular_join(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "POPULAR_BYTES", 0)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("key"))
+    lookup = joins.used_part(spark.range(5).selectExpr("id AS key", "-id AS label"), rows, "key")
+    with stages_run(spark) as stages:
+        joined = rows_of(joins.popular_join(rows, lookup, "key", "left"))
+    assert joined == [(n, n if n < 10 else None, -n if n < 5 else None) for n in range(1000)]
+    assert max(stage.shuffled_rows for stage in stages) <= 10
