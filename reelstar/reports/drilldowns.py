@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from reelstar.functions.dates import calendar_attributes, date_of
 from reelstar.functions.measures import mean_rating, summed
 from reelstar.operators.frames import union_all
-from reelstar.reports.facts import DEMOGRAPHICS, FACT_MEASURES, facts_from_sources, total_by
+from reelstar.reports.facts import (
+    DEMOGRAPHICS,
+    FACT_MEASURES,
+    facts_from_sources,
+    pairs_from_sources,
+    total_by,
+)
 from reelstar.sizing import in_small_tasks
 from reelstar.sources.tables import read_sources
 
@@ -124,7 +130,8 @@ def weekday_hour_grid(facts: DataFrame) -> DataFrame:
 
 def rating_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rating volume and mean rating change from year to year."""
-    return _answer(yearly_change, spark, data_dir)
+    sources = read_sources(spark, data_dir)
+    return in_small_tasks(yearly_change(pairs_from_sources(sources, ["year"])), sources["ratings"])
 
 
 def ratings_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def match_facts(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> D
 
 def facts_from_sources(sources: Tables) -> DataFrame:
     """What the fact would hold, without building the keys and statistics that no report reads."""
-    return match_facts(sources["ratings"], *fact_members(sources))
+    movies, profiles = fact_members(sources)
+    return match_facts(sources["ratings"], movies, _never_broadcast(profiles))
 
 
 def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
@@ -80,7 +81,8 @@ def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
     own = [attribute for attribute in attributes if attribute not in DEMOGRAPHICS]
     by_user = total_by(_with_measures(rated, "id", F.col("movie_copies")), "user_id", *own)
     user_rows = _user_rows(["user_id"]) if needs_users(attributes) else F.lit(1)
-    pairs = lookup_join(by_user, profiles.withColumn("user_rows", user_rows), "user_id")
+    profiles = _never_broadcast(profiles.withColumn("user_rows", user_rows))
+    pairs = lookup_join(by_user, profiles, "user_id")
     copies = F.col("user_copies") * F.col("user_rows")
     return pairs.withColumns({name: F.col(name) * copies for name in FACT_MEASURES})
 
@@ -128,6 +130,11 @@ def _of_listed_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return dated.withColumns({"year": year_of("rated_at"), "time_period": half_of_day("rated_at")})
 
 
+def _never_broadcast(profiles: DataFrame) -> DataFrame:
+    """Spark judges profiles by their compressed files, and would hand millions to every task."""
+    return profiles.hint("merge")
+
+
 def _user_rows(key: list[str]) -> Column:
     return F.sum("user_copies").over(Window.partitionBy(key))
 
