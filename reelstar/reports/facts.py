@@ -16,10 +16,11 @@ from reelstar.functions.clock import half_of_day
 from reelstar.functions.dates import year_of
 from reelstar.functions.measures import is_recommended, row_totals, summed
 from reelstar.operators.frames import union_all, where_present
-from reelstar.operators.joins import decode, lookup_join
+from reelstar.operators.joins import decode, lookup_join, popular_join, used_part
 from reelstar.plans.build import FACT
 from reelstar.plans.dimensions import build_dim_users
 from reelstar.plans.fact import has_versions
+from reelstar.sizing import tasks_sized_for
 from reelstar.sources.namespace import Snapshot
 from reelstar.sources.tables import Tables
 
@@ -74,7 +75,7 @@ def facts_from_sources(sources: Tables) -> DataFrame:
 def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
     """The pairs that the star would give, for a report that groups by ``attributes``.
 
-    Ratings are totalled by user between the two joins, so they are shuffled in full at most once.
+    Ratings are totalled by user between the two joins, so only those totals meet the users.
     """
     movies, profiles = fact_members(sources)
     rated = _of_listed_movies(sources["ratings"], movies)
@@ -126,7 +127,13 @@ def total_by(facts: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def _of_listed_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    dated = lookup_join(where_present(ratings, "rated_at"), movies, "movie_id")
+    """Of many ratings, only those of a very large catalogue's rarely rated movies move."""
+    dated = where_present(ratings, "rated_at")
+    with tasks_sized_for(ratings) as is_large:
+        if is_large:
+            dated = popular_join(dated, used_part(movies, ratings, "movie_id"), "movie_id")
+        else:
+            dated = lookup_join(dated, movies, "movie_id")
     return dated.withColumns({"year": year_of("rated_at"), "time_period": half_of_day("rated_at")})
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from reelstar import sizing
-from reelstar.reports import drilldowns, facts, sql
+from reelstar.operators import joins
+from reelstar.reports import dashboard, drilldowns, facts, sql
 from reelstar.sources.tables import read_sources
 from tests.scaling.conftest import RATINGS
 from tests.scaling.observe import stages_run
@@ -34,4 +35,16 @@ def test_no_task_is_given_all_users(spark, awkward):
 
 def test_yearly_change_totals_the_ratings_before_it_looks_up_users(spark, busy):
     job, expected = drilldowns.rating_change_by_year, sql.RATING_CHANGE_BY_YEAR
-    assert full_shuffles(spark, job, busy, expected) <= 1
+    assert full_shuffles(spark, job, busy, expected) == 0
+
+
+def test_ratings_stay_in_place_while_their_movies_are_looked_up(spark, busy):
+    job, expected = dashboard.ratings_by_age_occupation, sql.RATINGS_BY_AGE_OCCUPATION
+    assert full_shuffles(spark, job, busy, expected) == 0
+
+
+@pytest.mark.parametrize("room", [0, 300, 1 << 20])
+def test_ratings_count_however_few_movies_fit_a_broadcast(spark, awkward, monkeypatch, room):
+    monkeypatch.setattr(joins, "POPULAR_BYTES", room)
+    report = dashboard.ratings_by_age_occupation(spark, awkward)
+    assert_matches_sql(report, awkward, sql.RATINGS_BY_AGE_OCCUPATION, ordered=True)
