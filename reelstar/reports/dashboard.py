@@ -95,6 +95,7 @@ def dashboard(star: Snapshot) -> DataFrame:
     spread = pairs_from_star(star).select(cells, *FACT_MEASURES)
     spread = divided(spread, F.col("repeats")).drop("repeats")
     totals = total_by(spread, *spread.drop(*FACT_MEASURES).columns)
+    totals = in_small_tasks(totals, star.table(FACT))
     display_order = Window.partitionBy("report").orderBy(
         F.when(F.col("busiest_first"), F.col("total_ratings")).desc(),
         *map(F.asc_nulls_last, ["number_1", "label_1", "number_2", "label_2"]),

@@ -79,13 +79,9 @@ def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
     """
     movies, profiles = fact_members(sources)
     rated = _of_listed_movies(sources["ratings"], movies)
-    own = [attribute for attribute in attributes if attribute not in DEMOGRAPHICS]
-    by_user = total_by(_with_measures(rated, "id", F.col("movie_copies")), "user_id", *own)
-    user_rows = _user_rows(["user_id"]) if needs_users(attributes) else F.lit(1)
-    profiles = _never_broadcast(profiles.withColumn("user_rows", user_rows))
-    pairs = lookup_join(by_user, profiles, "user_id")
-    copies = F.col("user_copies") * F.col("user_rows")
-    return pairs.withColumns({name: F.col(name) * copies for name in FACT_MEASURES})
+    rated = _with_measures(rated, "id", F.col("movie_copies"))
+    pairs = _totals_with_profiles(rated, profiles, ["user_id"], attributes)
+    return _multiplied(pairs, F.col("user_copies") * F.col("user_rows"))
 
 
 def pairs_from_star(star: Snapshot, attributes: Sequence[str] = REPORT_ATTRIBUTES) -> DataFrame:
@@ -98,15 +94,15 @@ def pairs_from_star(star: Snapshot, attributes: Sequence[str] = REPORT_ATTRIBUTE
     facts = star.table(FACT).withColumn("time_period", half_of_day("rating_datetime"))
     if "year" in attributes:
         facts = facts.join(star.table("dim_dates").select("dim_dateID", "year"), "dim_dateID")
+    facts = _with_measures(facts, "fact_ratingID", F.lit(1))
     if needs_users(attributes):
         version = ("version",) if has_versions(facts) else ()
-        key = ["user_id", *version]
         profiles = user_profiles(star.table("dim_users"), (*version, *DEMOGRAPHICS))
-        facts = facts.drop(*DEMOGRAPHICS).withColumnRenamed("dim_userID", "user_id")
-        facts = lookup_join(facts, profiles.withColumn("user_rows", _user_rows(key)), key)
+        facts = facts.withColumnRenamed("dim_userID", "user_id")
+        pairs = _totals_with_profiles(facts, profiles, ["user_id", *version], attributes)
+        pairs = _multiplied(pairs, F.col("user_copies"))
     else:
-        facts = facts.withColumns({"user_copies": F.lit(1), "user_rows": F.lit(1)})
-    pairs = _with_measures(facts, "fact_ratingID", F.col("user_copies"))
+        pairs = facts.withColumn("user_rows", F.lit(1))
     return total_by(pairs, *attributes, "user_rows")
 
 
@@ -137,6 +133,20 @@ def _of_listed_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return dated.withColumns({"year": year_of("rated_at"), "time_period": half_of_day("rated_at")})
 
 
+def _totals_with_profiles(
+    facts: DataFrame, profiles: DataFrame, key: list[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Total by the user's ``key`` and the facts' own attributes, and join only those totals."""
+    own = [attribute for attribute in attributes if attribute not in DEMOGRAPHICS]
+    user_rows = _user_rows(key) if needs_users(attributes) else F.lit(1)
+    profiles = _never_broadcast(profiles.withColumn("user_rows", user_rows))
+    return lookup_join(total_by(facts, *key, *own), profiles, key)
+
+
+def _multiplied(totals: DataFrame, copies: Column) -> DataFrame:
+    return totals.withColumns({name: F.col(name) * copies for name in FACT_MEASURES})
+
+
 def _never_broadcast(profiles: DataFrame) -> DataFrame:
     """Spark judges profiles by their compressed files, and would hand millions to every task."""
     return profiles.hint("merge")

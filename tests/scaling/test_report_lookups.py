@@ -4,6 +4,7 @@ import pytest
 
 from reelstar import sizing
 from reelstar.operators import joins
+from reelstar.plans.build import publish_star
 from reelstar.reports import dashboard, drilldowns, facts, sql
 from reelstar.sources.tables import read_sources
 from tests.scaling.conftest import RATINGS
@@ -48,3 +49,15 @@ def test_ratings_count_however_few_movies_fit_a_broadcast(spark, awkward, monkey
     monkeypatch.setattr(joins, "POPULAR_BYTES", room)
     report = dashboard.ratings_by_age_occupation(spark, awkward)
     assert_matches_sql(report, awkward, sql.RATINGS_BY_AGE_OCCUPATION, ordered=True)
+
+
+def test_only_totals_meet_the_users_with_or_without_a_stored_star(
+    spark, busy, namespace, configure
+):
+    job, expected = dashboard.rating_histogram_by_occupation, sql.RATING_HISTOGRAM_BY_OCCUPATION
+    star = publish_star(spark, busy, namespace.root.uri)
+    assert full_shuffles(spark, job, busy, expected, namespace.root.uri) == 0
+    assert full_shuffles(spark, job, busy, expected) == 0
+    assert_matches_sql(dashboard.dashboard(star), busy, sql.DASHBOARD)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    assert "SortMergeJoin" in last_join(facts.pairs_from_star(star))
