@@ -53,11 +53,13 @@ def user_profiles(dim_users: DataFrame, attributes: tuple[str, ...] = DEMOGRAPHI
     return profiles.agg(F.count("*").alias("user_copies"))
 
 
-def fact_members(sources: Tables) -> tuple[DataFrame, DataFrame]:
+def fact_members(
+    sources: Tables, demographics: tuple[str, ...] = DEMOGRAPHICS
+) -> tuple[DataFrame, DataFrame]:
     """The movies and the user profiles that a rating must match to become a fact."""
     movies = movie_copies(sources["movies"], sources["genres_movies"], sources["genres"])
     dim_users = build_dim_users(sources["users"], sources["age_group"], sources["occupations"])
-    return movies, user_profiles(dim_users)
+    return movies, user_profiles(dim_users, demographics)
 
 
 def match_facts(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def pairs_from_sources(sources: Tables, attributes: Sequence[str]) -> DataFrame:
 
     Ratings are totalled by user between the two joins, so only those totals meet the users.
     """
-    movies, profiles = fact_members(sources)
+    movies, profiles = fact_members(sources, _demographics_in(attributes))
     rated = _of_listed_movies(sources["ratings"], movies)
     rated = _with_measures(rated, "id", F.col("movie_copies"))
     pairs = _totals_with_profiles(rated, profiles, ["user_id"], attributes)
@@ -97,7 +99,7 @@ def pairs_from_star(star: Snapshot, attributes: Sequence[str] = REPORT_ATTRIBUTE
     facts = _with_measures(facts, "fact_ratingID", F.lit(1))
     if needs_users(attributes):
         version = ("version",) if has_versions(facts) else ()
-        profiles = user_profiles(star.table("dim_users"), (*version, *DEMOGRAPHICS))
+        profiles = user_profiles(star.table("dim_users"), (*version, *_demographics_in(attributes)))
         facts = facts.withColumnRenamed("dim_userID", "user_id")
         pairs = _totals_with_profiles(facts, profiles, ["user_id", *version], attributes)
         pairs = _multiplied(pairs, F.col("user_copies"))
@@ -122,6 +124,10 @@ def total_by(facts: DataFrame, *groups: Column | str) -> DataFrame:
     return facts.groupBy(*groups).agg(*summed(*FACT_MEASURES))
 
 
+def _demographics_in(attributes: Sequence[str]) -> tuple[str, ...]:
+    return tuple(attribute for attribute in attributes if attribute in DEMOGRAPHICS)
+
+
 def _of_listed_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Of many ratings, only those of a very large catalogue's rarely rated movies move."""
     dated = where_present(ratings, "rated_at")

@@ -61,3 +61,11 @@ def test_only_totals_meet_the_users_with_or_without_a_stored_star(
     assert_matches_sql(dashboard.dashboard(star), busy, sql.DASHBOARD)
     configure("spark.sql.autoBroadcastJoinThreshold", "10MB")
     assert "SortMergeJoin" in last_join(facts.pairs_from_star(star))
+
+
+def test_users_are_shuffled_with_only_the_attributes_that_a_chart_shows(spark, busy):
+    job, expected = dashboard.ratings_by_daypart_gender, sql.RATINGS_BY_DAYPART_GENDER
+    pairs = facts.pairs_from_sources(read_sources(spark, busy), dashboard.DAYPART_GENDER.groups)
+    shuffles = "".join(line for line in plan_of(pairs).splitlines() if "hashpartitioning" in line)
+    assert "gender" in shuffles and "age_group" not in shuffles and "occupation" not in shuffles
+    assert full_shuffles(spark, job, busy, expected) == 0
